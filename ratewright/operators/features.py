@@ -52,11 +52,9 @@ def feature_rows(panel: DataFrame, *, keep_unlabelled: bool = False, horizon: in
     to the label unless ``keep_unlabelled`` is set, as it must be to forecast from them. The whole
     chain needs one shuffle.
     """
-    measures = numeric_columns(panel)
     required = [*INDICATORS, *CHANGES] if keep_unlabelled else [*INDICATORS, LABEL, *CHANGES]
     return (
-        interpolate(panel, SERIES_DAYS, measures)
-        .transform(drop_incomplete, measures)
+        interpolate(panel, SERIES_DAYS, numeric_columns(panel), leading="drop")
         .transform(with_label, horizon)
         .transform(with_changes, SERIES_DAYS, CHANGE_MEASURES)
         .transform(with_indicators, SERIES_DAYS, TARGET)

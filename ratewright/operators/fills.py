@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -38,38 +37,32 @@ def step_fill(rows: DataFrame, timeline: Timeline, columns: Sequence[str]) -> Da
 
 
 def interpolate(
-    rows: DataFrame, timeline: Timeline, columns: Sequence[str], *, fill_leading: bool = False
+    rows: DataFrame, timeline: Timeline, columns: Sequence[str], leading: Literal["keep", "fill", "drop"] = "keep"
 ) -> DataFrame:
-    """Put each gap on the straight line between its neighbours.
+    """Put each gap on the straight line between its neighbours. Trailing gaps take the last value.
 
-    Trailing gaps take the last value. Leading gaps stay null, or take the first value with
-    ``fill_leading``. The backward pass comes first, so that later windows find the rows sorted.
+    ``leading`` says whether to keep leading gaps, fill them with the first value, or drop their rows.
+    The backward pass comes first, so that later windows find the rows sorted.
     """
 
-    def nearest(frame: WindowSpec, side: str) -> dict[str, Column]:
-        row = F.col(f"_{side}")
-        found = {}
-        for name in columns:
-            found[f"_{side}_{name}"] = F.last(name, ignorenulls=True).over(frame)
-            found[f"_{side}_{name}_at"] = F.max(F.when(F.isnotnull(name), row)).over(frame)
-        return found
+    def nearest(side: str, frame: WindowSpec) -> dict[str, Column]:
+        sources = (source for name in columns for source in (name, f"_row_{name}"))
+        return {f"_{side}_{source}": F.expr(f"last({source}, true)").over(frame) for source in sources}
 
     def filled(name: str) -> Column:
-        before, after = F.col(f"_before_{name}"), F.col(f"_after_{name}")
-        rows_since = row_from_start - F.col(f"_before_{name}_at")
-        rows_until = row_from_end - F.col(f"_after_{name}_at")
-        ends = [before, after] if fill_leading else [before]
-        return F.coalesce(name, _on_line(before, after, rows_since, rows_until), *ends)
-
-    row_from_start, row_from_end = F.col("_before"), F.col("_after")
-    return (
-        rows.withColumn("_after", F.row_number().over(timeline.backward))
-        .withColumns(nearest(timeline.future, "after"))
-        .withColumn("_before", F.row_number().over(timeline.forward))
-        .withColumns(nearest(timeline.past, "before"))
-        .withColumns({name: filled(name) for name in columns})
-        .select(*rows.columns)
+        before, after = f"_before_{name}", f"_after_{name}"
+        line = _line_between(before, f"_before__row_{name}", after, f"_after__row_{name}")
+        return F.expr(f"coalesce({name}, {line}, {before}, {after if leading == 'fill' else 'NULL'})")
+
+    neighbours = (
+        rows.withColumn("_row", F.row_number().over(timeline.backward).cast("double"))
+        .withColumns({f"_row_{name}": F.expr(f"if({name} IS NULL, NULL, _row)") for name in columns})
+        .withColumns(nearest("after", timeline.future))
+        .withColumns(nearest("before", timeline.past))
     )
+    if leading == "drop":
+        neighbours = drop_incomplete(neighbours, [f"_before_{name}" for name in columns])
+    return neighbours.withColumns({name: filled(name) for name in columns}).select(*rows.columns)
 
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -78,7 +71,7 @@ def drop_incomplete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``dropna`` would be one predicate over all of them, from which Catalyst infers a constraint for
     every subset of the computed columns. One predicate per column keeps planning linear.
     """
-    return rows.where(reduce(operator.and_, map(F.isnotnull, columns)))
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def carry_forward(rows: DataFrame, timeline: Timeline, column: str) -> DataFrame:
@@ -101,7 +94,7 @@ def fill_three_ways(rows: DataFrame, timeline: Timeline, column: str) -> DataFra
     A gap may span any number of blocks. Copies count once.
     """
     blocks = Blocks.cut(rows, timeline)
-    numbered = blocks.rows.withColumn("_row", blocks.within.position())
+    numbered = blocks.rows.withColumn("_row", blocks.within.position().cast("double"))
     row, offset = F.col("_row"), F.col("_offset")
     known = F.when(F.isnotnull(column), F.struct(row.alias("row"), F.col(column).alias("value")))
 
@@ -117,16 +110,19 @@ def fill_three_ways(rows: DataFrame, timeline: Timeline, column: str) -> DataFra
         from_other_blocks("_last", blocks.across.earlier).alias("_far_before"),
         from_other_blocks("_first", blocks.across.later).alias("_far_after"),
     )
-    neighbours = numbered.withColumn("_before", F.last(known, ignorenulls=True).over(blocks.within.past))
-    neighbours = neighbours.withColumn("_after", F.last(known, ignorenulls=True).over(blocks.within.future))
-
-    before, after = F.coalesce("_before", "_far_before"), F.coalesce("_after", "_far_after")
-    line = _on_line(before["value"], after["value"], row - before["row"], after["row"] - row)
-    return blocks.attach(neighbours, summaries).select(
-        *rows.columns,
-        before["value"].alias("forward_filled"),
-        after["value"].alias("backward_filled"),
-        F.coalesce(column, line, before["value"]).alias("interpolated"),
+    nearest = F.last(known, ignorenulls=True)
+    line = F.expr(_line_between("_before.value", "_before.row", "_after.value", "_after.row"))
+    return (
+        numbered.withColumn("_before", nearest.over(blocks.within.past))
+        .withColumn("_after", nearest.over(blocks.within.future))
+        .transform(blocks.attach, summaries)
+        .withColumns({side: F.coalesce(side, f"_far{side}") for side in ("_before", "_after")})
+        .select(
+            *rows.columns,
+            F.col("_before.value").alias("forward_filled"),
+            F.col("_after.value").alias("backward_filled"),
+            F.coalesce(column, line, "_before.value").alias("interpolated"),
+        )
     )
 
 
@@ -149,5 +145,10 @@ def expand_to_calendar(
     return rows.withColumns(spans).withColumn(date_column, F.explode(F.sequence(*spans))).drop(*spans)
 
 
-def _on_line(before: Column, after: Column, rows_since: Column, rows_until: Column) -> Column:
-    return before + F.try_divide((after - before) * rows_since, rows_since + rows_until)
+def _line_between(before: str, before_row: str, after: str, after_row: str) -> str:
+    """SQL for the value at ``_row`` on the line through two points.
+
+    Row numbers are doubles here. Overflow checks on integers would make the code generated for a
+    whole panel too long for the JVM to compile, and three times slower.
+    """
+    return f"{before} + try_divide(({after} - {before}) * (_row - {before_row}), {after_row} - {before_row})"

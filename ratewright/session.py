@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -15,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split an oversized join partition even where that costs a later stage its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM interprets longer methods, which is slower than Spark's fallback to several short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 
@@ -57,11 +61,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, key: str, groups: int | None = None) -> DataFrame:
-    """Partition by ``key`` for work that is heavy in relation to its input.
+def compute_tasks(spark: SparkSession) -> int:
+    """The number of tasks for work that is heavy in relation to its input, such as training.
 
-    Adaptive execution sizes tasks by bytes and would give such work to very few of them, so the
-    number is fixed here. ``groups``, the number of distinct keys, is given where it is known.
+    Adaptive execution sizes tasks by bytes and would give such work to very few of them. Having
+    more tasks than usual also evens out their uneven durations.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    return rows.repartition(min(tasks, 2 * groups) if groups else tasks, key)
+    return 2 * shuffle_partitions(spark)
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side and return their results. The first failure is raised."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
