@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.arrays import rate_outlook
-from ratewright.functions.text import is_blank, iso_microseconds, parse_date, parse_number
+from ratewright.functions.text import fixed_decimals, is_blank, iso_microseconds, parse_date, parse_number
 from ratewright.operators.fills import expand_to_calendar
 from ratewright.operators.joins import join_as_of, join_per_series
 from ratewright.operators.runs import default_rate, horizon_rates, latest_runs
@@ -89,6 +89,23 @@ def answers(requests: DataFrame, outlooks: DataFrame, rule: AdviceRule = AdviceR
     return advise(validate(requests, outlooks), rule).select(*REQUEST_KEY, *ANSWER)
 
 
+def messages(given: DataFrame, rule: AdviceRule = AdviceRule()) -> DataFrame:
+    """Put :func:`answers` into the words that a traveller is shown."""
+    low, high, mean, amount = (fixed_decimals(F.col(name), 2) for name in ("min_rate", "max_rate", "avg_rate", "amount"))
+    per_amount, best_date = f"won per {rule.dollars:g} dollars", F.col("best_date").cast("string")
+    wording = {
+        WAIT: F.format_string(f"Wait: the rate should fall to %s on %s, saving %s {per_amount}.", low, best_date, amount),
+        NOW: F.format_string(f"Exchange now: the rate should average %s, and waiting costs %s {per_amount}.", mean, amount),
+        NEUTRAL: F.format_string("Exchange whenever it suits you: the rate should stay from %s to %s.", low, high),
+        "bad_rate": F.lit("Enter the current rate as a number other than zero."),
+        "bad_date": F.lit("Enter the travel date as yyyy-mm-dd."),
+        "no_forecast": F.lit("No forecast is available yet."),
+    }
+    outcome = F.coalesce("reason", "advice")
+    message = F.coalesce(*(F.when(outcome == name, text) for name, text in wording.items()))
+    return given.select(*REQUEST_KEY, "advice", message.alias("message"))
+
+
 def with_defaults(requests: DataFrame, history: DataFrame, days_to_trip: int = 7) -> DataFrame:
     """Fill blank form fields with the first forecast rate and a trip ``days_to_trip`` after the request."""
     defaults = latest_runs(history, horizon_rates()).select("series_id", default_rate())

@@ -10,7 +10,6 @@ prunes the plan to one plain window.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,8 +21,8 @@ from ratewright.operators.timeline import Timeline
 from ratewright.session import shuffle_partitions
 
 # Histories up to this many rows are never cut. A session can change it with the setting.
-MIN_BLOCK_ROWS_SETTING = "spark.ratewright.minBlockRows"
-MIN_BLOCK_ROWS = 50_000
+UNCUT_ROWS_SETTING = "spark.ratewright.uncutHistoryRows"
+UNCUT_ROWS = 50_000
 # Bounds the cut points, and with them the block summaries, whatever the size of the data.
 MAX_CUTS = 8191
 # The fewest sampled rows per block that give blocks of similar size.
@@ -115,10 +114,12 @@ def _block_number(rows: DataFrame, timeline: Timeline, shortest: int) -> Column:
     total, longest = rows.groupBy(*timeline.keys).count().agg(F.sum("count"), F.max("count")).first()
     if not total:
         return never_cut
-    fair_share = math.ceil(total / min(2 * shuffle_partitions(spark), MAX_CUTS))
-    block_rows = max(fair_share, int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS))))
-    if longest <= block_rows:
+    # A history of up to half a task's share delays no stage. Blocks are smaller, to spread evenly.
+    half_share = total / shuffle_partitions(spark) / 2
+    harmless = max(half_share, int(spark.conf.get(UNCUT_ROWS_SETTING, str(UNCUT_ROWS))))
+    if longest <= harmless:
         return never_cut
+    block_rows = max(harmless / 4, total / MAX_CUTS)
 
     # Cutting at every stride-th distinct sampled row leaves at least that many rows between cuts.
     stride = max(shortest, _SAMPLES_PER_BLOCK)

@@ -154,16 +154,20 @@ def sigma_bands(pairs: DataFrame) -> DataFrame:
 
 
 def against_no_change(pairs: DataFrame) -> DataFrame:
-    """Compare each run with the forecast that the price stays put, and rank a series' runs by that.
+    """Compare each run with the forecast that the price stays put.
 
     R² on prices gives credit for merely knowing the base price; this comparison does not.
     """
     model, baseline = F.col("model_rmse"), F.col("baseline_rmse")
-    runs = _per_run(
+    return _per_run(
         pairs,
         model_rmse=metrics.rmse(F.col("residual")),
         baseline_rmse=metrics.rmse(F.col("actual") - F.col("base_price")),
     ).withColumns({"rmse_ratio": F.try_divide(model, baseline), "beats_baseline": model < baseline})
+
+
+def rank_runs(runs: DataFrame) -> DataFrame:
+    """Number each series' runs from :func:`against_no_change` in ``run_rank``, best first, however many it has."""
     ranking = Timeline(("series_id",), ("_has_no_ratio", "rmse_ratio", "run_id"))
     ranked = with_positions(checkpoint(runs).withColumn("_has_no_ratio", F.isnull("rmse_ratio")), ranking)
     return ranked.select(*runs.columns, (F.col("position") + 1).cast("int").alias("run_rank"))

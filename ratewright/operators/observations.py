@@ -72,6 +72,11 @@ def side_by_side(observations: DataFrame, catalogue: Catalogue) -> DataFrame:
     return revision_values(newest_side_by_side(observations, catalogue), catalogue)
 
 
+def daily_values(feed: Feed, start: date | None = None, end: date | None = None) -> DataFrame:
+    """:func:`side_by_side` for all instruments of a feed."""
+    return side_by_side(feed_observations(feed, start, end), feed.catalogue)
+
+
 def named(observations: DataFrame, catalogue: Catalogue, value_name: str) -> DataFrame:
     """Daily observations with their measure's storage and display names."""
     names = [catalogue.look_up(F.col("instrument"), name).alias(name) for name in ("measure_name", "display_name")]

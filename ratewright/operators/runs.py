@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ratewright.functions import metrics
 from ratewright.functions.arrays import rate_outlook, tail
 from ratewright.functions.text import fixed_decimals, iso_midnight, month_day_label, parse_date
+from ratewright.operators.joins import join_per_series
 from ratewright.operators.upsert import keep_newest
 from ratewright.schemas import FEATURES, HORIZON_ROWS, RUN_KEY, RUNS, WINDOW_ROWS
 
@@ -45,7 +46,7 @@ def run_documents(pairs: DataFrame, series_facts: DataFrame, trained_at: datetim
             metrics.r2_score(F.col("actual"), residual).alias("r2_score"),
             F.count("*").alias("test_data_count"),
         )
-        .join(series_facts, "series_id")
+        .transform(join_per_series, series_facts, spread_by="run_id")
         .withColumns(
             {
                 "trained_date": F.lit(trained_at.isoformat()),

@@ -15,9 +15,7 @@ from ratewright.schemas import FEATURES, LABEL
 NOISE = 1e-9
 
 
-def scale_series(
-    rows: DataFrame, columns: Sequence[str], *, fit_on: Column | None = None, noise: float = 0.0
-) -> DataFrame:
+def scale_series(rows: DataFrame, columns: Sequence[str], *, fit_on: Column | None = None) -> DataFrame:
     """Scale ``columns`` by their range in the series, or in its rows for which ``fit_on`` holds.
 
     Windows supply the ranges, so the rows are read once and keep their partitioning by series.
@@ -28,10 +26,22 @@ def scale_series(
         value = F.col(name)
         fitted = value if fit_on is None else F.when(fit_on, value)
         ranges[f"_low_{name}"], ranges[f"_high_{name}"] = F.min(fitted).over(series), F.max(fitted).over(series)
-        scaled[name] = min_max_scale(value, F.col(f"_low_{name}"), F.col(f"_high_{name}"), noise)
+        scaled[name] = min_max_scale(value, F.col(f"_low_{name}"), F.col(f"_high_{name}"))
     return rows.withColumns(ranges).withColumns(scaled).select(*rows.columns)
 
 
+def scaled_vector(columns: Sequence[str]) -> Column:
+    """An array of computed ``columns``, each scaled by its range in the series.
+
+    One function over the array stands in for an expression per column, whose code would be too long
+    for the JVM to compile.
+    """
+    series = SERIES_DAYS.whole
+    lows, highs = (F.array(*(bound(name).over(series) for name in columns)) for bound in (F.min, F.max))
+    cells = F.arrays_zip(F.array(*columns).alias("value"), lows.alias("low"), highs.alias("high"))
+    return F.transform(cells, lambda cell: min_max_scale(cell["value"], cell["low"], cell["high"], NOISE))
+
+
 def fit_scalers(features: DataFrame) -> DataFrame:
     """The least and greatest value of each model input and of the label, one row per series and column.
 

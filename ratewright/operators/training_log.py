@@ -44,40 +44,38 @@ def summarise_curves(epoch_log: DataFrame, schedule: Schedule = Schedule()) -> D
 
 def replay_schedule(epoch_log: DataFrame, schedule: Schedule = Schedule()) -> DataFrame:
     """The learning rate that ``schedule`` gives each logged epoch, up to the epoch at which it stops the run."""
-    step, val_loss, idle = F.col("_step"), F.col("val_loss"), F.col("idle_epochs")
-    is_best = val_loss < F.coalesce("_lowest_before", F.lit(math.inf))
+    replayed = _with_learning_rate(_until_stop(_distinct_epochs(epoch_log), schedule), schedule)
+    return replayed.select(*RUN_KEY, "epoch_no", "learning_rate", "idle_epochs", "is_stop")
+
+
+def _until_stop(epochs: DataFrame, schedule: Schedule) -> DataFrame:
+    """Number the epochs in ``_step``, count the ``idle_epochs`` since the best one, and end at the stop."""
+    step = F.col("_step")
+    is_best = F.col("val_loss") < F.coalesce(F.min("val_loss").over(_EPOCHS.earlier), F.lit(math.inf))
+    return (
+        epochs.withColumns({"_step": F.row_number().over(_EPOCHS.forward), "_is_best": is_best})
+        .withColumn("idle_epochs", step - F.max(F.when(F.col("_is_best"), step).otherwise(0)).over(_EPOCHS.past))
+        .withColumn("is_stop", F.col("idle_epochs") >= schedule.stop_patience)
+        .withColumn("_stops_before", F.count_if("is_stop").over(_EPOCHS.earlier))
+        .where(F.col("_stops_before") == 0)
+    )
+
+
+def _with_learning_rate(epochs: DataFrame, schedule: Schedule) -> DataFrame:
+    """Decay waits for a loss clearly below the last such loss. Only a new best can be one, so those are folded."""
 
-    # Decay waits for a loss clearly below the last such loss. Only a new best can be one.
     def last_clear_gain(last: Column, best: Column) -> Column:
         return F.when(best["val_loss"] < last["val_loss"] - schedule.decay_min_gain, best).otherwise(last)
 
+    new_best = F.when(F.col("idle_epochs") == 0, F.struct("_step", "val_loss"))
     nothing_yet = F.struct(F.lit(0).alias("_step"), F.lit(math.inf).alias("val_loss"))
-    waited = step - F.aggregate("_bests", nothing_yet, last_clear_gain)["_step"]
-    ends_wait = (F.col("_waited") > 0) & (F.col("_waited") % schedule.decay_patience == 0)
-    decayed = F.pow(F.lit(schedule.decay_factor), F.col("_decays")) * schedule.learning_rate
+    waited = F.col("_waited")
+    decays = F.count_if((waited > 0) & (waited % schedule.decay_patience == 0)).over(_EPOCHS.earlier)
+    decayed = F.pow(F.lit(schedule.decay_factor), decays) * schedule.learning_rate
     return (
-        _distinct_epochs(epoch_log)
-        .withColumns(
-            {"_step": F.row_number().over(_EPOCHS.forward), "_lowest_before": F.min(val_loss).over(_EPOCHS.earlier)}
-        )
-        .withColumns(
-            {
-                "idle_epochs": step - F.max(F.when(is_best, step).otherwise(0)).over(_EPOCHS.past),
-                "_bests": F.collect_list(F.when(is_best, F.struct(step, val_loss))).over(_EPOCHS.past),
-            }
-        )
-        .withColumns({"_waited": waited, "is_stop": idle >= schedule.stop_patience})
-        .withColumns(
-            {"_decays": F.count_if(ends_wait).over(_EPOCHS.earlier), "_stops": F.count_if("is_stop").over(_EPOCHS.earlier)}
-        )
-        .where(F.col("_stops") == 0)
-        .select(
-            *RUN_KEY,
-            "epoch_no",
-            F.greatest(decayed, F.lit(schedule.min_learning_rate)).alias("learning_rate"),
-            idle,
-            "is_stop",
-        )
+        epochs.withColumn("_bests", F.collect_list(new_best).over(_EPOCHS.past))
+        .withColumn("_waited", F.col("_step") - F.aggregate("_bests", nothing_yet, last_clear_gain)["_step"])
+        .withColumn("learning_rate", F.greatest(decayed, F.lit(schedule.min_learning_rate)))
     )
 
 

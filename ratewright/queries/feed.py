@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from ratewright.operators.features import with_return_and_volatility
 from ratewright.operators.fills import fill_three_ways
 from ratewright.operators.timeline import INSTRUMENT_DAYS, INSTRUMENT_QUOTES
 from ratewright.queries.context import HISTORY_START, QUOTE_IDENTITY, TODAY, read
-from ratewright.sources.instruments import MARKET, RATE
+from ratewright.sources.instruments import MARKET, RATE, Catalogue
 from ratewright.sources.landing import Landing
 
 log = logging.getLogger(__name__)
@@ -21,18 +22,16 @@ log = logging.getLogger(__name__)
 
 def scan_market_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named close of every market instrument and finished day of the last fifteen years."""
-    feed = Landing(spark, data_dir).feed()
-    quotes = observations.quote_observations(feed.quotes, feed.catalogue, HISTORY_START, TODAY)
-    if silent := observations.instruments_without_data(quotes, feed.catalogue.of_kind(MARKET)):
+    quotes, markets = _quotes(spark, data_dir, HISTORY_START, TODAY)
+    if silent := observations.instruments_without_data(quotes, markets):
         log.warning("No quotes have landed for %s", silent)
-    return observations.named(observations.newest_per_day(quotes), feed.catalogue, "close_price")
+    return observations.named(observations.newest_per_day(quotes), markets, "close_price")
 
 
 def scan_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named value of every interest rate on each of its own dates in the last fifteen years."""
-    feed = Landing(spark, data_dir).feed()
-    readings = observations.reading_observations(feed.readings, feed.catalogue, HISTORY_START, TODAY)
-    return observations.named(observations.newest_per_day(readings), feed.catalogue, "rate_value")
+    readings, instruments = _readings(spark, data_dir, HISTORY_START, TODAY)
+    return observations.named(observations.newest_per_day(readings), instruments, "rate_value")
 
 
 def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,43 +41,44 @@ def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each series' stored rows end, and the dates that its next collection has to fetch."""
-    quotes, readings = (read(spark, data_dir, table).select("series_id") for table in ("market_quotes", "rate_readings"))
-    return panel.collection_ranges(read(spark, data_dir, "macro_panel"), quotes.union(readings), TODAY)
+    quoted = read(spark, data_dir, "market_quotes").select("series_id")
+    landed = quoted.union(read(spark, data_dir, "rate_readings").select("series_id"))
+    return panel.collection_ranges(read(spark, data_dir, "macro_panel"), landed, TODAY)
+
+
+def held_back_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series with new observations that today's collection cannot extend, and the codes they wait for."""
+    feed = Landing(spark, data_dir).feed()
+    marks = panel.high_water_marks(read(spark, data_dir, "macro_panel"))
+    pending = panel.pending_days(observations.daily_values(feed, end=TODAY), marks, TODAY)
+    return panel.missing_instruments(pending, feed.catalogue)
 
 
 def missed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late and revised closes among a series' stored dates, which only a backfill would pick up."""
-    feed = Landing(spark, data_dir).feed()
-    quotes = observations.quote_observations(feed.quotes, feed.catalogue)
-    return panel.revisions_behind(read(spark, data_dir, "macro_panel"), quotes, feed.catalogue.of_kind(MARKET))
+    return panel.revisions_behind(read(spark, data_dir, "macro_panel"), *_quotes(spark, data_dir))
 
 
 def align_market_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closes of the market instruments side by side, null on an instrument's own holidays."""
-    feed = Landing(spark, data_dir).feed()
-    quotes = observations.quote_observations(feed.quotes, feed.catalogue)
-    return observations.side_by_side(quotes, feed.catalogue.of_kind(MARKET))
+    return observations.side_by_side(*_quotes(spark, data_dir))
 
 
 def daily_rate_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interest rates and their differential on every calendar day of the last fifteen years."""
-    feed = Landing(spark, data_dir).feed()
-    readings = observations.reading_observations(feed.readings, feed.catalogue, HISTORY_START, TODAY)
-    return rates.rate_calendar(observations.side_by_side(readings, feed.catalogue.of_kind(RATE)), HISTORY_START, TODAY)
+    daily_rates = observations.side_by_side(*_readings(spark, data_dir, HISTORY_START, TODAY))
+    return rates.rate_calendar(daily_rates, HISTORY_START, TODAY)
 
 
 def asof_join_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed quote with the interest rates in force on its trading day."""
-    feed = Landing(spark, data_dir).feed()
-    readings = observations.reading_observations(feed.readings, feed.catalogue)
-    daily_rates = observations.side_by_side(readings, feed.catalogue.of_kind(RATE))
-    return rates.with_rates_as_of(feed.quotes.select(*QUOTE_IDENTITY), daily_rates)
+    quotes = read(spark, data_dir, "market_quotes").select(*QUOTE_IDENTITY)
+    return rates.with_rates_as_of(quotes, observations.side_by_side(*_readings(spark, data_dir)))
 
 
 def causal_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel as it could have been known on each day, for back-tests that must not look ahead."""
-    feed = Landing(spark, data_dir).feed()
-    daily = observations.side_by_side(observations.feed_observations(feed, HISTORY_START, TODAY), feed.catalogue)
+    """The panel in which no row uses a value dated after it, for back-tests that must not look ahead."""
+    daily = observations.daily_values(Landing(spark, data_dir).feed(), HISTORY_START, TODAY)
     return panel.integrate(daily, causal=True)
 
 
@@ -91,7 +91,18 @@ def fill_quote_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_returns_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market instrument's daily close, its change from the close before, and that change's size."""
-    feed = Landing(spark, data_dir).feed()
-    newest = observations.newest_per_day(observations.quote_observations(feed.quotes, feed.catalogue))
-    closes = newest.select(*observations.DAILY_KEY, F.col("value").alias("close_price"))
+    quotes, _ = _quotes(spark, data_dir)
+    closes = observations.newest_per_day(quotes).select(*observations.DAILY_KEY, F.col("value").alias("close_price"))
     return with_return_and_volatility(closes, INSTRUMENT_DAYS, "close_price")
+
+
+def _quotes(spark: SparkSession, data_dir: str, *bounds: date) -> tuple[DataFrame, Catalogue]:
+    landing = Landing(spark, data_dir)
+    markets = landing.catalogue().of_kind(MARKET)
+    return observations.quote_observations(landing.read("market_quotes"), markets, *bounds), markets
+
+
+def _readings(spark: SparkSession, data_dir: str, *bounds: date) -> tuple[DataFrame, Catalogue]:
+    landing = Landing(spark, data_dir)
+    instruments = landing.catalogue().of_kind(RATE)
+    return observations.reading_observations(landing.read("rate_readings"), instruments, *bounds), instruments

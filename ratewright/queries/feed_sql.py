@@ -1,6 +1,6 @@
 """The results of :mod:`ratewright.queries.feed`, stated in DuckDB's SQL."""
 
-from ratewright.schemas import MARKET_MEASURES, MEASURES, RATE_MEASURES
+from ratewright.schemas import COLLECTED_MEASURES, MARKET_MEASURES, MEASURES, RATE_MEASURES
 
 FIRST_DAY, TODAY = "DATE '2010-11-10'", "DATE '2025-11-06'"
 QUOTE_ORDER = "PARTITION BY series_id, instrument ORDER BY obs_date, fetched_at, quote_id"
@@ -108,6 +108,16 @@ def collection_ranges(panel: str, today: str) -> str:
 
 INCREMENTAL_RANGE = collection_ranges("macro_panel", TODAY)
 
+HELD_BACK_SERIES = f"""
+SELECT series_id, list_filter(requested, lambda code: code NOT IN delivered) AS missing FROM (
+    SELECT series_id, list(DISTINCT instrument) AS delivered,
+        (SELECT list(instrument ORDER BY list_position({list(COLLECTED_MEASURES)}, measure_name)) FROM instruments)
+            AS requested
+    FROM ({counted_observations()}) JOIN ({INCREMENTAL_RANGE}) USING (series_id)
+    WHERE {dated("start_date", "end_date")} GROUP BY series_id
+) WHERE len(missing) > 0
+"""
+
 MISSED_REVISIONS = f"""
 WITH compared AS (
     SELECT series_id, obs_date, measure_name, fetched_at, updated_at, value AS latest_value,

@@ -78,6 +78,12 @@ def exchange_advice(spark: SparkSession, data_dir: str, rule: advice.AdviceRule
     return publishing.answer_requests(_requests(spark, data_dir), outlooks, empty_store(spark), rule)
 
 
+def advice_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentence with which every request is answered."""
+    outlooks = advice.published_outlooks(_history(spark, data_dir))
+    return advice.messages(advice.answers(_requests(spark, data_dir), outlooks))
+
+
 def advice_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer that each request got from the run that was newest when it was made."""
     return _past_advice(spark, data_dir).select(*advice.REQUEST_KEY, "run_id", *advice.ANSWER)

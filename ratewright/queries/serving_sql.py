@@ -158,6 +158,20 @@ FROM (
 
 EXCHANGE_ADVICE = f"SELECT request_id, series_id, {_ANSWER} FROM ({_advised(_AGAINST_NEWEST_RUN)})"
 
+ADVICE_MESSAGES = f"""
+SELECT request_id, series_id, advice, CASE coalesce(reason, advice)
+    WHEN 'wait' THEN 'Wait: the rate should fall to ' || {_decimals("min_rate", 2)} || ' on ' || best_date
+        || ', saving ' || {_decimals("amount", 2)} || ' won per 100 dollars.'
+    WHEN 'now' THEN 'Exchange now: the rate should average ' || {_decimals("avg_rate", 2)}
+        || ', and waiting costs ' || {_decimals("amount", 2)} || ' won per 100 dollars.'
+    WHEN 'neutral' THEN 'Exchange whenever it suits you: the rate should stay from ' || {_decimals("min_rate", 2)}
+        || ' to ' || {_decimals("max_rate", 2)} || '.'
+    WHEN 'bad_rate' THEN 'Enter the current rate as a number other than zero.'
+    WHEN 'bad_date' THEN 'Enter the travel date as yyyy-mm-dd.'
+    ELSE 'No forecast is available yet.' END AS message
+FROM ({EXCHANGE_ADVICE})
+"""
+
 ADVICE_AT_REQUEST_TIME = f"SELECT request_id, series_id, run_id, {_ANSWER} FROM ({_advised(_AGAINST_RUN_OF_THE_TIME)})"
 
 ADVICE_OUTCOMES = f"""

@@ -149,6 +149,14 @@ REQUESTS = struct(
     travel_date=StringType(),
 )
 
+FORECASTS = struct(
+    series_id=LongType(),
+    steps_ahead=IntegerType(),
+    base_date=DateType(),
+    base_price=DoubleType(),
+    predicted=DoubleType(),
+)
+
 TENSORS = struct(tensor=StringType(), shape=ArrayType(IntegerType()), weights=ArrayType(DoubleType()))
 
 # The tables that a landing folder may hold, by name.

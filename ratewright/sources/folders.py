@@ -13,6 +13,11 @@ from pyspark.sql.types import StructType
 _SPARK_OUTPUT = ("part-", "_", ".spark-staging")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit tells Catalyst so, and joins with it then disappear from plans."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path, with the session whose Hadoop configuration resolves it."""
@@ -68,8 +73,8 @@ class Folder:
         return self.load(rows.schema)
 
     def load(self, schema: StructType) -> DataFrame:
-        """Read the Parquet files here."""
-        return self.spark.read.schema(schema).parquet(self.path)
+        """Read the Parquet files here. A folder that nothing has been written to has no rows."""
+        return self.spark.read.schema(schema).parquet(self.path) if self.exists() else no_rows(self.spark, schema)
 
     def _rename(self, target: Folder) -> None:
         files, path = self._resolve()

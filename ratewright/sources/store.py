@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ratewright.schemas import FEATURE_ROWS, PANEL, PANEL_KEY, RUN_KEY, RUNS, TARGET
+from ratewright.schemas import FEATURE_ROWS, PANEL, PANEL_KEY, RUN_KEY, RUNS, STAGED_ROWS, TARGET
 from ratewright.sources.folders import Folder
 from ratewright.sources.tables import BY_YEAR, ParquetTable, by_series
 
@@ -30,6 +33,10 @@ class Store:
         """The store in the folder ``path``."""
         return cls(Folder(spark, str(path)), buckets)
 
+    def below(self, *names: str) -> Store:
+        """A store in a subfolder of this one."""
+        return Store(self.root / "/".join(names), self.buckets)
+
     @property
     def panel(self) -> ParquetTable:
         """The daily panel of measures."""
@@ -45,6 +52,21 @@ class Store:
         """The history of published run documents."""
         return self.table_by_series("runs", RUNS, RUN_KEY)
 
+    @property
+    def rejected_rows(self) -> ParquetTable:
+        """The staged rows that could not be applied because they lack the target."""
+        return self.table_by_series("rejected_rows", STAGED_ROWS, (*PANEL_KEY, "batch_id"))
+
+    def save_all(self, results: Mapping[str, DataFrame]) -> None:
+        """Replace one folder per name with its rows. The writes run side by side, as small ones leave cores idle."""
+        with ThreadPoolExecutor() as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(rows.sparkSession)(Folder.save), self.root / name, rows)
+                for name, rows in results.items()
+            ]
+        for write in writes:
+            write.result()
+
     def table_by_year(
         self, name: str, schema: StructType, key: tuple[str, ...], required: tuple[str, ...] = ()
     ) -> ParquetTable:

@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from ratewright.schemas import extended
 from ratewright.session import checkpoint
-from ratewright.sources.folders import Folder, ScratchFolder
+from ratewright.sources.folders import Folder, ScratchFolder, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +82,7 @@ class ParquetTable:
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The table's rows, or those in ``partitions``. An absent table is empty."""
         if not any(partitions is None or value in partitions for value in self.partitions()):
-            return self._no_rows()
+            return no_rows(self.folder.spark, self.schema)
         rows = self.folder.load(self._stored_schema())
         if partitions is not None:
             rows = rows.where(F.col(self.layout.column).isin(*partitions))
@@ -162,7 +162,7 @@ class ParquetTable:
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, mode="overwrite")
             # A dynamic overwrite passes over partitions that lost all their rows.
             for name in set(replaced) - set(staged):
-                (self.folder / name).save(self._no_rows())
+                (self.folder / name).save(no_rows(self.folder.spark, self.schema))
         else:
             for name in staged:
                 (stage / _ROWS / name).move_into(self.folder / name)
@@ -180,7 +180,3 @@ class ParquetTable:
 
     def _stored_schema(self) -> StructType:
         return extended(self.schema, **{self.layout.column: IntegerType()})
-
-    def _no_rows(self) -> DataFrame:
-        # The limit tells Catalyst that the relation is empty, so joins with it disappear.
-        return self.folder.spark.createDataFrame([], self.schema).limit(0)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, TimestampNTZType
 from ratewright.operators import upsert
 from ratewright.operators.observations import newest_side_by_side, revision_values
 from ratewright.operators.panel import integrate
+from ratewright.plans.collection import utc_now
 from ratewright.plans.features import refresh_features
 from ratewright.schemas import COLLECTED_MEASURES, MEASURE_ROWS, PANEL_KEY, TARGET, extended, struct
 from ratewright.session import checkpoint
@@ -26,12 +27,8 @@ _VERSION = ("staged_at", "last_batch_id")
 VERSIONED_PANEL = extended(MEASURE_ROWS, last_batch_id=LongType(), staged_at=TimestampNTZType())
 
 
-def _utc_now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 def refresh_from_feed(
-    observations: DataFrame, catalogue: Catalogue, store: Store, clock: Callable[[], datetime] = _utc_now
+    observations: DataFrame, catalogue: Catalogue, store: Store, clock: Callable[[], datetime] = utc_now
 ) -> None:
     """Keep the panel and the features equal to what a batch load of all observations so far would give.
 
@@ -45,7 +42,7 @@ def refresh_from_feed(
     def newest_of(stored: DataFrame, new: DataFrame) -> DataFrame:
         return stored.unionByName(new).groupBy(*PANEL_KEY).agg(*(F.max(name).alias(name) for name in COLLECTED_MEASURES))
 
-    def refresh(batch: DataFrame, _: int) -> None:
+    def refresh(batch: DataFrame) -> None:
         touched = checkpoint(batch.select("series_id").distinct())
         revisions.merge(newest_side_by_side(batch, catalogue), newest_of)
         daily = revision_values(revisions.read(), catalogue).join(touched, "series_id", "left_semi")
@@ -59,7 +56,7 @@ def refresh_from_panel_rows(rows: DataFrame, store: Store) -> None:
     """Store finished panel rows as they arrive, and bring their series' features up to date."""
     panel = store.panel.open()
 
-    def refresh(batch: DataFrame, _: int) -> None:
+    def refresh(batch: DataFrame) -> None:
         merge_newest(panel, batch, ["updated_at"])
         refresh_features(store, batch)
 
@@ -70,14 +67,15 @@ def apply_staged_rows(staged: DataFrame, initial: DataFrame, store: Store) -> Da
     """Apply staged rows to ``versioned_panel``, which starts from ``initial``, and return that table.
 
     Each row remembers the staged row that wrote it, so an older one that arrives late overwrites
-    nothing. Rows without a target go to ``rejected_stream_rows``.
+    nothing. Rows without a target go to ``rejected_rows``.
     """
     unversioned = initial.withColumns(dict.fromkeys(_VERSION, F.lit(None)))
     panel = store.table_by_year("versioned_panel", VERSIONED_PANEL, PANEL_KEY, required=(TARGET,)).open(unversioned)
+    set_aside = store.rejected_rows.open()
 
-    def apply(batch: DataFrame, number: int) -> None:
+    def apply(batch: DataFrame) -> None:
         accepted, rejected = upsert.split_rejected(batch)
-        (store.root / "rejected_stream_rows" / f"micro_batch={number}").save(rejected)
+        set_aside.insert_missing(rejected)
         merge_newest(panel, accepted.withColumnRenamed("batch_id", "last_batch_id"), _VERSION)
 
     for_each_batch(staged, store, "staged_rows", apply)

@@ -29,7 +29,7 @@ _SKETCH_BITS = 14
 def track_closes(quotes: DataFrame, catalogue: Catalogue, store: Store) -> DataFrame:
     """Keep ``closes`` at the newest finite quote of each instrument and day, and return that table."""
     closes = store.table_by_year("closes", CLOSES, DAILY_KEY).open()
-    for_each_batch(quote_observations(quotes, catalogue), store, "closes", lambda batch, _: _merge_closes(closes, batch))
+    for_each_batch(quote_observations(quotes, catalogue), store, "closes", lambda batch: _merge_closes(closes, batch))
     return closes.read()
 
 
@@ -45,7 +45,7 @@ def track_indicators(quotes: DataFrame, catalogue: Catalogue, store: Store) -> D
     def recomputed(stored: DataFrame, touched: DataFrame) -> DataFrame:
         return replace_groups(stored, touched, _newest_indicators(closes.read().join(touched, touched.columns, "left_semi")))
 
-    def update(batch: DataFrame, _: int) -> None:
+    def update(batch: DataFrame) -> None:
         _merge_closes(closes, batch)
         indicators.merge(batch.select(*INSTRUMENT_DAYS.keys).distinct(), recomputed)
 
@@ -73,7 +73,7 @@ def track_coverage(quotes: DataFrame, catalogue: Catalogue, store: Store) -> Dat
         )
     )
     folder = store.root / "feed_coverage"
-    for_each_batch(coverage, store, "feed_coverage", lambda state, _: folder.save(state), output_mode="complete")
+    for_each_batch(coverage, store, "feed_coverage", folder.save, output_mode="complete")
     return folder.load(coverage.schema)
 
 

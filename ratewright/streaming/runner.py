@@ -23,10 +23,10 @@ def run_to_end(writer: DataStreamWriter, store: Store, job: str) -> None:
 
 
 def for_each_batch(
-    stream: DataFrame, store: Store, job: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
+    stream: DataFrame, store: Store, job: str, handle: Callable[[DataFrame], object], output_mode: str = "append"
 ) -> None:
-    """:func:`run_to_end` with a function of the batch and its number as the sink."""
-    run_to_end(stream.writeStream.outputMode(output_mode).foreachBatch(handle), store, job)
+    """:func:`run_to_end` with ``handle`` as the sink. After a stop it may be given its last batch again."""
+    run_to_end(stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _: handle(batch)), store, job)
 
 
 def merge_newest(table: ParquetTable, batch: DataFrame, version: Sequence[str]) -> None:

@@ -18,7 +18,7 @@ def track_latest_runs(documents: DataFrame, store: Store) -> DataFrame:
     """Keep ``latest_runs`` at each series' newest run and its horizon, and return that table."""
     runs = documents.where(F.isnotnull("trained_date")).select(*RUN_KEY, "trained_date", horizon_rates())
     latest = store.table_by_series("latest_runs", runs.schema.toNullable(), ("series_id",)).open()
-    for_each_batch(runs, store, "latest_runs", lambda batch, _: merge_newest(latest, batch, ["trained_date", "run_id"]))
+    for_each_batch(runs, store, "latest_runs", lambda batch: merge_newest(latest, batch, ["trained_date", "run_id"]))
     return latest.read()
 
 
@@ -54,5 +54,5 @@ def track_errors(predictions: DataFrame, panel: DataFrame, store: Store) -> Data
     )
     table = store.table_by_series("live_metrics", figures.schema.toNullable(), RUN_KEY).open()
     # A run only ever gains pairs, so their number orders the versions of its row.
-    for_each_batch(figures, store, "live_metrics", lambda batch, _: merge_newest(table, batch, ["pairs"]), "update")
+    for_each_batch(figures, store, "live_metrics", lambda batch: merge_newest(table, batch, ["pairs"]), "update")
     return table.read()
