@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Any
 
@@ -56,6 +56,12 @@ class Call:
         """The folder of kept tables."""
         return Store.at(self.spark, self.args.store, self.args.buckets)
 
+    def started_store(self) -> Store:
+        """The store, in which an absent panel or run history starts from the landed one, if there is one."""
+        for name, table in (("macro_panel", self.store.panel), ("run_history", self.store.runs)):
+            table.open(self.landing.read(name) if self.landing.has(name) else None)
+        return self.store
+
     @property
     def training(self) -> Training:
         """The model settings."""
@@ -116,10 +122,9 @@ def command(*options: Option) -> Callable:
 @command(*LANDING, *STORE, option("--database", "also register the tables in this catalog database"))
 def init(call: Call) -> None:
     """Start a store from the landed panel and run history, where those exist."""
-    tables = {"macro_panel": call.store.panel, "run_history": call.store.runs, "features": call.store.features}
-    for name, table in tables.items():
-        table.open(call.landing.read(name) if call.landing.has(name) else None)
-        if call.args.database:
+    store = call.started_store()
+    if call.args.database:
+        for name, table in (("panel", store.panel), ("features", store.features), ("runs", store.runs)):
             table.register(call.args.database, name)
 
 
@@ -132,7 +137,8 @@ def init(call: Call) -> None:
 )
 def import_series(call: Call) -> str:
     """Add a one-series table from a SQL database to the panel."""
-    rows = DatabaseTable(call.args.url, call.args.table).read(call.spark, "date", call.args.today - HISTORY, call.args.today)
+    source, today = DatabaseTable(call.args.url, call.args.table), call.args.today
+    rows = source.read(call.spark, "date", today - HISTORY, today)
     return f"Added {call.store.panel.open().insert_missing(as_panel(rows, call.args.series_id))} rows"
 
 
@@ -143,39 +149,48 @@ def load(call: Call) -> DataFrame:
     return browse.coverage(call.store.panel.read())
 
 
-@command(*LANDING, *STORE, TODAY, option("--from-stored", "continue from each series' stored values", action="store_true"))
+@command(*LANDING, *STORE, TODAY, option("--from-stored", "continue from the stored values", action="store_true"))
 def update(call: Call) -> collection.UpdateReport:
     """Add the days since each series' last stored row."""
-    return collection.update_panel(call.landing.feed(), call.store, call.args.today, from_stored_values=call.args.from_stored)
+    feed, store = call.landing.feed(), call.started_store()
+    return collection.update_panel(feed, store, call.args.today, from_stored_values=call.args.from_stored)
 
 
 @command(*LANDING, *STORE, date_option("start", "first day"), date_option("end", "the day after the last"))
 def backfill(call: Call) -> DataFrame:
     """Collect a past range again, to pick up late and revised observations."""
-    collection.collect_range(call.landing.feed(), call.store, call.args.start, call.args.end, collection.utc_now())
-    return browse.coverage(call.store.panel.read())
+    store = call.started_store()
+    collection.collect_range(call.landing.feed(), store, call.args.start, call.args.end, collection.utc_now())
+    return browse.coverage(store.panel.read())
 
 
 @command(*LANDING, *STORE, TODAY, date_option("first", "the day of the first missed cycle"))
 def catch_up(call: Call) -> DataFrame:
     """Run the missed collection cycles in order."""
-    added = collection.catch_up(call.landing.feed(), call.store, call.args.first, call.args.today)
+    added = collection.catch_up(call.landing.feed(), call.started_store(), call.args.first, call.args.today)
     return browse.coverage(added, "cycle_date").orderBy("cycle_date")
 
 
-@command(*LANDING, *STORE, option("--refresh-features", "also refresh the touched series' features", action="store_true"))
+@command(*LANDING, *STORE, option("--refresh-features", "also refresh the features", action="store_true"))
 def upsert(call: Call) -> collection.UpsertReport:
     """Apply the staged batches to the panel."""
     job = upsert_and_refresh if call.args.refresh_features else collection.upsert_staged
-    return job(call.landing.read("panel_batches"), call.store)
+    return job(call.landing.read("panel_batches"), call.started_store())
 
 
-@command(*STORE, option("--source", "Parquet panel to read instead of the store's"))
+@command(
+    *STORE,
+    option("--source", "Parquet panel to read instead of the store's"),
+    option("--target", "feature table to replace instead of the store's"),
+)
 def features(call: Call) -> str:
-    """Rebuild the store's feature table."""
-    source = call.args.source
-    panel = call.spark.read.schema(PANEL).parquet(source).select(*PANEL.names) if source else call.store.panel.read()
-    return f"Wrote {rebuild_features(panel, call.store.features)} rows"
+    """Rebuild the feature table from the panel."""
+    panel, target = call.store.panel.open().read(), call.store.features
+    if call.args.source:
+        panel = call.spark.read.schema(PANEL).parquet(call.args.source).select(*PANEL.names)
+    if call.args.target:
+        target = replace(target, folder=Folder(call.spark, call.args.target))
+    return f"Wrote {rebuild_features(panel, target)} rows"
 
 
 @command(*STORE, *MODEL, DESIGN, MODEL_NAME)
@@ -198,20 +213,22 @@ def train_one_for_all(call: Call) -> str:
 def backtest(call: Call) -> DataFrame:
     """Train, evaluate and publish one run per series from the stored features."""
     job = Backtest(call.store, DESIGNS[call.args.design], collection.cycle_moment(call.args.today), call.training)
-    return job.run(call.store.features.read()).select("series_id", "run_id", "pairs", "rmse", "mae", "r2_score").distinct()
+    predictions = job.run(call.store.features.read())
+    return predictions.select("series_id", "run_id", "pairs", "rmse", "mae", "r2_score").distinct()
 
 
 @command(*LANDING, *STORE, TODAY, *MODEL)
 def cycle(call: Call) -> DataFrame:
     """Collect, rebuild the features, train and publish."""
-    return run_cycle(call.landing.feed(), call.store, call.args.today, call.training)
+    return run_cycle(call.landing.feed(), call.started_store(), call.args.today, call.training)
 
 
 @command(*LANDING, *STORE, TODAY)
 def publish(call: Call) -> str:
     """Evaluate the landed predictions and publish their runs."""
-    predictions, trained_at = call.landing.read("return_predictions"), collection.cycle_moment(call.args.today)
-    return f"Published {publishing.publish_predictions(predictions, call.store.panel.read(), call.store, trained_at)} runs"
+    predictions, store = call.landing.read("return_predictions"), call.started_store()
+    trained_at = collection.cycle_moment(call.args.today)
+    return f"Published {publishing.publish_predictions(predictions, store.panel.read(), store, trained_at)} runs"
 
 
 @command(*STORE, option("weights", "Parquet table of a saved network"))
@@ -221,7 +238,7 @@ def forecast(call: Call) -> DataFrame:
     return publishing.publish_forecasts(call.store.panel.read(), network, call.store)
 
 
-@command(*LANDING, *STORE, *RULE, option("--live", "use the stored forecasts, not the newest runs", action="store_true"))
+@command(*LANDING, *STORE, *RULE, option("--live", "use stored forecasts instead of runs", action="store_true"))
 def advise(call: Call) -> DataFrame:
     """Answer the landed advice requests."""
     if call.args.live:
@@ -263,7 +280,8 @@ def show(call: Call) -> DataFrame:
 @command(*LANDING, *STORE, TARGET)
 def export_panel(call: Call) -> None:
     """Export the panel as CSV under display names."""
-    exchange.write_display_panel(call.store.panel.read(), call.landing.catalogue(), Folder(call.spark, call.args.target))
+    target = Folder(call.spark, call.args.target)
+    exchange.write_display_panel(call.store.panel.read(), call.landing.catalogue(), target)
 
 
 @command(*STORE, TARGET)

@@ -20,6 +20,16 @@ WAIT, NOW, NEUTRAL, REJECTED = "wait", "now", "neutral", "rejected"
 REQUEST_KEY = ("request_id", "series_id")
 ANSWER = ("advice", "reason", "min_rate", "max_rate", "avg_rate", "amount", "day_number", "best_date")
 
+# The arguments are the lowest, highest and mean rate, the amount, the best date and the dollars.
+_MESSAGES = {
+    WAIT: "Wait: the rate should fall to %1$s on %5$s, saving %4$s won per %6$s dollars.",
+    NOW: "Exchange now: the rate should average %3$s, and waiting costs %4$s won per %6$s dollars.",
+    NEUTRAL: "Exchange whenever it suits you: the rate should stay from %1$s to %2$s.",
+    "bad_rate": "Enter the current rate as a number other than zero.",
+    "bad_date": "Enter the travel date as yyyy-mm-dd.",
+    "no_forecast": "No forecast is available yet.",
+}
+
 
 @dataclass(frozen=True)
 class AdviceRule:
@@ -91,19 +101,11 @@ def answers(requests: DataFrame, outlooks: DataFrame, rule: AdviceRule = AdviceR
 
 def messages(given: DataFrame, rule: AdviceRule = AdviceRule()) -> DataFrame:
     """Put :func:`answers` into the words that a traveller is shown."""
-    low, high, mean, amount = (fixed_decimals(F.col(name), 2) for name in ("min_rate", "max_rate", "avg_rate", "amount"))
-    per_amount, best_date = f"won per {rule.dollars:g} dollars", F.col("best_date").cast("string")
-    wording = {
-        WAIT: F.format_string(f"Wait: the rate should fall to %s on %s, saving %s {per_amount}.", low, best_date, amount),
-        NOW: F.format_string(f"Exchange now: the rate should average %s, and waiting costs %s {per_amount}.", mean, amount),
-        NEUTRAL: F.format_string("Exchange whenever it suits you: the rate should stay from %s to %s.", low, high),
-        "bad_rate": F.lit("Enter the current rate as a number other than zero."),
-        "bad_date": F.lit("Enter the travel date as yyyy-mm-dd."),
-        "no_forecast": F.lit("No forecast is available yet."),
-    }
+    figures = [fixed_decimals(F.col(name), 2) for name in ("min_rate", "max_rate", "avg_rate", "amount")]
+    facts = [*figures, F.col("best_date").cast("string"), F.lit(f"{rule.dollars:.15g}")]
     outcome = F.coalesce("reason", "advice")
-    message = F.coalesce(*(F.when(outcome == name, text) for name, text in wording.items()))
-    return given.select(*REQUEST_KEY, "advice", message.alias("message"))
+    options = (F.when(outcome == name, F.format_string(text, *facts)) for name, text in _MESSAGES.items())
+    return given.select(*REQUEST_KEY, "advice", F.coalesce(*options).alias("message"))
 
 
 def with_defaults(requests: DataFrame, history: DataFrame, days_to_trip: int = 7) -> DataFrame:

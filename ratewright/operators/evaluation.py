@@ -30,7 +30,8 @@ def outcomes(panel: DataFrame) -> DataFrame:
     return (
         with_outcome(panel)
         .where(F.isnotnull("target_date"))
-        .select("series_id", F.col("obs_date").alias("base_date"), F.col(TARGET).alias("base_price"), "target_date", "actual")
+        .withColumnsRenamed({"obs_date": "base_date", TARGET: "base_price"})
+        .select(*_BASE_KEY, "base_price", "target_date", "actual")
     )
 
 
@@ -76,7 +77,10 @@ def price_metrics(pairs: DataFrame) -> DataFrame:
     """RMSE, MAE and R² of each run's prices."""
     residual = F.col("residual")
     return _per_run(
-        pairs, rmse=metrics.rmse(residual), mae=metrics.mae(residual), r2_score=metrics.r2_score(F.col("actual"), residual)
+        pairs,
+        rmse=metrics.rmse(residual),
+        mae=metrics.mae(residual),
+        r2_score=metrics.r2_score(F.col("actual"), residual),
     )
 
 
@@ -109,7 +113,8 @@ def histogram(pairs: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     run, residual = Window.partitionBy(*RUN_KEY), F.col("residual")
     low, high, bin_no = F.col("_low"), F.col("_high"), F.col("bin_no")
     margin = F.when(low == high, 0.5).otherwise(0.0)
-    own_bin = F.when(low == high, bins // 2 + 1).otherwise(F.least(F.width_bucket(residual, low, high, bins), F.lit(bins)))
+    bin_in_range = F.least(F.width_bucket(residual, low, high, bins), F.lit(bins))
+    own_bin = F.when(low == high, bins // 2 + 1).otherwise(bin_in_range)
 
     def edge(number: Column) -> Column:
         inner = low - margin + number * ((high + margin) - (low - margin)) / bins
@@ -141,7 +146,8 @@ def normal_curve(pairs: DataFrame, points: int = 100, bins: int = HISTOGRAM_BINS
         .where(width > 0)
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumn("error_value", F.col("min_error") + F.col("point_no") * width / (points - 1))
-        .select(*RUN_KEY, "point_no", "error_value", (density * F.col("pairs") * width / bins).alias("expected_frequency"))
+        .withColumn("expected_frequency", density * F.col("pairs") * width / bins)
+        .select(*RUN_KEY, "point_no", "error_value", "expected_frequency")
     )
 
 

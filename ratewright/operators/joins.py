@@ -29,10 +29,14 @@ def join_as_of(events: DataFrame, versions: DataFrame, time: str, event_id: str,
     side may be large. Copies count once.
     """
     payload = [name for name in versions.columns if name not in ("series_id", time)]
-    tagged_versions = versions.select(
-        "series_id", time, F.lit(False).alias("_is_event"), F.col(version_id).alias("_id"), F.struct(*payload).alias("_version")
+    tagged_versions = versions.where(F.isnotnull(time)).select(
+        "series_id",
+        time,
+        F.lit(False).alias("_is_event"),
+        F.col(version_id).alias("_id"),
+        F.struct(*payload).alias("_version"),
     )
     tagged_events = events.withColumns({"_is_event": F.lit(True), "_id": F.col(event_id)})
-    history = tagged_events.unionByName(tagged_versions.where(F.isnotnull(time)), allowMissingColumns=True)
+    history = tagged_events.unionByName(tagged_versions, allowMissingColumns=True)
     filled = carry_forward(history, Timeline(("series_id",), (time, "_is_event", "_id")), "_version")
     return filled.where("_is_event").select(*events.columns, "_version.*")

@@ -64,7 +64,7 @@ def newest_side_by_side(observations: DataFrame, catalogue: Catalogue, by: Seque
 
 def revision_values(revisions: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Reduce the structs of :func:`newest_side_by_side` to their values."""
-    return revisions.selectExpr(*PANEL_KEY, *(f"{each.measure_name}.value AS {each.measure_name}" for each in catalogue))
+    return revisions.selectExpr(*PANEL_KEY, *(f"{name}.value AS {name}" for name in catalogue.measures))
 
 
 def side_by_side(observations: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -102,7 +102,7 @@ def delivery_counts(feed: Feed, start: date, end: date) -> DataFrame:
         .groupBy(*PANEL_KEY)
         .agg(*(F.max(code == each.code).alias(each.measure_name) for each in catalogue))
         .groupBy("series_id")
-        .agg(*(F.count_if(each.measure_name).alias(each.measure_name) for each in catalogue))
+        .agg(*(F.count_if(name).alias(name) for name in catalogue.measures))
     )
     entries = F.array(
         *(
@@ -115,7 +115,7 @@ def delivery_counts(feed: Feed, start: date, end: date) -> DataFrame:
             for each in catalogue
         )
     )
-    markets_found = sum((F.col(each.measure_name) > 0).cast("int") for each in catalogue.of_kind(MARKET))
+    markets_found = sum((F.col(name) > 0).cast("int") for name in catalogue.of_kind(MARKET).measures)
     return per_series.select("series_id", F.inline(entries), markets_found.alias("market_found"))
 
 

@@ -25,7 +25,8 @@ class EmptyHistoryError(LookupError):
 def data_ranges(rows: DataFrame) -> DataFrame:
     """Each series' first and last ``obs_date``, as the ``data_range`` of a run document."""
     first, last = iso_midnight(F.min("obs_date")), iso_midnight(F.max("obs_date"))
-    return rows.groupBy("series_id").agg(F.struct(first.alias("start_date"), last.alias("end_date")).alias("data_range"))
+    data_range = F.struct(first.alias("start_date"), last.alias("end_date"))
+    return rows.groupBy("series_id").agg(data_range.alias("data_range"))
 
 
 def run_documents(pairs: DataFrame, series_facts: DataFrame, trained_at: datetime) -> DataFrame:

@@ -18,13 +18,16 @@ _EPOCHS = Timeline(RUN_KEY, ("epoch_no",))
 def summarise_curves(epoch_log: DataFrame, schedule: Schedule = Schedule()) -> DataFrame:
     """One row per run: its first and final losses, how far validation lay above training, and its best epoch.
 
-    ``stop_marker`` is the number of epochs before the last improvement's patience began, assuming
-    that the run stopped early.
+    ``stop_marker`` is where a loss chart marks the early stop: the number of epochs less the
+    patience, whether or not the run did stop early.
     """
 
-    def losses_at(end: str, pick: Column) -> list[Column]:
-        ratio = F.try_divide(pick["val_loss"], pick["loss"])
-        return [pick["loss"].alias(f"{end}_loss"), pick["val_loss"].alias(f"{end}_val_loss"), ratio.alias(f"{end}_ratio")]
+    def losses_at(end: str, epoch: Column) -> list[Column]:
+        return [
+            epoch["loss"].alias(f"{end}_loss"),
+            epoch["val_loss"].alias(f"{end}_val_loss"),
+            F.try_divide(epoch["val_loss"], epoch["loss"]).alias(f"{end}_ratio"),
+        ]
 
     epochs, epoch = F.count("*").cast("int"), F.struct("epoch_no", "loss", "val_loss")
     best = F.min(F.when(F.isnotnull("val_loss"), F.struct("val_loss", "epoch_no")))

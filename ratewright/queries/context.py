@@ -18,8 +18,6 @@ from ratewright.sources.store import Store
 TODAY = date(2025, 11, 6)
 HISTORY_START = TODAY - HISTORY
 
-QUOTE_IDENTITY = ("quote_id", "series_id", "instrument", "obs_date")
-
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A landed Parquet table."""

@@ -20,7 +20,8 @@ FROM ({_MATCHED}) WHERE isfinite(residual)
 RESTORE_SCALED_PREDICTIONS = f"""
 WITH labelled AS (
     SELECT series_id, obs_date AS base_date, usd_krw AS base_price, lead(target_return) OVER ({DAY_ORDER}) AS y,
-        min(target_return) OVER (PARTITION BY series_id) AS low, max(target_return) OVER (PARTITION BY series_id) AS high
+        min(target_return) OVER (PARTITION BY series_id) AS low,
+        max(target_return) OVER (PARTITION BY series_id) AS high
     FROM ({BUILD_FEATURES})
 )
 SELECT series_id, run_id, base_date, scaled_output * if(high = low, 1, high - low) + low AS predicted_return,
@@ -57,10 +58,12 @@ WITH ranges AS (
     FROM ({ERROR_MOMENTS})
 ),
 bins AS (
-    SELECT *, low + (bin_no - 1) * (high - low) / 50 AS bin_low, low + bin_no * (high - low) / 50 AS bin_high FROM ranges
+    SELECT *, low + (bin_no - 1) * (high - low) / 50 AS bin_low, low + bin_no * (high - low) / 50 AS bin_high
+    FROM ranges
 )
 SELECT series_id, run_id, bin_no, bin_low, bin_high,
-    count(*) FILTER (if(is_flat, bin_no = 26, residual >= bin_low AND (residual < bin_high OR bin_no = 50))) AS frequency
+    count(*) FILTER (if(is_flat, bin_no = 26, residual >= bin_low AND (residual < bin_high OR bin_no = 50)))
+        AS frequency
 FROM bins JOIN ({ALIGN_PREDICTIONS}) USING (series_id, run_id) GROUP BY ALL
 """
 

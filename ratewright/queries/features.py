@@ -13,7 +13,7 @@ from ratewright.operators.browse import listing
 from ratewright.operators.features import with_label
 from ratewright.operators.timeline import INSTRUMENT_QUOTES, SERIES_DAYS
 from ratewright.plans.features import rebuild_features, upsert_and_refresh
-from ratewright.queries.context import QUOTE_IDENTITY, empty_store, panel_features, priced_quotes, read, store_with_panel
+from ratewright.queries.context import empty_store, panel_features, priced_quotes, read, store_with_panel
 from ratewright.schemas import PANEL_KEY, TARGET
 
 
@@ -77,5 +77,5 @@ def _target_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _along_quotes(spark: SparkSession, data_dir: str, indicator: Callable[..., DataFrame], lookback: int) -> DataFrame:
-    quotes = priced_quotes(spark, data_dir).select(*QUOTE_IDENTITY, "close_price", "fetched_at")
-    return over_trailing_rows(quotes, INSTRUMENT_QUOTES, lookback, partial(indicator, price="close_price")).drop("fetched_at")
+    of_price = partial(indicator, price="close_price")
+    return over_trailing_rows(priced_quotes(spark, data_dir), INSTRUMENT_QUOTES, lookback, of_price).drop("fetched_at")

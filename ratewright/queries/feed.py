@@ -13,7 +13,7 @@ from ratewright.operators import observations, panel, rates
 from ratewright.operators.features import with_return_and_volatility
 from ratewright.operators.fills import fill_three_ways
 from ratewright.operators.timeline import INSTRUMENT_DAYS, INSTRUMENT_QUOTES
-from ratewright.queries.context import HISTORY_START, QUOTE_IDENTITY, TODAY, read
+from ratewright.queries.context import HISTORY_START, TODAY, read
 from ratewright.sources.instruments import MARKET, RATE, Catalogue
 from ratewright.sources.landing import Landing
 
@@ -72,7 +72,7 @@ def daily_rate_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asof_join_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed quote with the interest rates in force on its trading day."""
-    quotes = read(spark, data_dir, "market_quotes").select(*QUOTE_IDENTITY)
+    quotes = read(spark, data_dir, "market_quotes").select("quote_id", *observations.DAILY_KEY)
     return rates.with_rates_as_of(quotes, observations.side_by_side(*_readings(spark, data_dir)))
 
 
@@ -84,8 +84,8 @@ def causal_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_quote_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote with its price, or its blank filled forward, backward and linearly."""
-    quotes = read(spark, data_dir, "market_quotes")
-    prices = quotes.select(*QUOTE_IDENTITY, "fetched_at", finite_or(F.col("close_price")).alias("price"))
+    quotes = read(spark, data_dir, "market_quotes").withColumn("price", finite_or(F.col("close_price")))
+    prices = quotes.select("quote_id", *observations.DAILY_KEY, "fetched_at", "price")
     return fill_three_ways(prices, INSTRUMENT_QUOTES, "price").drop("fetched_at", "price")
 
 

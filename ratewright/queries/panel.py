@@ -42,7 +42,9 @@ def continuous_panel_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return stamped_today.join(read(spark, data_dir, "macro_panel"), list(PANEL_KEY), "left_anti").drop(*AUDIT)
 
 
-def backfill_panel_range(spark: SparkSession, data_dir: str, start: date = date(2025, 9, 1), end: date = TODAY) -> DataFrame:
+def backfill_panel_range(
+    spark: SparkSession, data_dir: str, start: date = date(2025, 9, 1), end: date = TODAY
+) -> DataFrame:
     """The whole panel after a past range was collected again, an hour after today's cycle."""
     store = store_with_panel(spark, data_dir)
     collection.collect_range(Landing(spark, data_dir).feed(), store, start, end, datetime.combine(TODAY, time(4)))

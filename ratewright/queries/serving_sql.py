@@ -88,7 +88,8 @@ PERFORMANCE_TAIL = f"""
 SELECT series_id, point_no, run_id, tail_dates[point_no] AS date_text, tail_actual[point_no] AS actual_rate,
     tail_predicted[point_no] AS predicted_rate
 FROM (
-    SELECT *, unnest(generate_series(1, greatest(len(tail_dates), len(tail_actual), len(tail_predicted))))::INT AS point_no
+    SELECT *,
+        unnest(generate_series(1, greatest(len(tail_dates), len(tail_actual), len(tail_predicted))))::INT AS point_no
     FROM ({DASHBOARD_SNAPSHOT})
 )
 """

@@ -57,8 +57,8 @@ def stream_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_exchange_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers given to the stream of requests, one each."""
-    landing = Landing(spark, data_dir)
-    return serving.answer_as_they_arrive(landing.stream("advice_requests"), landing.read("run_history"), empty_store(spark))
+    landing, store = Landing(spark, data_dir), empty_store(spark)
+    return serving.answer_as_they_arrive(landing.stream("advice_requests"), landing.read("run_history"), store)
 
 
 def stream_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,11 @@ class Catalogue:
     def __iter__(self) -> Iterator[Instrument]:
         return iter(self.instruments)
 
+    @property
+    def measures(self) -> list[str]:
+        """The panel measures that these instruments fill, in panel order."""
+        return [instrument.measure_name for instrument in self]
+
     def of_kind(self, kind: str) -> Catalogue:
         """Only the ``MARKET`` or only the ``RATE`` instruments."""
         return Catalogue(tuple(instrument for instrument in self if instrument.kind == kind))

@@ -12,18 +12,15 @@ from pyspark.sql.types import StructType
 
 from ratewright.schemas import FEATURE_ROWS, PANEL, PANEL_KEY, RUN_KEY, RUNS, STAGED_ROWS, TARGET
 from ratewright.sources.folders import Folder
-from ratewright.sources.tables import BY_YEAR, ParquetTable, by_series
+from ratewright.sources.layouts import Buckets, Years
+from ratewright.sources.tables import ParquetTable
 
 DEFAULT_BUCKETS = 8
 
 
 @dataclass(frozen=True)
 class Store:
-    """A folder of tables.
-
-    Tables that change by date are partitioned by year, so that an update rewrites recent rows only.
-    Tables that change by series are partitioned into ``buckets``, which must not change afterwards.
-    """
+    """A folder of tables. Those kept by series or run have ``buckets`` partitions, a number fixed for their life."""
 
     root: Folder
     buckets: int = DEFAULT_BUCKETS
@@ -50,12 +47,12 @@ class Store:
     @property
     def runs(self) -> ParquetTable:
         """The history of published run documents."""
-        return self.table_by_series("runs", RUNS, RUN_KEY)
+        return self.table_by_run("runs", RUNS)
 
     @property
     def rejected_rows(self) -> ParquetTable:
         """The staged rows that could not be applied because they lack the target."""
-        return self.table_by_series("rejected_rows", STAGED_ROWS, (*PANEL_KEY, "batch_id"))
+        return self.table_by_year("rejected_rows", STAGED_ROWS, (*PANEL_KEY, "batch_id"))
 
     def save_all(self, results: Mapping[str, DataFrame]) -> None:
         """Replace one folder per name with its rows. The writes run side by side, as small ones leave cores idle."""
@@ -71,8 +68,12 @@ class Store:
         self, name: str, schema: StructType, key: tuple[str, ...], required: tuple[str, ...] = ()
     ) -> ParquetTable:
         """A table in this store whose key includes ``obs_date``."""
-        return ParquetTable(self.root / name, schema, key, BY_YEAR, required)
+        return ParquetTable(self.root / name, schema, key, Years(), required)
 
     def table_by_series(self, name: str, schema: StructType, key: tuple[str, ...]) -> ParquetTable:
         """A table in this store whose key includes ``series_id``."""
-        return ParquetTable(self.root / name, schema, key, by_series(self.buckets))
+        return ParquetTable(self.root / name, schema, key, Buckets("series_id", self.buckets))
+
+    def table_by_run(self, name: str, schema: StructType) -> ParquetTable:
+        """A table in this store with one row per run."""
+        return ParquetTable(self.root / name, schema, RUN_KEY, Buckets("run_id", self.buckets))

@@ -12,13 +12,14 @@ import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from ratewright.schemas import extended
 from ratewright.session import checkpoint
 from ratewright.sources.folders import Folder, ScratchFolder, no_rows
+from ratewright.sources.layouts import Layout
 
 log = logging.getLogger(__name__)
 
@@ -31,26 +32,6 @@ class ConstraintError(ValueError):
     """Rows were refused because they repeat a key or lack a required value."""
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A table's partition column, and the SQL expression that derives it from the key."""
-
-    column: str
-    expression: str
-
-    def value(self) -> Column:
-        """The partition to which a row belongs."""
-        return F.expr(self.expression).alias(self.column)
-
-
-BY_YEAR = Layout("obs_year", "year(obs_date)")
-
-
-def by_series(buckets: int) -> Layout:
-    """Keep each series in one of ``buckets`` partitions. The column's name records their number."""
-    return Layout(f"bucket_of_{buckets}", f"pmod(hash(series_id), {buckets})")
-
-
 @dataclass(frozen=True)
 class ParquetTable:
     """Rows of ``schema`` that are unique in ``key`` and never null in ``key`` or ``required``."""
@@ -106,7 +87,7 @@ class ParquetTable:
         touched = self.partitions()
         if touched:
             batch = checkpoint(batch)
-            in_batch = batch.select(self.layout.value()).where(F.col(self.layout.column).isin(touched)).distinct()
+            in_batch = batch.where(self.layout.value().isin(touched)).select(self.layout.value()).distinct()
             touched = [value for (value,) in in_batch.collect()]
         self._commit(combine(self.read(touched), batch), replaces=touched)
 
@@ -169,14 +150,10 @@ class ParquetTable:
         (stage / _PUBLISHED).touch()
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Typed rows in evenly sized, sorted files. Rebalancing splits large partitions over tasks."""
-        return (
-            rows.select(*self.schema.names)
-            .to(self.schema)
-            .select("*", self.layout.value())
-            .hint("rebalance", self.layout.column)
-            .sortWithinPartitions(self.layout.column, *self.key)
-        )
+        """Typed rows with their partition, sorted so that file statistics let readers skip by key."""
+        typed = self.layout.distribute(rows.select(*self.schema.names)).to(self.schema)
+        partitioned = typed.withColumn(self.layout.column, self.layout.value())
+        return partitioned.sortWithinPartitions(self.layout.column, *self.key)
 
     def _stored_schema(self) -> StructType:
         return extended(self.schema, **{self.layout.column: IntegerType()})

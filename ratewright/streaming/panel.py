@@ -40,7 +40,8 @@ def refresh_from_feed(
     panel = store.panel.open()
 
     def newest_of(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy(*PANEL_KEY).agg(*(F.max(name).alias(name) for name in COLLECTED_MEASURES))
+        newest = [F.max(name).alias(name) for name in COLLECTED_MEASURES]
+        return stored.unionByName(new).groupBy(*PANEL_KEY).agg(*newest)
 
     def refresh(batch: DataFrame) -> None:
         touched = checkpoint(batch.select("series_id").distinct())

@@ -20,7 +20,9 @@ _INSTRUMENT = struct(series_id=LongType(), instrument=StringType())
 CLOSES = extended(
     _INSTRUMENT, obs_date=DateType(), close_price=DoubleType(), quote_id=LongType(), fetched_at=TimestampNTZType()
 )
-LIVE_INDICATORS = extended(_INSTRUMENT, trading_days=LongType(), obs_date=DateType(), **doubles("close_price", *INDICATORS))
+LIVE_INDICATORS = extended(
+    _INSTRUMENT, trading_days=LongType(), obs_date=DateType(), **doubles("close_price", *INDICATORS)
+)
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -43,7 +45,8 @@ def track_indicators(quotes: DataFrame, catalogue: Catalogue, store: Store) -> D
     indicators = store.table_by_series("live_indicators", LIVE_INDICATORS, INSTRUMENT_DAYS.keys).open()
 
     def recomputed(stored: DataFrame, touched: DataFrame) -> DataFrame:
-        return replace_groups(stored, touched, _newest_indicators(closes.read().join(touched, touched.columns, "left_semi")))
+        histories = closes.read().join(touched, touched.columns, "left_semi")
+        return replace_groups(stored, touched, _newest_indicators(histories))
 
     def update(batch: DataFrame) -> None:
         _merge_closes(closes, batch)

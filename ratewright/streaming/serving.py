@@ -52,7 +52,7 @@ def track_errors(predictions: DataFrame, panel: DataFrame, store: Store) -> Data
             F.avg(residual).alias("mean_error"),
         )
     )
-    table = store.table_by_series("live_metrics", figures.schema.toNullable(), RUN_KEY).open()
+    table = store.table_by_run("live_metrics", figures.schema.toNullable()).open()
     # A run only ever gains pairs, so their number orders the versions of its row.
     for_each_batch(figures, store, "live_metrics", lambda batch: merge_newest(table, batch, ["pairs"]), "update")
     return table.read()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ratewright.schemas import LANDED, MEASURES
+from ratewright.schemas import AUDIT, LANDED, MEASURES
 
 START = date(2024, 1, 1)
 STORED_AT = datetime(2025, 1, 1, 3)
@@ -49,8 +49,8 @@ def column(rows: DataFrame, name: str, order: str | Sequence[str] = "obs_date")
 
 def panel_row(series_id: int, obs_date: date, usd_krw: float | None = 1300.0, **fields: Any) -> Record:
     """A stored panel row whose other measures are 1 unless given."""
-    audit = {"created_at": STORED_AT, "updated_at": STORED_AT}
-    return {"series_id": series_id, "obs_date": obs_date, **dict.fromkeys(MEASURES, 1.0), "usd_krw": usd_krw, **audit, **fields}
+    defaults = dict.fromkeys(MEASURES, 1.0) | dict.fromkeys(AUDIT, STORED_AT)
+    return defaults | {"series_id": series_id, "obs_date": obs_date, "usd_krw": usd_krw, **fields}
 
 
 def land(folder: Path, **tables: Sequence[Record]) -> str:
@@ -58,7 +58,8 @@ def land(folder: Path, **tables: Sequence[Record]) -> str:
     for name, rows in tables.items():
         location = folder / f"{name}.parquet"
         location.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(LANDED[name])), location / f"{uuid.uuid4()}.parquet")
+        typed = pa.Table.from_pylist(list(rows), to_arrow_schema(LANDED[name]))
+        pq.write_table(typed, location / f"{uuid.uuid4()}.parquet")
     return str(folder)
 
 

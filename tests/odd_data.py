@@ -13,7 +13,8 @@ from tests.builders import Record, panel_row
 NOT_FINITE = (None, math.nan, math.inf, -math.inf)
 
 # What is special about each series.
-POLLED, LACKS_GOLD, UNSTORED, CURRENT, RETIRED, NO_NEW_MONTH, FLAT, NO_FEED = 1, 2, 3, 4, 5, 6, 2**62, -8
+POLLED, LACKS_GOLD, UNSTORED, CURRENT, RETIRED, NO_NEW_MONTH = range(1, 7)
+ONLY_RATES, ONLY_UNLISTED, FLAT, NO_FEED = 99, 100, 2**62, -8
 
 
 def code(measure: str) -> str:
@@ -104,10 +105,11 @@ def _readings(random: Random) -> list[Record]:
     }
     places = [
         (series_id, instrument, obs_date)
-        for series_id in (POLLED, LACKS_GOLD, UNSTORED, CURRENT, RETIRED, NO_NEW_MONTH, 99)
+        for series_id in (POLLED, LACKS_GOLD, UNSTORED, CURRENT, RETIRED, NO_NEW_MONTH, ONLY_RATES)
         for instrument, days in dates.items()
         for obs_date in days * 2
-        if (series_id, obs_date) != (NO_NEW_MONTH, months[-1]) and (series_id, instrument) != (99, code("kr_rate"))
+        if (series_id, obs_date) != (NO_NEW_MONTH, months[-1])
+        and (series_id, instrument) != (ONLY_RATES, code("kr_rate"))
     ]
     return [
         {
@@ -118,7 +120,7 @@ def _readings(random: Random) -> list[Record]:
             "rate_value": _spoiled(random, round(random.uniform(0, 5), 2)),
             "fetched_at": _fetched(random, obs_date),
         }
-        for reading_id, (series_id, instrument, obs_date) in enumerate([*places, (100, "unlisted", TODAY)])
+        for reading_id, (series_id, instrument, obs_date) in enumerate([*places, (ONLY_UNLISTED, "unlisted", TODAY)])
     ]
 
 
@@ -148,10 +150,17 @@ def _panel(random: Random) -> list[Record]:
 
 
 def _staged(random: Random, panel: list[Record]) -> list[Record]:
-    bases = random.sample(panel, 40) + [panel_row(key, new) for key in (POLLED, UNSTORED) for new in _days_before(TODAY, 9)]
+    bases = random.sample(panel, 40) + [
+        panel_row(key, new) for key in (POLLED, UNSTORED) for new in _days_before(TODAY, 9)
+    ]
     changes = ({}, {}, {"vix": None}, {"gold": 7.0}, {"usd_krw": None}, {"usd_krw": 1234.5})
     return [
-        {**base, **random.choice(changes), "batch_id": batch_id, "staged_at": datetime(2025, 11, 20, random.randrange(4))}
+        {
+            **base,
+            **random.choice(changes),
+            "batch_id": batch_id,
+            "staged_at": datetime(2025, 11, 20, random.randrange(4)),
+        }
         for place, base in enumerate(bases)
         for batch_id in range(400 if place == 0 else random.randint(1, 5))
     ]
@@ -222,21 +231,25 @@ def _epochs(random: Random) -> list[Record]:
             logged = random.choice(NOT_FINITE) if run_id == 0 or random.random() < 0.1 else val_loss
             if random.random() > 0.05:
                 loss = _spoiled(random, random.random())
-                rows.append({"run_id": run_id, "series_id": run_id % 3, "epoch_no": epoch_no, "loss": loss, "val_loss": logged})
+                rows.append(
+                    {"run_id": run_id, "series_id": run_id % 3, "epoch_no": epoch_no, "loss": loss, "val_loss": logged}
+                )
     return rows
 
 
 def _requests(random: Random) -> list[Record]:
     # Deliberately malformed form input, made up for the tests.
-    rates = (None, "", "  ", "0", "-0.0", "-5", ".5", "5.", "+5", "1e3", "1e999", "1e-999", "1300\n", "\t1300", " 1300 ")
-    rates += ("1,300", "1300d", "NaN", "Infinity", "１３００", "9" * 5000 + "x")
-    dates = (None, "", " ", "2025-02-29", "2024-02-29", "0000-01-01", "2025-1-5", " 2025-12-01 ", "2025-12-01\n", "２０２５-12-01")
+    rates = (None, "", "  ", "0", "-0.0", "-5", ".5", "5.", "+5", "1e3", "1e999", "1e-999")
+    rates += ("1300\n", "\t1300", " 1300 ", "1,300", "1300d", "NaN", "Infinity", "１３００", "9" * 5000 + "x")
+    dates = (None, "", " ", "2025-02-29", "2024-02-29", "0000-01-01", "2025-1-5")
+    dates += (" 2025-12-01 ", "2025-12-01\n", "２０２５-12-01")
+    sound_rates = [str(1298 + eighths / 8) for eighths in range(-24, 24)]
     return [
         {
             "request_id": request_id,
             "series_id": random.choice((POLLED, random.choice((FLAT, NO_FEED, CURRENT)), random.randrange(2, 70))),
             "requested_at": datetime(2025, 10, random.randint(1, 31), 3, microsecond=random.choice((0, 120000))),
-            "current_rate": random.choice(rates) if random.random() < 0.25 else str(1298 + random.randrange(-24, 24) / 8),
+            "current_rate": random.choice(rates if random.random() < 0.25 else sound_rates),
             "travel_date": random.choice(dates) if random.random() < 0.2 else "2025-12-01",
         }
         for request_id in range(900)

@@ -33,6 +33,8 @@ def plain_output(tensors: Mapping[str, np.ndarray], window: np.ndarray) -> float
         return gamma * (values - mean) / np.sqrt(variance + 0.001) + beta
 
     first = norm("norm1", np.hstack([list(states("lstm1_fwd", window)), list(states("lstm1_bwd", window[::-1]))[::-1]]))
-    second = norm("norm2", np.hstack([list(states("lstm2_fwd", first))[-1], list(states("lstm2_bwd", first[::-1]))[-1]]))
+    second = norm(
+        "norm2", np.hstack([list(states("lstm2_fwd", first))[-1], list(states("lstm2_bwd", first[::-1]))[-1]])
+    )
     rectified = np.maximum(second @ tensors["dense1_kernel"] + tensors["dense1_bias"], 0)
     return (rectified @ tensors["dense2_kernel"] + tensors["dense2_bias"]).item()

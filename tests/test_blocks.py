@@ -48,7 +48,8 @@ def quotes(spark):
 
 
 def test_a_single_timestamp_is_divided_and_short_histories_are_not(quotes):
-    sizes = Blocks.cut(quotes, INSTRUMENT_QUOTES, shortest=100).rows.groupBy("series_id", BLOCK).count().orderBy(BLOCK).collect()
+    blocks = Blocks.cut(quotes, INSTRUMENT_QUOTES, shortest=100)
+    sizes = blocks.rows.groupBy("series_id", BLOCK).count().orderBy(BLOCK).collect()
     long_blocks = [size for series_id, _, size in sizes if series_id == 1]
     assert sum(long_blocks) == LONG
     assert min(long_blocks[:-1]) >= 100
@@ -67,16 +68,25 @@ def test_a_single_timestamp_is_divided_and_short_histories_are_not(quotes):
 )
 def test_trailing_frames_run_across_blocks(quotes, indicator, lookback):
     operator = partial(indicator, price="adj_close")
-    assert_same_rows(over_trailing_rows(quotes, INSTRUMENT_QUOTES, lookback, operator), operator(quotes.distinct(), INSTRUMENT_QUOTES))
+    assert_same_rows(
+        over_trailing_rows(quotes, INSTRUMENT_QUOTES, lookback, operator),
+        operator(quotes.distinct(), INSTRUMENT_QUOTES),
+    )
 
 
 def test_positions_run_across_blocks(quotes):
-    plain = quotes.distinct().withColumns({"position": INSTRUMENT_QUOTES.position(), "length": INSTRUMENT_QUOTES.length()})
+    plain = quotes.distinct().withColumns(
+        {"position": INSTRUMENT_QUOTES.position(), "length": INSTRUMENT_QUOTES.length()}
+    )
     assert_same_rows(with_positions(quotes, INSTRUMENT_QUOTES), plain)
 
 
 def test_fills_bridge_gaps_of_many_blocks(quotes):
-    ways = {"forward_filled": fills.forward_fill, "backward_filled": fills.backward_fill, "interpolated": fills.interpolate}
+    ways = {
+        "forward_filled": fills.forward_fill,
+        "backward_filled": fills.backward_fill,
+        "interpolated": fills.interpolate,
+    }
     plain = quotes.distinct()
     for name, fill in ways.items():
         plain = fill(plain.withColumn(name, F.col("close_price")), INSTRUMENT_QUOTES, [name])
@@ -96,10 +106,16 @@ def test_as_of_join_equals_a_search_of_all_pairs(spark):
     )
 
     def newest(series_id: int, at: int) -> int | None:
-        usable = [(since, version) for version, key, since in versions if key == series_id and since is not None and since <= at]
+        usable = [
+            (since, version)
+            for version, key, since in versions
+            if key == series_id and since is not None and since <= at
+        ]
         return max(usable, default=(None, None))[1]
 
-    assert sorted(joined.collect()) == [(event, series_id, at, newest(series_id, at)) for event, series_id, at in events]
+    assert sorted(joined.collect()) == [
+        (event, series_id, at, newest(series_id, at)) for event, series_id, at in events
+    ]
 
 
 def test_no_rows_give_no_rows(quotes):

@@ -61,7 +61,9 @@ def test_a_window_scaled_sample_is_labelled_by_its_last_row(features):
 
 
 def test_a_globally_scaled_sample_is_labelled_by_the_next_row(features):
-    rows = samples.global_scaled_samples(features).withColumn("restored", samples.restored_return(samples.scaled_label()))
+    rows = samples.global_scaled_samples(features).withColumn(
+        "restored", samples.restored_return(samples.scaled_label())
+    )
     first = rows.where("sample_idx = 0").first()
     assert (first.base_price, first.target_date) == (1118, day(118))
     assert (first.label, first.restored) == pytest.approx([math.log(1126 / 1119)] * 2)

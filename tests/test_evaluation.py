@@ -12,11 +12,12 @@ from ratewright.operators import evaluation, training_log
 from ratewright.schemas import EPOCH_LOG
 from tests.builders import column, day, table
 
-PAIRS = "series_id long, run_id long, base_date date, base_price double, actual double, predicted double, residual double"
+PAIRS = "series_id long, run_id long, base_date date, base_price double, actual double, predicted double"
 
 
 def pairs(spark, actual, predicted, run_id=1):
-    return table(spark, PAIRS, [(1, run_id, day(n), 10, a, p, a - p) for n, (a, p) in enumerate(zip(actual, predicted))])
+    rows = [(1, run_id, day(n), 10, *prices) for n, prices in enumerate(zip(actual, predicted))]
+    return table(spark, PAIRS, rows).selectExpr("*", "actual - predicted AS residual")
 
 
 def test_price_metrics_and_moments(spark):
@@ -26,7 +27,8 @@ def test_price_metrics_and_moments(spark):
 
 
 @pytest.mark.parametrize(
-    ("actual", "predicted", "expected"), [([5], [4], None), ([5, 5], [5, 5], 1), ([5, 5], [5, 6], 0), ([1, 3], [3, 1], -3)]
+    ("actual", "predicted", "expected"),
+    [([5], [4], None), ([5, 5], [5, 5], 1), ([5, 5], [5, 6], 0), ([1, 3], [3, 1], -3)],
 )
 def test_r2_at_its_edges(spark, actual, predicted, expected):
     assert evaluation.price_metrics(pairs(spark, actual, predicted)).first().r2_score == expected
@@ -57,7 +59,11 @@ def test_bands_are_centred_on_zero(spark):
 def test_runs_without_a_ratio_rank_last(spark):
     runs = pairs(spark, [10], [10], 1).union(pairs(spark, [12], [15], 2)).union(pairs(spark, [12], [11], 3))
     ranked = evaluation.rank_runs(evaluation.against_no_change(runs)).orderBy("run_rank")
-    assert ranked.select("run_id", "rmse_ratio", "beats_baseline").collect() == [(3, 0.5, True), (2, 1.5, False), (1, None, False)]
+    assert ranked.select("run_id", "rmse_ratio", "beats_baseline").collect() == [
+        (3, 0.5, True),
+        (2, 1.5, False),
+        (1, None, False),
+    ]
 
 
 def test_a_stalled_run_halves_its_rate_every_five_epochs_and_stops_after_fifteen(spark):

@@ -62,7 +62,8 @@ def test_timestamps_keep_an_hour_that_the_session_zone_skips(evaluate, configure
 
 
 def test_tail_keeps_short_lists_and_empties_null_ones(evaluate):
-    assert evaluate(lambda x: arrays.tail(x, 2), "array<int>", [[1, None, 3], [1], [], None]) == [[None, 3], [1], [], []]
+    tails = evaluate(lambda x: arrays.tail(x, 2), "array<int>", [[1, None, 3], [1], [], None])
+    assert tails == [[None, 3], [1], [], []]
 
 
 def test_outlook_takes_the_first_minimum_and_refuses_flawed_lists(evaluate):

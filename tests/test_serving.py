@@ -74,7 +74,9 @@ def test_waiting_over_a_weekend_is_settled_at_the_last_stored_rate(spark):
 
 
 def test_the_dashboard_shows_the_newest_run_from_today(spark):
-    published = history(spark, (9, None, [1.0]), (3, "2025-01-05T03:00:00", [1.0, 1234.125, 3.0]), (4, "2024-12-31", [1.0]))
+    published = history(
+        spark, (9, None, [1.0]), (3, "2025-01-05T03:00:00", [1.0, 1234.125, 3.0]), (4, "2024-12-31", [1.0])
+    )
     (page,) = runs.dashboard(published, date(2025, 1, 31), points=2).collect()
     assert (page.run_id, page.model_name, page.trained_label, page.default_rate) == (3, "Bi-LSTM", "1월 5일", "1.00")
     assert page.horizon_dates == [date(2025, 1, 31), date(2025, 2, 1), date(2025, 2, 2)]

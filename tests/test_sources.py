@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import math
 from datetime import date
-from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
@@ -88,12 +87,16 @@ def test_a_database_table_is_read_in_date_ranges():
 
 def test_a_table_of_one_series_becomes_panel_rows(spark):
     stored = table(spark, PANEL, [panel_row(0, day(0), vix=math.nan)])
-    single = stored.selectExpr("obs_date AS date", *(f"float({name}) AS {name}" for name in MEASURES), "created_at", "updated_at")
+    single = stored.selectExpr(
+        "obs_date AS date", *(f"float({name}) AS {name}" for name in MEASURES), "created_at", "updated_at"
+    )
     assert_same_rows(as_panel(single, 7), table(spark, PANEL, [panel_row(7, day(0), vix=None)]))
 
 
 def test_the_shared_folder_is_the_one_that_the_cluster_names():
-    session = MagicMock(**{"conf.get.return_value": "hdfs:///shared/", "sparkContext.getCheckpointDir.return_value": None})
+    session = MagicMock(
+        **{"conf.get.return_value": "hdfs:///shared/", "sparkContext.getCheckpointDir.return_value": None}
+    )
     assert shared_folder(session) == "hdfs:///shared"
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
 
