@@ -61,11 +61,6 @@ def min_max_scale(value: Column, low: Column, high: Column, noise: float = 0.0)
     return (value - low) / scaling_range(low, high, noise)
 
 
-def min_max_restore(scaled: Column, low: Column, high: Column, noise: float = 0.0) -> Column:
-    """The inverse of :func:`min_max_scale`."""
-    return scaled * scaling_range(low, high, noise) + low
-
-
 def normal_density(value: Column, mean: Column, deviation: Column) -> Column:
     """The density of a normal distribution at ``value``; null for a zero deviation."""
     distance = F.try_divide(value - mean, deviation)

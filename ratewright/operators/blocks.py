@@ -106,39 +106,52 @@ def with_positions(rows: DataFrame, timeline: Timeline) -> DataFrame:
 def _block_number(rows: DataFrame, timeline: Timeline, shortest: int) -> Column:
     """An expression for the number of cut points that sort before a row of a cut history.
 
-    A sample decides only where the cuts lie; any choice of cuts gives the same results. They are
-    fixed in the plan as a constant, so a task that is run again assigns the same blocks.
+    The cut points enter the plan as a constant, so a task that is run again assigns the same blocks.
     """
-    spark = rows.sparkSession
     never_cut = F.lit(None).cast("int")
-    total, longest = rows.groupBy(*timeline.keys).count().agg(F.sum("count"), F.max("count")).first()
-    if not total:
+    block_rows = _block_rows(rows, timeline)
+    if block_rows is None:
         return never_cut
-    # A history of up to half a task's share delays no stage. Blocks are smaller, to spread evenly.
-    half_share = total / shuffle_partitions(spark) / 2
-    harmless = max(half_share, int(spark.conf.get(UNCUT_ROWS_SETTING, str(UNCUT_ROWS))))
-    if longest <= harmless:
+    points = _cut_points(rows, timeline, block_rows, shortest)
+    place, history = F.struct(*points.columns), F.xxhash64(*timeline.keys)
+    count, cut_histories, points_json = points.agg(
+        F.count("*"), F.collect_set(history), F.to_json(F.sort_array(F.collect_list(place)), _EXACT_TIMES)
+    ).first()
+    if not count:
         return never_cut
-    block_rows = max(harmless / 4, total / MAX_CUTS)
+    cuts = F.from_json(F.lit(points_json), ArrayType(points.schema), _EXACT_TIMES)
+    return F.when(history.isin(cut_histories), _count_below(cuts, count, place))
+
+
+def _block_rows(rows: DataFrame, timeline: Timeline) -> float | None:
+    """The size to aim for in a block, or None if no history is long enough to delay a stage."""
+    spark = rows.sparkSession
+    total, longest = rows.groupBy(*timeline.keys).count().agg(F.sum("count"), F.max("count")).first()
+    if not total:
+        return None
+    half_a_task = total / shuffle_partitions(spark) / 2
+    harmless = max(half_a_task, int(spark.conf.get(UNCUT_ROWS_SETTING, str(UNCUT_ROWS))))
+    # Blocks are smaller than that, because hashing may put several of them into one task.
+    return max(harmless / 4, total / MAX_CUTS) if longest > harmless else None
+
+
+def _cut_points(rows: DataFrame, timeline: Timeline, block_rows: float, shortest: int) -> DataFrame:
+    """The sort keys of the rows that end a block.
 
-    # Cutting at every stride-th distinct sampled row leaves at least that many rows between cuts.
+    The sample and the limit decide only where blocks end; any choice gives the same results. Taking
+    every stride-th distinct sampled row leaves at least that many rows between two cuts.
+    """
     stride = max(shortest, _SAMPLES_PER_BLOCK)
     places = rows.select(*timeline.keys, *timeline.order)
-    place, history = F.struct(*places.columns), F.xxhash64(*timeline.keys)
-    count, histories, cuts_json = (
+    return (
         places.sample(min(1.0, stride / block_rows), seed=0)
         .distinct()
         .withColumn("_rank", F.row_number().over(timeline.forward))
         .where(F.col("_rank") % stride == 0)
-        .orderBy(F.xxhash64(place))
+        .drop("_rank")
+        .orderBy(F.xxhash64(*places.columns))
         .limit(MAX_CUTS)
-        .agg(F.count("*"), F.collect_set(history), F.to_json(F.sort_array(F.collect_list(place)), _EXACT_TIMES))
-        .first()
     )
-    if not count:
-        return never_cut
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(places.schema), _EXACT_TIMES)
-    return F.when(history.isin(histories), _count_below(cuts, count, place))
 
 
 def _count_below(ascending: Column, size: int, value: Column) -> Column:

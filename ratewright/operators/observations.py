@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.numeric import is_finite
+from ratewright.operators.timeline import Timeline
 from ratewright.schemas import PANEL_KEY
 from ratewright.sources.instruments import MARKET, RATE, Catalogue
 from ratewright.sources.landing import Feed
@@ -77,6 +78,34 @@ def daily_values(feed: Feed, start: date | None = None, end: date | None = None)
     return side_by_side(feed_observations(feed, start, end), feed.catalogue)
 
 
+def daily_versions(feed: Feed, cycles: Sequence[date]) -> DataFrame:
+    """:func:`daily_values` as collections on each of the ascending ``cycles`` would have found them.
+
+    A day has a row for each cycle that brought news of it, which holds from ``valid_from`` until
+    before ``valid_until``. So one pass over the feed serves all cycles.
+    """
+    is_quote = feed.catalogue.of_kind(MARKET).lists(F.col("instrument"))
+    usable_from = F.greatest(F.col("fetched_at").cast("date"), F.date_add("obs_date", is_quote.cast("int")))
+    first_cycle = F.coalesce(*(F.when(F.col("_usable_from") <= cycle, F.lit(cycle)) for cycle in cycles))
+    versions = Timeline(PANEL_KEY, ("valid_from",))
+    known_so_far = versions.past
+    return (
+        feed_observations(feed, end=cycles[-1])
+        .withColumn("_usable_from", usable_from)
+        .where(F.col("_usable_from") <= cycles[-1])
+        .withColumn("valid_from", first_cycle)
+        .transform(newest_side_by_side, feed.catalogue, by=(*PANEL_KEY, "valid_from"))
+        .withColumns({name: F.max(name).over(known_so_far)["value"] for name in feed.catalogue.measures})
+        .withColumn("valid_until", F.lead("valid_from").over(versions.forward))
+    )
+
+
+def version_on(versions: DataFrame, cycle: date) -> DataFrame:
+    """The :func:`daily_versions` that hold on one of their cycles."""
+    holds = (F.col("valid_from") <= cycle) & (F.isnull("valid_until") | (F.col("valid_until") > cycle))
+    return versions.where(holds).drop("valid_from", "valid_until")
+
+
 def named(observations: DataFrame, catalogue: Catalogue, value_name: str) -> DataFrame:
     """Daily observations with their measure's storage and display names."""
     names = [catalogue.look_up(F.col("instrument"), name).alias(name) for name in ("measure_name", "display_name")]

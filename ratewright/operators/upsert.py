@@ -56,6 +56,12 @@ def net_writes(staged: DataFrame) -> DataFrame:
     )
 
 
+def unlike_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that are not stored with the very same measures. Writing only those spares whole partitions."""
+    new, old = (side.withColumn("_measures", F.struct(*MEASURES)) for side in (rows, stored))
+    return new.join(old, [*PANEL_KEY, "_measures"], "left_anti").drop("_measures")
+
+
 def writes_at(rows: DataFrame, moment: datetime) -> DataFrame:
     """Rows with unique keys, in the form of :func:`net_writes`, all written at ``moment``."""
     return rows.select(

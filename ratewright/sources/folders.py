@@ -48,13 +48,19 @@ class Folder:
         files, path = self._resolve()
         files.create(path).close()
 
+    def rename(self, target: Folder) -> None:
+        """Give this file or folder a path at which nothing lies yet."""
+        files, path = self._resolve()
+        if target.exists() or not files.rename(path, target._resolve()[1]):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
     def move_into(self, target: Folder) -> None:
-        """Move this folder's contents into ``target``. Nothing there is replaced."""
+        """Move the files that ``target`` lacks into it. So a move that was cut short can be repeated."""
         if not target.exists():
-            self._rename(target)
+            self.rename(target)
             return
-        for name in self.names():
-            (self / name)._rename(target / name)
+        for name in set(self.names()) - set(target.names()):
+            (self / name).rename(target / name)
 
     def is_complete(self) -> bool:
         """Whether Spark finished writing this folder."""
@@ -76,11 +82,6 @@ class Folder:
         """Read the Parquet files here. A folder that nothing has been written to has no rows."""
         return self.spark.read.schema(schema).parquet(self.path) if self.exists() else no_rows(self.spark, schema)
 
-    def _rename(self, target: Folder) -> None:
-        files, path = self._resolve()
-        if target.exists() or not files.rename(path, target._resolve()[1]):
-            raise OSError(f"Could not move {self.path} to {target.path}")
-
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -46,7 +46,7 @@ class ParquetTable:
         """Prepare for writing: finish an interrupted change, and fill an absent table with ``initial``."""
         for name in self.folder.names():
             stage = self.folder / name
-            if name.startswith(_STAGE_PREFIX) and (stage / _READY).exists() and not (stage / _PUBLISHED).exists():
+            if name.startswith(_STAGE_PREFIX) and (stage / _READY).exists():
                 self._publish(stage)
                 log.warning("Finished an interrupted change; %s is no longer needed", stage.path)
         if initial is not None and not self.partitions():
@@ -70,9 +70,8 @@ class ParquetTable:
         return rows.drop(self.layout.column)
 
     def replace(self, rows: DataFrame) -> int:
-        """Overwrite a table that can be rebuilt from its sources, and return its number of rows."""
-        self.folder.overwriter(self._arranged(rows)).partitionBy(self.layout.column).format("parquet").save()
-        return self.read().count()
+        """Replace every file of the table, whatever schema it had, and return the new number of rows."""
+        return self._commit(rows, replaces=self.partitions())
 
     def append(self, rows: DataFrame) -> int:
         """Add rows whose keys are known to be new, and return their number. No stored file is rewritten."""
@@ -147,7 +146,7 @@ class ParquetTable:
         else:
             for name in staged:
                 (stage / _ROWS / name).move_into(self.folder / name)
-        (stage / _PUBLISHED).touch()
+        (stage / _READY).rename(stage / _PUBLISHED)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Typed rows with their partition, sorted so that file statistics let readers skip by key."""

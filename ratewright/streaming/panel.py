@@ -47,7 +47,8 @@ def refresh_from_feed(
         touched = checkpoint(batch.select("series_id").distinct())
         revisions.merge(newest_side_by_side(batch, catalogue), newest_of)
         daily = revision_values(revisions.read(), catalogue).join(touched, "series_id", "left_semi")
-        panel.merge(upsert.writes_at(integrate(daily), clock()), upsert.apply_writes)
+        changes = upsert.unlike_stored(integrate(daily), panel.read())
+        panel.merge(upsert.writes_at(changes, clock()), upsert.apply_writes)
         refresh_features(store, touched)
 
     for_each_batch(observations, store, "panel_from_feed", refresh)

@@ -62,6 +62,12 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return land(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """Runs a test on the sample data and on the awkward rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def odd(spark: SparkSession, odd_dir: str) -> Landing:
     return Landing(spark, odd_dir)

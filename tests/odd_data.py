@@ -6,6 +6,10 @@ import math
 from datetime import date, datetime, time, timedelta
 from random import Random
 
+import numpy as np
+
+from ratewright.model.network import Network
+from ratewright.model.settings import Architecture
 from ratewright.queries.context import HISTORY_START, TODAY
 from ratewright.schemas import COLLECTED_MEASURES, MARKET_MEASURES, MEASURES, RATE_MEASURES
 from tests.builders import Record, panel_row
@@ -35,7 +39,7 @@ INSTRUMENTS = [
 
 
 def odd_tables(seed: int = 0) -> dict[str, list[Record]]:
-    """Every landed table but the saved network."""
+    """The rows of every landed table."""
     random = Random(seed)
     panel = _panel(random)
     return {
@@ -49,9 +53,15 @@ def odd_tables(seed: int = 0) -> dict[str, list[Record]]:
         "run_history": _runs(random),
         "epoch_log": _with_copies(random, _epochs(random)),
         "advice_requests": _with_copies(random, _requests(random)),
+        "model_weights": _saved_network(seed),
     }
 
 
+def _saved_network(seed: int) -> list[Record]:
+    network = Network.initial(Architecture(5, 3, 16), np.random.default_rng(seed))
+    return Network(network.architecture, network.values.astype(np.float64)).to_records()
+
+
 def _with_copies(random: Random, rows: list[Record]) -> list[Record]:
     rows = rows + random.choices(rows, k=len(rows) // 10) + [random.choice(rows)] * 100
     return random.sample(rows, len(rows))
