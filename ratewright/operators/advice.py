@@ -95,7 +95,7 @@ def advise(validated: DataFrame, rule: AdviceRule = AdviceRule()) -> DataFrame:
 
 
 def answers(requests: DataFrame, outlooks: DataFrame, rule: AdviceRule = AdviceRule()) -> DataFrame:
-    """One answer per request, rejected ones included. ``requests`` may be a stream."""
+    """One answer per request, rejected ones included."""
     return advise(validate(requests, outlooks), rule).select(*REQUEST_KEY, *ANSWER)
 
 

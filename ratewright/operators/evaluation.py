@@ -84,6 +84,12 @@ def price_metrics(pairs: DataFrame) -> DataFrame:
     )
 
 
+def size_and_bias(residuals: DataFrame) -> DataFrame:
+    """RMSE, MAE and mean of each run's residuals, which need no other column."""
+    residual = F.col("residual")
+    return _per_run(residuals, rmse=metrics.rmse(residual), mae=metrics.mae(residual), mean_error=F.avg(residual))
+
+
 def return_losses(matched: DataFrame) -> DataFrame:
     """Huber loss, MAE and MSE of each run's log returns, from :func:`match_outcomes`."""
     errors = matched.withColumn("error", log_return(F.col("actual"), F.col("base_price")) - F.col("predicted_return"))

@@ -58,7 +58,8 @@ def stream_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_exchange_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers given to the stream of requests, one each."""
     landing, store = Landing(spark, data_dir), empty_store(spark)
-    return serving.answer_as_they_arrive(landing.stream("advice_requests"), landing.read("run_history"), store)
+    answers = serving.answer_as_they_arrive(landing.stream("advice_requests"), landing.read("run_history"), store)
+    return answers.drop("requested_at")
 
 
 def stream_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,6 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Every window frame generates classes, and the feature plan alone overflows the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streams that drop repeats remember every id they have seen, so their state belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

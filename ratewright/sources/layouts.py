@@ -15,7 +15,7 @@ _WRITERS_PER_PARTITION = 8
 
 
 class Layout(ABC):
-    """A partition column that follows from a table's key."""
+    """A partition column on which rows with the same key agree."""
 
     @property
     @abstractmethod
@@ -26,9 +26,9 @@ class Layout(ABC):
     def value(self) -> Column:
         """The partition to which a row belongs."""
 
-    def distribute(self, rows: DataFrame) -> DataFrame:
+    def distribute(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Give the writing tasks similar amounts of few partitions each, even if one partition has most rows."""
-        writer = F.pmod(F.xxhash64("series_id"), F.lit(_WRITERS_PER_PARTITION))
+        writer = F.pmod(F.xxhash64(spread_by), F.lit(_WRITERS_PER_PARTITION))
         placed = rows.withColumns({"_partition": self.value(), "_writer": writer})
         return placed.hint("rebalance", "_partition", "_writer").drop("_partition", "_writer")
 
@@ -45,6 +45,20 @@ class Years(Layout):
         return F.year("obs_date")
 
 
+@dataclass(frozen=True)
+class Weeks(Layout):
+    """For logs, by the week of their ``time`` column. Weeks are counted from 1970."""
+
+    time: str
+
+    @property
+    def column(self) -> str:
+        return "week_no"
+
+    def value(self) -> Column:
+        return F.floor(F.unix_date(F.col(self.time).cast("date")) / 7).cast("int")
+
+
 @dataclass(frozen=True)
 class Buckets(Layout):
     """For tables that change by ``key``, no value of which has many rows. The column's name records ``count``."""
@@ -59,7 +73,7 @@ class Buckets(Layout):
     def value(self) -> Column:
         return F.pmod(F.hash(self.key), F.lit(self.count))
 
-    def distribute(self, rows: DataFrame) -> DataFrame:
+    def distribute(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Reuse a shuffle by ``key`` where possible.
 
         Buckets use the hash that shuffles use. So if their count divides that of the shuffle
@@ -67,4 +81,4 @@ class Buckets(Layout):
         """
         if shuffle_partitions(rows.sparkSession) % self.count == 0:
             return rows.repartition(self.key)
-        return super().distribute(rows)
+        return super().distribute(rows, spread_by)

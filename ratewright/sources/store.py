@@ -74,6 +74,6 @@ class Store:
         """A table in this store whose key includes ``series_id``."""
         return ParquetTable(self.root / name, schema, key, Buckets("series_id", self.buckets))
 
-    def table_by_run(self, name: str, schema: StructType) -> ParquetTable:
-        """A table in this store with one row per run."""
-        return ParquetTable(self.root / name, schema, RUN_KEY, Buckets("run_id", self.buckets))
+    def table_by_run(self, name: str, schema: StructType, key: tuple[str, ...] = RUN_KEY) -> ParquetTable:
+        """A table in this store whose key includes ``run_id``."""
+        return ParquetTable(self.root / name, schema, key, Buckets("run_id", self.buckets))

@@ -79,15 +79,12 @@ class ParquetTable:
 
     def insert_missing(self, rows: DataFrame) -> int:
         """Add the rows whose keys are not stored yet, and return their number."""
-        return self.append(rows.join(self.read(), list(self.key), "left_anti"))
+        rows, touched = self._locate(rows.select(*self.schema.names))
+        return self.append(rows.join(self.read(touched), list(self.key), "left_anti"))
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``batch`` touches with ``combine(their rows, batch)``."""
-        touched = self.partitions()
-        if touched:
-            batch = checkpoint(batch)
-            in_batch = batch.where(self.layout.value().isin(touched)).select(self.layout.value()).distinct()
-            touched = [value for (value,) in in_batch.collect()]
+        batch, touched = self._locate(batch)
         self._commit(combine(self.read(touched), batch), replaces=touched)
 
     def register(self, database: str, name: str) -> None:
@@ -102,6 +99,15 @@ class ParquetTable:
         if self.folder.exists():
             spark.catalog.recoverPartitions(table)
 
+    def _locate(self, batch: DataFrame) -> tuple[DataFrame, list[int]]:
+        """``batch``, computed once, and the existing partitions that it touches."""
+        existing, partition = self.partitions(), self.layout.value()
+        if not existing:
+            return batch, []
+        batch = checkpoint(batch)
+        touched = batch.where(partition.isin(existing)).select(partition).distinct()
+        return batch, [value for (value,) in touched.collect()]
+
     def _commit(self, rows: DataFrame, replaces: list[int]) -> int:
         stage = ScratchFolder(self.folder, _STAGE_PREFIX)
         try:
@@ -150,7 +156,7 @@ class ParquetTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Typed rows with their partition, sorted so that file statistics let readers skip by key."""
-        typed = self.layout.distribute(rows.select(*self.schema.names)).to(self.schema)
+        typed = self.layout.distribute(rows.select(*self.schema.names), spread_by=self.key[0]).to(self.schema)
         partitioned = typed.withColumn(self.layout.column, self.layout.value())
         return partitioned.sortWithinPartitions(self.layout.column, *self.key)
 

@@ -1,5 +1,6 @@
 """Structured Streaming jobs. Each processes the files that have landed since its last run, then ends.
 
-No row is ever too late, so there are no watermarks. Results depend neither on the order in which
-rows arrive nor on how they fall into batches, and a batch that is delivered again changes nothing.
+Results depend neither on the order in which rows arrive nor on how they fall into batches, and a
+batch that is delivered again changes nothing. No row is ever too late, so no watermark could bound
+a state store. Whatever grows with the data is therefore kept in tables instead.
 """

@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Timest
 from ratewright.operators.indicators import with_indicators
 from ratewright.operators.observations import DAILY_KEY, newest_per_day, quote_observations
 from ratewright.operators.timeline import INSTRUMENT_DAYS
-from ratewright.operators.upsert import replace_groups
+from ratewright.plans.derived import refresh_groups
 from ratewright.schemas import INDICATORS, doubles, extended, struct
 from ratewright.sources.instruments import Catalogue
 from ratewright.sources.store import Store
@@ -44,13 +44,9 @@ def track_indicators(quotes: DataFrame, catalogue: Catalogue, store: Store) -> D
     closes = store.table_by_year("live_indicator_closes", CLOSES, DAILY_KEY).open()
     indicators = store.table_by_series("live_indicators", LIVE_INDICATORS, INSTRUMENT_DAYS.keys).open()
 
-    def recomputed(stored: DataFrame, touched: DataFrame) -> DataFrame:
-        histories = closes.read().join(touched, touched.columns, "left_semi")
-        return replace_groups(stored, touched, _newest_indicators(histories))
-
     def update(batch: DataFrame) -> None:
         _merge_closes(closes, batch)
-        indicators.merge(batch.select(*INSTRUMENT_DAYS.keys).distinct(), recomputed)
+        refresh_groups(closes, _newest_indicators, indicators, batch.select(*INSTRUMENT_DAYS.keys))
 
     for_each_batch(quote_observations(quotes, catalogue), store, "live_indicators", update)
     return indicators.read()

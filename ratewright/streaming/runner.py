@@ -5,30 +5,32 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from ratewright.operators.upsert import keep_newest
 from ratewright.sources.store import Store
 from ratewright.sources.tables import ParquetTable
 
 
-def run_to_end(writer: DataStreamWriter, store: Store, job: str) -> None:
-    """Process all input that the checkpoint of ``job`` has not seen, and wait until that is done."""
-    checkpoint = store.root / "checkpoints" / job
-    query = writer.trigger(availableNow=True).option("checkpointLocation", checkpoint.path).start()
+def for_each_batch(
+    stream: DataFrame, store: Store, job: str, handle: Callable[[DataFrame], object], output_mode: str = "append"
+) -> None:
+    """Pass ``handle`` all input that the checkpoint of ``job`` has not seen, and wait until that is done.
+
+    After a stop, ``handle`` may be given its last batch again.
+    """
+    query = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(lambda batch, _: handle(batch))
+        .option("checkpointLocation", (store.root / "checkpoints" / job).path)
+        .trigger(availableNow=True)
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def for_each_batch(
-    stream: DataFrame, store: Store, job: str, handle: Callable[[DataFrame], object], output_mode: str = "append"
-) -> None:
-    """:func:`run_to_end` with ``handle`` as the sink. After a stop it may be given its last batch again."""
-    run_to_end(stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _: handle(batch)), store, job)
-
-
 def merge_newest(table: ParquetTable, batch: DataFrame, version: Sequence[str]) -> None:
     """Store the rows of ``batch`` unless the table has a row of the same key with a greater ``version``."""
     table.merge(batch, lambda stored, new: keep_newest(stored.unionByName(new), table.key, version))

@@ -4,20 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DateType, DoubleType, IntegerType, LongType, StringType, TimestampNTZType
 
-from ratewright.functions import metrics
 from ratewright.operators import advice, evaluation
 from ratewright.operators.runs import horizon_rates
-from ratewright.schemas import RUN_KEY
+from ratewright.plans.derived import refresh_groups
+from ratewright.schemas import RUN_KEY, doubles, extended, struct
 from ratewright.session import checkpoint
+from ratewright.sources.layouts import Weeks
 from ratewright.sources.store import Store
-from ratewright.streaming.runner import for_each_batch, merge_newest, run_to_end
+from ratewright.sources.tables import ParquetTable
+from ratewright.streaming.runner import for_each_batch, merge_newest
+
+_RUN = struct(series_id=LongType(), run_id=LongType())
+LATEST_RUNS = extended(_RUN, trained_date=StringType(), horizon_rates=ArrayType(DoubleType()))
+RESIDUALS = extended(_RUN, base_date=DateType(), residual=DoubleType())
+LIVE_METRICS = extended(_RUN, pairs=LongType(), **doubles("rmse", "mae", "mean_error"))
+
+ADVICE_LOG = struct(
+    request_id=LongType(),
+    series_id=LongType(),
+    requested_at=TimestampNTZType(),
+    advice=StringType(),
+    reason=StringType(),
+    **doubles("min_rate", "max_rate", "avg_rate", "amount"),
+    day_number=IntegerType(),
+    best_date=DateType(),
+)
 
 
 def track_latest_runs(documents: DataFrame, store: Store) -> DataFrame:
     """Keep ``latest_runs`` at each series' newest run and its horizon, and return that table."""
     runs = documents.where(F.isnotnull("trained_date")).select(*RUN_KEY, "trained_date", horizon_rates())
-    latest = store.table_by_series("latest_runs", runs.schema.toNullable(), ("series_id",)).open()
+    latest = store.table_by_series("latest_runs", LATEST_RUNS, ("series_id",)).open()
     for_each_batch(runs, store, "latest_runs", lambda batch: merge_newest(latest, batch, ["trained_date", "run_id"]))
     return latest.read()
 
@@ -27,32 +46,31 @@ def answer_as_they_arrive(
 ) -> DataFrame:
     """Append one answer per request to ``advice_log``, and return that table.
 
-    The stream's state remembers which requests were answered, and the file sink's log makes each
-    batch visible exactly once.
+    A request that is delivered again has its old time, so only the weeks that a batch touches are
+    searched for earlier answers.
     """
-    answers = advice.answers(requests, checkpoint(advice.published_outlooks(history)), rule)
-    folder = store.root / "advice_log"
-    run_to_end(answers.writeStream.format("parquet").option("path", folder.path), store, "advice_log")
-    return folder.load(answers.schema)
+    answered = ParquetTable(store.root / "advice_log", ADVICE_LOG, ("request_id",), Weeks("requested_at")).open()
+    outlooks = checkpoint(advice.published_outlooks(history))
+
+    def answer(batch: DataFrame) -> None:
+        answered.insert_missing(advice.advise(advice.validate(batch, outlooks), rule))
+
+    for_each_batch(requests, store, "advice_log", answer)
+    return answered.read()
 
 
 def track_errors(predictions: DataFrame, panel: DataFrame, store: Store) -> DataFrame:
     """Keep ``live_metrics`` at each run's errors over its predictions so far, and return that table.
 
-    The stream's state holds the predictions seen, so that repeats count once, and a few sums per run.
+    Each prediction's residual is kept in ``residuals``, so that a repeated one counts once.
     """
-    residual = F.col("residual")
-    figures = (
-        evaluation.with_prices(evaluation.match_outcomes(predictions, checkpoint(evaluation.outcomes(panel))))
-        .groupBy(*RUN_KEY)
-        .agg(
-            F.count("*").alias("pairs"),
-            metrics.rmse(residual).alias("rmse"),
-            metrics.mae(residual).alias("mae"),
-            F.avg(residual).alias("mean_error"),
-        )
-    )
-    table = store.table_by_run("live_metrics", figures.schema.toNullable()).open()
-    # A run only ever gains pairs, so their number orders the versions of its row.
-    for_each_batch(figures, store, "live_metrics", lambda batch: merge_newest(table, batch, ["pairs"]), "update")
-    return table.read()
+    residuals = store.table_by_run("residuals", RESIDUALS, (*RUN_KEY, "base_date")).open()
+    figures = store.table_by_run("live_metrics", LIVE_METRICS).open()
+    outcomes = checkpoint(evaluation.outcomes(panel))
+
+    def update(batch: DataFrame) -> None:
+        residuals.insert_missing(evaluation.with_prices(evaluation.match_outcomes(batch, outcomes)))
+        refresh_groups(residuals, evaluation.size_and_bias, figures, batch.select(*RUN_KEY))
+
+    for_each_batch(predictions, store, "live_metrics", update)
+    return figures.read()
