@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,11 +42,15 @@ DESIGNS = {design.name: design for design in (GLOBAL_SCALED, WINDOW_SCALED)}
 
 @dataclass(frozen=True)
 class Call:
-    """One invocation: the session, the parsed arguments, and what they name."""
+    """One invocation: the parsed arguments, and what they name."""
 
-    spark: SparkSession
     args: argparse.Namespace
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        """The session, started when a command first needs it."""
+        return build_session()
+
     @property
     def landing(self) -> Landing:
         """The folder of input tables."""
@@ -290,6 +295,12 @@ def export_runs(call: Call) -> None:
     exchange.write_run_documents(call.store.runs.read(), Folder(call.spark, call.args.target))
 
 
+@command(*STORE, option("url", "JDBC URL of the database"), option("table", "table to replace"))
+def export_features(call: Call) -> None:
+    """Replace a table in a SQL database with the stored features."""
+    DatabaseTable(call.args.url, call.args.table).replace(call.store.features.read())
+
+
 def _stream(call: Call, table: str) -> DataFrame:
     return call.landing.stream(table, call.args.files_per_batch)
 
@@ -348,6 +359,12 @@ def stream_errors(call: Call) -> DataFrame:
     return serving_streams.track_errors(_stream(call, "return_predictions"), call.store.panel.read(), call.store)
 
 
+@command()
+def queries(_: Call) -> str:
+    """List the ready-made queries and what they return."""
+    return "\n".join(f"{name}: {function.__doc__}" for name, function in all_queries().items())
+
+
 @command(option("name", "the query", choices=sorted(all_queries()), metavar="name"), LANDING[0])
 def query(call: Call) -> DataFrame:
     """Run a ready-made query on landed Parquet tables."""
@@ -371,7 +388,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ratewright").setLevel(logging.INFO)
-    result = args.run(Call(build_session(), args))
+    result = args.run(Call(args))
     if isinstance(result, DataFrame):
         result.show(truncate=False)
     elif result is not None:

@@ -48,7 +48,11 @@ class Blocks:
 
         Every block but the last of its history has at least ``shortest`` rows.
         """
-        return cls(rows.distinct().withColumn(BLOCK, _block_number(rows, timeline, shortest)), timeline)
+        block_rows = _block_rows(rows, timeline)
+        if block_rows is None:
+            # Even with its copies no history is long, so the window's shuffle can serve to drop them.
+            return cls(rows.repartition(*timeline.keys).distinct().withColumn(BLOCK, _uncut()), timeline)
+        return cls(rows.distinct().withColumn(BLOCK, _block_number(rows, timeline, block_rows, shortest)), timeline)
 
     @property
     def within(self) -> Timeline:
@@ -103,22 +107,22 @@ def with_positions(rows: DataFrame, timeline: Timeline) -> DataFrame:
     )
 
 
-def _block_number(rows: DataFrame, timeline: Timeline, shortest: int) -> Column:
+def _uncut() -> Column:
+    return F.lit(None).cast("int")
+
+
+def _block_number(rows: DataFrame, timeline: Timeline, block_rows: float, shortest: int) -> Column:
     """An expression for the number of cut points that sort before a row of a cut history.
 
     The cut points enter the plan as a constant, so a task that is run again assigns the same blocks.
     """
-    never_cut = F.lit(None).cast("int")
-    block_rows = _block_rows(rows, timeline)
-    if block_rows is None:
-        return never_cut
     points = _cut_points(rows, timeline, block_rows, shortest)
     place, history = F.struct(*points.columns), F.xxhash64(*timeline.keys)
     count, cut_histories, points_json = points.agg(
         F.count("*"), F.collect_set(history), F.to_json(F.sort_array(F.collect_list(place)), _EXACT_TIMES)
     ).first()
     if not count:
-        return never_cut
+        return _uncut()
     cuts = F.from_json(F.lit(points_json), ArrayType(points.schema), _EXACT_TIMES)
     return F.when(history.isin(cut_histories), _count_below(cuts, count, place))
 

@@ -46,6 +46,11 @@ def feed_observations(feed: Feed, start: date | None = None, end: date | None =
     return quotes.unionByName(reading_observations(feed.readings, feed.catalogue, start, end))
 
 
+def landed_series(quotes: DataFrame, readings: DataFrame) -> DataFrame:
+    """The series that have any landed row, usable or not."""
+    return quotes.select("series_id").union(readings.select("series_id")).distinct()
+
+
 def newest_per_day(observations: DataFrame) -> DataFrame:
     """Keep the observation of each instrument and day that was fetched last, then arrived last."""
     newest = observations.groupBy(*DAILY_KEY).agg(F.max(_revision()).alias("newest"))

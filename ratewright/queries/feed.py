@@ -41,8 +41,7 @@ def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each series' stored rows end, and the dates that its next collection has to fetch."""
-    quoted = read(spark, data_dir, "market_quotes").select("series_id")
-    landed = quoted.union(read(spark, data_dir, "rate_readings").select("series_id"))
+    landed = observations.landed_series(read(spark, data_dir, "market_quotes"), read(spark, data_dir, "rate_readings"))
     return panel.collection_ranges(read(spark, data_dir, "macro_panel"), landed, TODAY)
 
 

@@ -85,6 +85,14 @@ def test_a_database_table_is_read_in_date_ranges():
     assert (options["lowerBound"], options["upperBound"]) == ("2010-01-01", "2025-01-01")
 
 
+def test_a_database_table_is_replaced_over_a_limited_number_of_connections():
+    rows = MagicMock()
+    DatabaseTable("jdbc:example", "features", {"batchsize": "500"}, connections=2).replace(rows)
+    options = rows.write.format("jdbc").options
+    options.assert_called_once_with(url="jdbc:example", dbtable="features", batchsize="500", numPartitions="2")
+    options.return_value.mode.assert_called_once_with("overwrite")
+
+
 def test_a_table_of_one_series_becomes_panel_rows(spark):
     stored = table(spark, PANEL, [panel_row(0, day(0), vix=math.nan)])
     single = stored.selectExpr(
