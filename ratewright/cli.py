@@ -6,7 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, datetime, time
 from functools import cached_property
 from typing import Any
 
@@ -214,10 +214,17 @@ def train_one_for_all(call: Call) -> str:
     return f"Saved {(output.root / 'weights').path}"
 
 
-@command(*STORE, TODAY, *MODEL, DESIGN)
+@command(
+    *STORE,
+    TODAY,
+    *MODEL,
+    DESIGN,
+    option("--at", "time that sets a day's back-tests apart", type=time.fromisoformat, default=collection.CYCLE_TIME),
+)
 def backtest(call: Call) -> DataFrame:
     """Train, evaluate and publish one run per series from the stored features."""
-    job = Backtest(call.store, DESIGNS[call.args.design], collection.cycle_moment(call.args.today), call.training)
+    trained_at = datetime.combine(call.args.today, call.args.at)
+    job = Backtest(call.store, DESIGNS[call.args.design], trained_at, call.training)
     predictions = job.run(call.store.features.read())
     return predictions.select("series_id", "run_id", "pairs", "rmse", "mae", "r2_score").distinct()
 

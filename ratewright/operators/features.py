@@ -52,7 +52,8 @@ def feature_rows(panel: DataFrame, *, keep_unlabelled: bool = False, horizon: in
     to the label unless ``keep_unlabelled`` is set, as it must be to forecast from them. The whole
     chain needs one shuffle.
     """
-    required = [*INDICATORS, *CHANGES] if keep_unlabelled else [*INDICATORS, LABEL, *CHANGES]
+    # The other indicators exist wherever ma60 does. Not testing them lets Catalyst skip unused ones.
+    required = ["ma60", "rsi", *CHANGES] + ([] if keep_unlabelled else [LABEL])
     return (
         interpolate(panel, SERIES_DAYS, numeric_columns(panel), leading="drop")
         .transform(with_label, horizon)

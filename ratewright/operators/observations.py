@@ -1,7 +1,7 @@
 """From landed quotes and readings, with their repeats and revisions, to one value per day.
 
-Every operator here starts with an aggregate that combines on the map side. After it a series has at
-most one row per day or per instrument and day, however often it was polled.
+Observations are only ever shuffled by aggregates that combine on the map side. After those, the
+calendar bounds a series' rows, however often it was polled.
 """
 
 from __future__ import annotations

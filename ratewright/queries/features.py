@@ -67,7 +67,6 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_touched_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table after the staged batches were applied and their series refreshed."""
     store = store_with_panel(spark, data_dir)
-    store.features.open(panel_features(spark, data_dir))
     upsert_and_refresh(read(spark, data_dir, "panel_batches"), store)
     return store.features.read()
 
