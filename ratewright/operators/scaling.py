@@ -37,9 +37,8 @@ def scaled_vector(columns: Sequence[str]) -> Column:
     for the JVM to compile.
     """
     series = SERIES_DAYS.whole
-    lows, highs = (F.array(*(bound(name).over(series) for name in columns)) for bound in (F.min, F.max))
-    cells = F.arrays_zip(F.array(*columns).alias("value"), lows.alias("low"), highs.alias("high"))
-    return F.transform(cells, lambda cell: min_max_scale(cell["value"], cell["low"], cell["high"], NOISE))
+    bounds = F.array(*(F.array(F.min(name).over(series), F.max(name).over(series)) for name in columns))
+    return F.zip_with(F.array(*columns), bounds, lambda value, ends: min_max_scale(value, ends[0], ends[1], NOISE))
 
 
 def fit_scalers(features: DataFrame) -> DataFrame:
