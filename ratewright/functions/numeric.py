@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -65,3 +66,24 @@ def normal_density(value: Column, mean: Column, deviation: Column) -> Column:
     """The density of a normal distribution at ``value``; null for a zero deviation."""
     distance = F.try_divide(value - mean, deviation)
     return F.try_divide(F.exp(-distance * distance / 2), deviation * math.sqrt(2 * math.pi))
+
+
+@dataclass(frozen=True)
+class EqualBins:
+    """``count`` bins from ``low`` to ``high``. A bin includes its low edge, and the last one its high edge too."""
+
+    low: Column
+    high: Column
+    count: int
+
+    def edge(self, number: Column) -> Column:
+        """The high edge of a bin, which is the low edge of the next."""
+        inner = self.low + number * (self.high - self.low) / self.count
+        return F.when(number == self.count, self.high).otherwise(inner)
+
+    def number_of(self, value: Column) -> Column:
+        """The bin, from 1, of a value within the range."""
+        guess = F.width_bucket(value, self.low, self.high, self.count).cast("int")
+        # Floating-point error can put the guess on the wrong side of an edge.
+        checked = F.when(value < self.edge(guess - 1), guess - 1).when(value >= self.edge(guess), guess + 1)
+        return F.least(checked.otherwise(guess), F.lit(self.count))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.functions import metrics
-from ratewright.functions.numeric import is_finite, log_return, normal_density, price_after
+from ratewright.functions.numeric import EqualBins, is_finite, log_return, normal_density, price_after
 from ratewright.operators.blocks import with_positions
 from ratewright.operators.features import with_outcome
 from ratewright.operators.samples import restored_return, with_next_row_label
@@ -113,31 +113,26 @@ def moments(pairs: DataFrame) -> DataFrame:
 def histogram(pairs: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Count each run's residuals in equal bins over their range, empty bins included.
 
-    A bin includes its low edge, and the last one its high edge too. A range of zero widens by 0.5
-    each way.
+    A range of zero widens by 0.5 each way.
     """
-    run, residual = Window.partitionBy(*RUN_KEY), F.col("residual")
-    low, high, bin_no = F.col("_low"), F.col("_high"), F.col("bin_no")
-    margin = F.when(low == high, 0.5).otherwise(0.0)
-    bin_in_range = F.least(F.width_bucket(residual, low, high, bins), F.lit(bins))
-    own_bin = F.when(low == high, bins // 2 + 1).otherwise(bin_in_range)
-
-    def edge(number: Column) -> Column:
-        inner = low - margin + number * ((high + margin) - (low - margin)) / bins
-        return F.when(number == bins, high + margin).otherwise(inner)
-
+    run, bin_no = Window.partitionBy(*RUN_KEY), F.col("bin_no")
+    least, greatest = F.col("_least"), F.col("_greatest")
+    is_flat = least == greatest
+    margin = F.when(is_flat, 0.5).otherwise(0.0)
+    grid = EqualBins(least - margin, greatest + margin, bins)
     return (
-        pairs.withColumns({"_low": F.min(residual).over(run), "_high": F.max(residual).over(run)})
-        .groupBy(*RUN_KEY, low, high, own_bin.cast("int").alias("bin_no"))
+        pairs.withColumns({"_least": F.min("residual").over(run), "_greatest": F.max("residual").over(run)})
+        .withColumn("bin_no", F.when(is_flat, bins // 2 + 1).otherwise(grid.number_of(F.col("residual"))))
+        .groupBy(*RUN_KEY, least, greatest, bin_no)
         .count()
-        .groupBy(*RUN_KEY, low, high)
+        .groupBy(*RUN_KEY, least, greatest)
         .agg(F.map_from_entries(F.collect_list(F.struct(bin_no, "count"))).alias("_counts"))
         .withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(bins))))
         .select(
             *RUN_KEY,
             bin_no,
-            edge(bin_no - 1).alias("bin_low"),
-            edge(bin_no).alias("bin_high"),
+            grid.edge(bin_no - 1).alias("bin_low"),
+            grid.edge(bin_no).alias("bin_high"),
             F.coalesce(F.try_element_at("_counts", bin_no), F.lit(0)).alias("frequency"),
         )
     )

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.operators import browse
 from ratewright.operators.features import numeric_columns
 from ratewright.operators.fills import interpolate
+from ratewright.operators.panel import after_stored, high_water_marks
 from ratewright.operators.timeline import SERIES_DAYS
 from ratewright.plans import collection
 from ratewright.queries.context import TODAY, empty_store, read, store_with_panel
-from ratewright.schemas import AUDIT, PANEL_KEY
+from ratewright.schemas import AUDIT
 from ratewright.sources import exchange
 from ratewright.sources.landing import Landing
 
@@ -39,7 +40,7 @@ def continuous_panel_update(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_with_panel(spark, data_dir)
     collection.update_panel(Landing(spark, data_dir).feed(), store, TODAY, from_stored_values=True)
     stamped_today = store.panel.read().where(collection.was_created_by_cycle(TODAY))
-    return stamped_today.join(read(spark, data_dir, "macro_panel"), list(PANEL_KEY), "left_anti").drop(*AUDIT)
+    return after_stored(stamped_today, high_water_marks(read(spark, data_dir, "macro_panel"))).drop(*AUDIT)
 
 
 def backfill_panel_range(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewright.operators import advice, runs
 from ratewright.plans import publishing
@@ -17,9 +18,11 @@ def publish_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     store, history = empty_store(spark), _history(spark, data_dir)
     store.runs.open(history)
     predictions, panel = read(spark, data_dir, "return_predictions"), read(spark, data_dir, "macro_panel")
-    publishing.publish_predictions(predictions, panel, store, cycle_moment(TODAY))
+    trained_at = cycle_moment(TODAY)
+    publishing.publish_predictions(predictions, panel, store, trained_at)
+    stamped_today = store.runs.read().where(F.col("trained_date") == trained_at.isoformat())
     known = [name for name in RUNS.names if name not in (*RUN_KEY, "train_data_count", "val_data_count")]
-    return store.runs.read().join(history, "run_id", "left_anti").select(*RUN_KEY, *known)
+    return stamped_today.join(history, "run_id", "left_anti").select(*RUN_KEY, *known)
 
 
 def export_run_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,12 @@ def test_bins_include_their_low_edge_and_the_last_its_high_edge(spark):
     assert column(bins, "frequency", "bin_no") == [1, 2, 0, 1]
 
 
+def test_residuals_on_an_edge_are_counted_between_the_edges_reported(spark):
+    residuals = [cents / 100 for cents in range(-37, 314, 7)]
+    for row in evaluation.histogram(pairs(spark, residuals, [0] * len(residuals))).where("bin_no < 50").collect():
+        assert row.frequency == sum(row.bin_low <= residual < row.bin_high for residual in residuals)
+
+
 def test_equal_residuals_fall_in_the_middle_bin_and_have_no_curve(spark):
     run = pairs(spark, [3, 3], [0, 0])
     assert evaluation.histogram(run).where("frequency > 0").collect() == [(1, 1, 26, 3, pytest.approx(3.02), 2)]
