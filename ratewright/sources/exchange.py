@@ -15,7 +15,7 @@ from ratewright.sources.landing import READ_OPTIONS
 def write_display_panel(panel: DataFrame, catalogue: Catalogue, folder: Folder) -> None:
     """Write the measures as CSV files under their display names, replacing an earlier export."""
     rows = panel.select(*MEASURE_ROWS.names).toDF(*_display_header(catalogue))
-    folder.overwriter(rows).format("csv").option("header", True).save()
+    folder.overwrite(rows, "csv", header="true")
 
 
 def read_display_panel(catalogue: Catalogue, folder: Folder) -> DataFrame:
@@ -40,7 +40,7 @@ def write_run_documents(runs: DataFrame, folder: Folder) -> None:
     )
     without_count = document([name for name in RUNS.names if name != "val_data_count"])
     lines = strict.select(F.when(F.isnull("val_data_count"), without_count).otherwise(document(RUNS.names)))
-    folder.overwriter(lines.toDF("document")).format("text").save()
+    folder.overwrite(lines.toDF("document"), "text")
 
 
 def read_run_documents(folder: Folder) -> DataFrame:

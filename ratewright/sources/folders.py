@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# How the names of the files that Spark writes begin. Its partition folders are named column=value.
-_SPARK_OUTPUT = ("part-", "_", ".spark-staging")
+# The names of what Spark puts into an output folder: its bookkeeping, and data files by format.
+_BOOKKEEPING = ("_SUCCESS", "_temporary", ".spark-staging*")
+_DATA_FILES = {"parquet": "part-*.parquet", "csv": "part-*.csv", "text": "part-*.txt"}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -66,16 +68,17 @@ class Folder:
         """Whether Spark finished writing this folder."""
         return (self / "_SUCCESS").exists()
 
-    def overwriter(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer that replaces earlier output here. A folder that holds anything else is refused."""
-        foreign = [name for name in self.names() if not name.startswith(_SPARK_OUTPUT) and "=" not in name]
+    def overwrite(self, rows: DataFrame, file_format: str, partition_by: str | None = None, **options: str) -> None:
+        """Write ``rows`` in place of earlier output of the same kind. A folder that holds anything else is refused."""
+        expected = (*_BOOKKEEPING, f"{partition_by}=*" if partition_by else _DATA_FILES[file_format])
+        foreign = [name for name in self.names() if not any(fnmatchcase(name, pattern) for pattern in expected)]
         if foreign or self.is_file():
-            raise FileExistsError(f"{self.path} holds {foreign[:3]}, which Spark did not write")
-        return rows.write.mode("overwrite").options(path=self.path, partitionOverwriteMode="static")
+            raise FileExistsError(f"{self.path} is not a folder of earlier {file_format} output: {foreign[:3]}")
+        rows.write.save(self.path, file_format, "overwrite", partition_by, partitionOverwriteMode="static", **options)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` here as Parquet, replacing earlier output, and return them as stored."""
-        self.overwriter(rows).format("parquet").save()
+        self.overwrite(rows, "parquet")
         return self.load(rows.schema)
 
     def load(self, schema: StructType) -> DataFrame:

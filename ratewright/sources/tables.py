@@ -88,7 +88,7 @@ class ParquetTable:
         self._commit(combine(self.read(touched), batch), replaces=touched)
 
     def register(self, database: str, name: str) -> None:
-        """Make the table visible to SQL as ``database.name``, creating both entries if absent."""
+        """Make the table visible to SQL as ``database.name``. Call it again to add newer partitions."""
         spark, table = self.folder.spark, f"`{database}`.`{name}`"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         spark.sql(

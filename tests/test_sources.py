@@ -61,11 +61,12 @@ def test_a_panel_export_has_display_names_and_replaces_the_last_one(spark, odd,
     assert line.startswith("1,2024-01-01,1300.0,,1.0,")
 
 
-def test_an_export_refuses_a_folder_of_other_files(spark, odd, tmp_path):
-    (tmp_path / "notes.txt").write_text("mine")
-    with pytest.raises(FileExistsError, match="notes.txt"):
+@pytest.mark.parametrize("name", ["notes.txt", "part-0.parquet", "obs_year=2025"])
+def test_an_export_refuses_a_folder_that_holds_anything_else(spark, odd, tmp_path, name):
+    (tmp_path / name).write_text("mine")
+    with pytest.raises(FileExistsError, match=name):
         exchange.write_run_documents(odd.read("run_history"), Folder(spark, str(tmp_path)))
-    assert (tmp_path / "notes.txt").exists()
+    assert (tmp_path / name).exists()
 
 
 def test_exported_runs_are_strict_json(spark, odd, tmp_path):
