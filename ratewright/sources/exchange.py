@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.numeric import finite_or
@@ -28,19 +28,15 @@ def write_run_documents(runs: DataFrame, folder: Folder) -> None:
     """Write one strict JSON document per line, replacing an earlier export.
 
     JSON has no NaN or infinity, so those become null. Runs without a validation set of their own
-    carry no ``val_data_count`` field.
+    carry no ``val_data_count`` field; a writer has one set of fields, so they are written apart.
     """
-
-    def document(names: list[str]) -> Column:
-        return F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
-
     strict = runs.withColumns(
         {name: finite_or(F.col(name)) for name in ("rmse", "r2_score")}
         | {name: F.transform(name, lambda rate: finite_or(rate)) for name in ("predicted_rates", "actual_rates")}
     )
-    without_count = document([name for name in RUNS.names if name != "val_data_count"])
-    lines = strict.select(F.when(F.isnull("val_data_count"), without_count).otherwise(document(RUNS.names)))
-    folder.overwrite(lines.toDF("document"), "text")
+    folder.overwrite(strict.where(F.isnotnull("val_data_count")), "json", ignoreNullFields="false")
+    without_count = strict.where(F.isnull("val_data_count")).drop("val_data_count")
+    without_count.write.json(folder.path, mode="append", ignoreNullFields=False)
 
 
 def read_run_documents(folder: Folder) -> DataFrame:

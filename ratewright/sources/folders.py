@@ -10,9 +10,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# The names of what Spark puts into an output folder: its bookkeeping, and data files by format.
+# What Spark puts into an output folder beside the data.
 _BOOKKEEPING = ("_SUCCESS", "_temporary", ".spark-staging*")
-_DATA_FILES = {"parquet": "part-*.parquet", "csv": "part-*.csv", "text": "part-*.txt"}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -70,7 +69,7 @@ class Folder:
 
     def overwrite(self, rows: DataFrame, file_format: str, partition_by: str | None = None, **options: str) -> None:
         """Write ``rows`` in place of earlier output of the same kind. A folder that holds anything else is refused."""
-        expected = (*_BOOKKEEPING, f"{partition_by}=*" if partition_by else _DATA_FILES[file_format])
+        expected = (*_BOOKKEEPING, f"{partition_by}=*" if partition_by else f"part-*.{file_format}")
         foreign = [name for name in self.names() if not any(fnmatchcase(name, pattern) for pattern in expected)]
         if foreign or self.is_file():
             raise FileExistsError(f"{self.path} is not a folder of earlier {file_format} output: {foreign[:3]}")

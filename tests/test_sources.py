@@ -70,8 +70,9 @@ def test_an_export_refuses_a_folder_that_holds_anything_else(spark, odd, tmp_pat
 
 
 def test_exported_runs_are_strict_json(spark, odd, tmp_path):
-    exchange.write_run_documents(odd.read("run_history"), Folder(spark, str(tmp_path)))
-    lines = [line for file in tmp_path.glob("part-*") for line in file.read_bytes().splitlines()]
+    for _ in range(2):
+        exchange.write_run_documents(odd.read("run_history"), Folder(spark, str(tmp_path)))
+    lines = [line for file in tmp_path.glob("*.json") for line in file.read_bytes().splitlines()]
     documents = [json.loads(line, parse_constant=pytest.fail) for line in lines]
     assert len(documents) == odd.read("run_history").count()
     assert {document.get("val_data_count", "absent") for document in documents} == {"absent", 0, 18}
