@@ -97,6 +97,7 @@ STORE = (
     option("--buckets", "partitions of the tables kept by series", type=int, default=DEFAULT_BUCKETS),
 )
 TODAY = date_option("--today", "the day to run for; today in UTC unless given", default=collection.utc_now().date())
+FROM_STORED = option("--from-stored", "continue from each series' last stored values", action="store_true")
 MODEL = (
     option("--widths", "widths of both LSTMs and the dense layer", type=int, nargs=3, default=()),
     option("--epochs", "the most epochs to train for", type=int, default=Schedule.max_epochs),
@@ -154,7 +155,7 @@ def load(call: Call) -> DataFrame:
     return browse.coverage(call.store.panel.read())
 
 
-@command(*LANDING, *STORE, TODAY, option("--from-stored", "continue from the stored values", action="store_true"))
+@command(*LANDING, *STORE, TODAY, FROM_STORED)
 def update(call: Call) -> collection.UpdateReport:
     """Add the days since each series' last stored row."""
     feed, store = call.landing.feed(), call.started_store()
@@ -229,10 +230,11 @@ def backtest(call: Call) -> DataFrame:
     return predictions.select("series_id", "run_id", "pairs", "rmse", "mae", "r2_score").distinct()
 
 
-@command(*LANDING, *STORE, TODAY, *MODEL)
+@command(*LANDING, *STORE, TODAY, FROM_STORED, *MODEL)
 def cycle(call: Call) -> DataFrame:
     """Collect, rebuild the features, train and publish."""
-    return run_cycle(call.landing.feed(), call.started_store(), call.args.today, call.training)
+    feed, store = call.landing.feed(), call.started_store()
+    return run_cycle(feed, store, call.args.today, call.training, from_stored_values=call.args.from_stored)
 
 
 @command(*LANDING, *STORE, TODAY)

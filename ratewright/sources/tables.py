@@ -32,6 +32,10 @@ class ConstraintError(ValueError):
     """Rows were refused because they repeat a key or lack a required value."""
 
 
+class UnfinishedChangeError(RuntimeError):
+    """A table was not read because a change to it is only partly published."""
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """Rows of ``schema`` that are unique in ``key`` and never null in ``key`` or ``required``."""
@@ -44,11 +48,9 @@ class ParquetTable:
 
     def open(self, initial: DataFrame | None = None) -> ParquetTable:
         """Prepare for writing: finish an interrupted change, and fill an absent table with ``initial``."""
-        for name in self.folder.names():
-            stage = self.folder / name
-            if name.startswith(_STAGE_PREFIX) and (stage / _READY).exists():
-                self._publish(stage)
-                log.warning("Finished an interrupted change; %s is no longer needed", stage.path)
+        for stage in self._unfinished():
+            self._publish(stage)
+            log.warning("Finished an interrupted change; %s is no longer needed", stage.path)
         if initial is not None and not self.partitions():
             self.append(initial)
         return self
@@ -62,6 +64,8 @@ class ParquetTable:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The table's rows, or those in ``partitions``. An absent table is empty."""
+        if self._unfinished():
+            raise UnfinishedChangeError(f"{self.folder.path} is half changed; let its job finish or run it again")
         if not any(partitions is None or value in partitions for value in self.partitions()):
             return no_rows(self.folder.spark, self.schema)
         rows = self.folder.load(self._stored_schema())
@@ -99,6 +103,10 @@ class ParquetTable:
         if self.folder.exists():
             spark.catalog.recoverPartitions(table)
 
+    def _unfinished(self) -> list[Folder]:
+        stages = (self.folder / name for name in self.folder.names() if name.startswith(_STAGE_PREFIX))
+        return [stage for stage in stages if (stage / _READY).exists()]
+
     def _locate(self, batch: DataFrame) -> tuple[DataFrame, list[int]]:
         """``batch``, computed once, and the existing partitions that it touches."""
         existing, partition = self.partitions(), self.layout.value()
