@@ -17,11 +17,12 @@ from ratewright.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from ratewright.llm.words import ALPHANUMERIC, Words
 from ratewright.session import checkpoint
 
+MAX_GRADES = 32
 # A word also counts under its first bytes, so that one inflection teaches the model the others.
 _STEM_BYTES = (3, 5)
 _FEATURE_BITS = 40
 _USUAL_WORDS, _PADDING_WORDS = 200, 50
-# A feature needs this many documents, and a trend with the grade of about four standard errors.
+# A feature needs this many documents, and a dependence on the grade that chance very seldom gives.
 _MIN_DOCUMENTS, _MIN_CHI_SQUARE = 3, 15.0
 
 
@@ -46,18 +47,22 @@ def fit_severity(
     """Learn from ``labels``, which give some ids an integer grade: 0 is harmless, and higher is worse.
 
     At most ``max_labelled`` labelled documents are used. Spark tests each of their words and stems for
-    a trend with the grade and keeps the ``max_features`` strongest; only those are collected and fitted.
+    independence from the grade and keeps the ``max_features`` strongest; only those are collected and fitted.
     Null ids and grades are ignored, and repeated rows count once. If all grades are equal, the model
     always predicts that one, and without labels it predicts 0.
     """
     graded = labels.select("doc_id", F.col(grade).cast("int").alias("grade"))
     sample = checkpoint(labelled_sample(documents, graded, "grade", max_labelled))
-    count, mean, variance = sample.agg(F.count("*"), F.avg("grade"), F.var_pop("grade")).first()
-
-    present = annotate(sample, _present_features, "features array<long>").select("grade", F.explode("features").alias("feature"))
-    found = present.groupBy("feature").agg(F.count("*").alias("n"), F.sum("grade").alias("total"))
-    holders = F.col("n")
-    chi_square = F.try_divide((F.col("total") - holders * F.lit(mean)) ** 2, holders * (count - holders) * F.lit(variance)) * count
+    sizes = dict(sorted(sample.groupBy("grade").count().collect()))
+    if len(sizes) > MAX_GRADES:
+        raise ValueError(f"The labels have {len(sizes)} different grades; an ordinal scale has at most {MAX_GRADES}")
+    count, holders = sum(sizes.values()), F.col("holders")
+
+    present = annotate(sample, _present_features, "features array<long>")
+    squares = sum((F.count_if(F.col("grade") == grade) ** 2 / size for grade, size in sizes.items()), F.lit(0.0))
+    by_feature = present.select("grade", F.explode("features").alias("feature")).groupBy("feature")
+    found = by_feature.agg(F.count("*").alias("holders"), squares.alias("squares"))
+    chi_square = F.try_divide((F.col("squares") * count - holders**2) * count, holders * (count - holders))
     strong = found.where((holders >= _MIN_DOCUMENTS) & (chi_square >= _MIN_CHI_SQUARE))
     features = strong.orderBy(chi_square.desc(), "feature").limit(max_features).toArrow()["feature"].combine_chunks()
 
