@@ -8,8 +8,9 @@ id or without words leave in the first stage, and repeated rows in the second.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratewright.llm.decontamination import decontaminate
 from ratewright.llm.frames import rewrite_texts
@@ -20,7 +21,7 @@ from ratewright.llm.resampling import importance_resample
 from ratewright.llm.secret_examples import starter_findings
 from ratewright.llm.secret_scan import fit_secret_forest, scan_secrets
 from ratewright.llm.tokens import token_pieces, tokenizer_file
-from ratewright.session import new_workspace
+from ratewright.session import build_session, new_workspace
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +47,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in a sequence of 2,048 tokens."""
-    return pack_pieces(token_pieces(docs, tokenizer_file(TOKENIZER), keep_ids=False))
+    """The documents' token ids in pieces, each with its place in a sequence of 2,048 tokens."""
+    return pack_pieces(token_pieces(docs, tokenizer_file(TOKENIZER)))
 
 
 STAGES = [
@@ -70,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str, workspace: str | None = None) -> DataF
         stage(spark, docs, sf_dir).write.parquet(f"{workspace}/{name}")
         docs = spark.read.parquet(f"{workspace}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables, arguments.output)
