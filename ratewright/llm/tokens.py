@@ -6,7 +6,6 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import cached_property, partial
-from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -21,9 +20,10 @@ from ratewright.llm.arrays import bounds_of, list_array, ranges, slices
 from ratewright.llm.frames import broadcast_object, text_or_empty
 from ratewright.llm.words import BETWEEN_SPACES, Words
 
-_SHARD_BYTES = 6 << 20
+_SHARD_BYTES = 3 << 20
+_SLOTS = 1 << 23
 _REMEMBERED_BYTES = 96 << 20
-_PROBE = "It's  THE 21st\tCafé,\nisn't\x0bit?\r\n \x0c<|endoftext|>a"
+_PROBE = "It's  THE 21st\tCafé,\nisn't unputdownable\x0bit?\r\n \x0c<|endoftext|>a"
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -60,7 +60,7 @@ class _Encoder:
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._words, self._ids, self._bounds = pa.array([], pa.large_binary()), np.empty(0, "<u4"), bounds_of([])
+        self._slots: np.ndarray | None = None
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -71,15 +71,15 @@ class _Encoder:
 
     @cached_property
     def _ignores_case_and_spacing(self) -> bool:
-        words = [word.decode() for word in _PROBE.encode().lower().split()]
-        return self._encode_text(_PROBE) == list(chain.from_iterable(map(self._encode_text, words)))
+        ids, owners = self._encode_words(pa.array(_PROBE.encode().lower().split(), pa.large_string()))
+        return self._encode_text(_PROBE) == ids[np.argsort(owners, kind="stable")].tolist()
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text."""
         if not self._ignores_case_and_spacing:
             return [np.array(self._encode_text(text.decode()), "<u4") for text in texts]
         words = Words(texts, BETWEEN_SPACES)
-        numbers = self._remember(words.strings())
+        numbers = self._remember(words)
         starts = self._bounds[numbers]
         lengths = self._bounds[numbers + 1] - starts
         encoded = np.split(self._ids[ranges(starts, lengths)], bounds_of(lengths)[words.bounds[1:-1]])
@@ -93,22 +93,40 @@ class _Encoder:
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """Encode the words that are new, and give every word's place among those remembered."""
-        if self._words.nbytes + self._ids.nbytes + self._bounds.nbytes > _REMEMBERED_BYTES:
-            # Frequent words are met early, so the later half is the one to forget.
-            half = len(self._words) // 2
-            self._words, self._bounds = self._words[:half], self._bounds[: half + 1]
-            self._ids = self._ids[: self._bounds[-1]]
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        known = len(self._words)
-        ids, lengths = [self._ids], [np.diff(self._bounds)]
-        for new in batched(encoded.dictionary[known:].cast(pa.large_string()).to_pylist(), 256):
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new)))
-        self._words, self._ids, self._bounds = encoded.dictionary, np.concatenate(ids), bounds_of(np.concatenate(lengths))
-        return encoded.indices.to_numpy()[known:]
+    def _forget(self) -> None:
+        """Keep only entry 0, an empty word that equals no real one."""
+        self._words, self._ids, self._bounds = pa.array([b""], pa.large_binary()), np.empty(0, "<u4"), bounds_of([0])
+        self._slots = np.zeros(_SLOTS, np.int32)
+
+    def _remember(self, words: Words) -> np.ndarray:
+        """Every word's entry. A word's hash picks a slot, and if another word is there, it is encoded anew."""
+        if self._slots is None or self._words.nbytes + self._ids.nbytes + self._bounds.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        strings, slots = words.strings(), words.hashes().view(np.int64) & (_SLOTS - 1)
+        entries = self._slots[slots]
+        missing = np.flatnonzero(pc.not_equal(self._words.take(entries), strings).to_numpy(zero_copy_only=False))
+        new = strings.take(missing).dictionary_encode()
+        self._slots[slots[missing]] = entries[missing] = len(self._words) + new.indices.to_numpy()
+        ids, owners = self._encode_words(new.dictionary.cast(pa.large_string()))
+        self._words = pa.concat_arrays([self._words, new.dictionary])
+        self._bounds = np.append(self._bounds, len(self._ids) + np.bincount(owners, minlength=len(new.dictionary)).cumsum())
+        self._ids = np.append(self._ids, ids[np.argsort(owners, kind="stable")])
+        return entries
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these words, and the word of each id. Words of a-z alone go straight to the model."""
+        is_plain = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+        tokenize, ids, counts = self._tokenizer.model.tokenize, [], []
+        for word in words.filter(is_plain).to_pylist():
+            tokens = tokenize(word)
+            ids += [token.id for token in tokens]
+            counts.append(len(tokens))
+        owners, others = [np.repeat(np.flatnonzero(is_plain), counts)], np.flatnonzero(~is_plain)
+        for some in np.array_split(others, len(others) // 256 + 1):
+            encoding = self._tokenizer.encode(words.take(some).to_pylist(), is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            owners.append(some[encoding.word_ids])
+        return np.array(ids, "<u4"), np.concatenate(owners)
 
 
 def _cut_pieces(
