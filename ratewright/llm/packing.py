@@ -37,7 +37,8 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, rows_per_task: int =
     Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces of equal length are
     placed in an order that their ids fix, and repeated rows each get a place. A length that is null or
     outside 1 to ``capacity`` cannot be packed and gets nulls. Other columns are kept, unless they have
-    the names of the new ones. A frequent length is numbered in groups of about ``rows_per_task``.
+    the names of the new ones. A frequent length is numbered in groups, of about a thousandth of all
+    pieces but no more than ``rows_per_task``.
     """
     pieces = checkpoint(pieces)
     packable = F.col("length").between(1, capacity)
@@ -49,9 +50,9 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, rows_per_task: int =
     salt, number, place = (spare_name(pieces, name) for name in ("salt", "number", "place"))
     placements = pieces.sparkSession.createDataFrame(plan).select(F.struct("*").alias(place))
 
-    frequent = {length: -(-count // rows_per_task) for length, count in counts.items() if count > rows_per_task}
-    salts = F.map_from_arrays(F.lit([0, *frequent]), F.lit([1, *frequent.values()])).cast("map<long, long>")
-    groups = F.when(packable, F.coalesce(salts[F.col("length")], F.lit(1))).otherwise(1 << 30)
+    group_rows = min(sum(counts.values()) // 1000 + 1, rows_per_task)
+    salts = ",".join(str(counts.get(length, 0) // group_rows + 1) for length in range(capacity + 1))
+    groups = F.when(packable, F.split(F.lit(salts), ",").cast("array<long>")[F.col("length")]).otherwise(1 << 30)
     salted = pieces.withColumn(salt, F.pmod(F.xxhash64("doc_id", "piece"), groups))
     sizes = salted.where(packable).groupBy("length", salt).count()
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy(salt)) - F.col("count")
