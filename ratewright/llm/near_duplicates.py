@@ -109,10 +109,10 @@ class _Join:
         original_ids = originals.select(F.col("original_id").alias("doc_id"))
         texts = one_per_id(documents, text=text_bytes()).join(original_ids.hint("merge"), "doc_id", "left_semi")
         dealt = texts.mapInArrow(partial(_deal_segments, similarity, parts), "part long, keys array<int>, ids array<long>")
-        lone = dealt.groupBy("part").applyInArrow(_count_lone_segments, "doc_id long, even int, odd int")
-        lone = lone.groupBy("doc_id").agg(F.array(F.sum("even"), F.sum("odd")).alias("lone"))
-        counted = texts.join(lone.hint("merge"), "doc_id", "left")
-        screened = annotate(counted, partial(_screen, similarity), "n_shingles long, suspect boolean", F.col("lone"))
+        shared = dealt.groupBy("part").applyInArrow(_shared_segments, "doc_id long, odd boolean")
+        counts = shared.groupBy("doc_id").agg(F.array(F.count_if(~F.col("odd")), F.count_if("odd")).alias("shared"))
+        counted = texts.join(counts.hint("merge"), "doc_id", "left")
+        screened = annotate(counted, partial(_screen, similarity), "n_shingles long, suspect boolean", F.col("shared"))
         self._screened = checkpoint(screened.select("doc_id", "n_shingles", F.when(F.col("suspect"), F.col("text")).alias("text")))
         self._suspects = self._screened.where(F.col("text").isNotNull()).select("doc_id", "text")
         self.stars = checkpoint(self._stars(tile_bytes))
@@ -188,25 +188,25 @@ def _deal_segments(similarity: Similarity, parts: int, batches: Iterator[pa.Reco
                 )
 
 
-def _count_lone_segments(rows: pa.Table) -> pa.Table:
-    """How many of one part's segments each text has to itself, in its even and in its odd band."""
-    keys, owners = flat_values(rows["keys"])[0].to_numpy(), flat_values(rows["ids"])[0].dictionary_encode()
-    entries = keys.astype(np.int64) << 32 | owners.indices.to_numpy()
+def _shared_segments(rows: pa.Table) -> pa.Table:
+    """The text of each of one part's segments that another text has too, and whether its band is odd."""
+    keys, owners = flat_values(rows["keys"])[0].to_numpy(), flat_values(rows["ids"])[0]
+    entries = keys.astype(np.int64) << 32 | np.arange(len(keys))
     entries.sort()
     opens = changes(entries >> 32)
-    lone = entries[opens & np.roll(opens, -1)]
-    counts = np.bincount((lone & 0xFFFFFFFF) << 1 | (lone >> 32) & 1, minlength=2 * len(owners.dictionary))
-    even, odd = counts.astype(np.int32).reshape(-1, 2).T
-    return pa.table({"doc_id": owners.dictionary, "even": even, "odd": odd})
-
-
-def _screen(similarity: Similarity, texts: list[bytes], lone: pa.Array) -> tuple[list[int], list[bool]]:
-    sizes = list(map(len, similarity.shingle_sets(texts)))
-    suspect = [
-        any(counts is None or counts[band % 2] <= allowed for band, allowed in similarity.bands(size))
-        for size, counts in zip(sizes, lone.to_pylist())
-    ]
-    return sizes, suspect
+    shared = entries[~(opens & np.roll(opens, -1))] & 0xFFFFFFFF
+    return pa.table({"doc_id": owners.take(shared), "odd": keys[shared] % 2 == 1})
+
+
+def _screen(similarity: Similarity, texts: list[bytes], shared: pa.Array) -> tuple[list[int], list[bool]]:
+    """Each text's number of shingles, and whether it has few enough segments of its own to have a link."""
+
+    def is_suspect(shingles: np.ndarray, counts: list[int]) -> bool:
+        bands = similarity.bands(len(shingles))
+        return any(len(similarity.segment_keys(shingles, band)) - counts[band % 2] <= most for band, most in bands)
+
+    sets = similarity.shingle_sets(texts)
+    return list(map(len, sets)), [is_suspect(own, counts or [0, 0]) for own, counts in zip(sets, shared.to_pylist())]
 
 
 def _sketches(similarity: Similarity, texts: list[bytes]) -> tuple[list]:
