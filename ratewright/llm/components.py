@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.llm.frames import per_key
 from ratewright.session import checkpoint
 
 LINKS_PER_TASK = 500_000
@@ -34,7 +35,7 @@ def connected_components(links: DataFrame, *, links_per_task: int = LINKS_PER_TA
         members = checkpoint(dealt.mapInArrow(lambda batches: _contract(batches, 2 * links_per_task), _MEMBERS))
         if _are_stars(members):
             return members
-        parents = members.groupBy(F.col("doc_id").alias("component_id")).agg(F.min("component_id").alias("parent"))
+        parents = per_key(members, "doc_id", F.min("component_id")).toDF("component_id", "parent")
         grandparent = F.coalesce("parent", "component_id").alias("component_id")
         members = members.join(parents, "component_id", "left").select("doc_id", grandparent)
 

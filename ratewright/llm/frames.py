@@ -53,6 +53,15 @@ def one_per_id(documents: DataFrame, **values: Column) -> DataFrame:
     return identified.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(*chosen)
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates by ``key`` that are to be joined back to many rows.
+
+    Grouping by the key's hash as well puts a shuffle directly under the join. Without one on both
+    sides, adaptive execution cannot split a key that has a large share of the rows.
+    """
+    return rows.groupBy(key, F.hash(key).alias("key_hash")).agg(*aggregates).drop("key_hash")
+
+
 def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of bounded size with the code of its classes, which executors need not have."""
     pickled = cloudpickle.dumps(value)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ratewright.llm.arrays import changes, flat_values, list_array, slices
 from ratewright.llm.components import connected_components
-from ratewright.llm.frames import SHARD_BYTES, annotate, one_per_id, spare_name, text_bytes
+from ratewright.llm.frames import SHARD_BYTES, annotate, one_per_id, per_key, spare_name, text_bytes
 from ratewright.llm.parity import Similarity, bit_sketches, hamming_distances
 from ratewright.session import checkpoint
 
@@ -57,7 +57,9 @@ def near_duplicate_classes(
     if large.count():
         members = _with_class(large, classes, "doc_id")
         sizes = members.groupBy("star", "component_id").agg(F.sum("weight").alias("weight"))
-        main = sizes.groupBy("star").agg(
+        main = per_key(
+            sizes,
+            "star",
             F.max(F.struct("weight", "component_id"))["component_id"].alias("main"),
             F.ceil(F.max("weight") / tile_bytes).alias("main_blocks"),
             F.ceil((F.sum("weight") - F.max("weight")) / tile_bytes).alias("stray_blocks"),
@@ -101,7 +103,7 @@ class _Join:
         self._similarity = similarity
         digests = one_per_id(documents, digest=F.unhex(F.sha2(text_bytes(), 256)), n_bytes=F.length(text_bytes()))
         digests = checkpoint(digests)
-        originals = digests.groupBy("digest").agg(F.min("doc_id").alias("original_id"))
+        originals = per_key(digests, "digest", F.min("doc_id").alias("original_id"))
         self._copies = digests.join(originals, "digest").select("doc_id", "original_id")
         parts = (digests.agg(F.sum("n_bytes")).first()[0] or 0) // _TEXT_BYTES_PER_COUNT + 1
 
@@ -124,12 +126,12 @@ class _Join:
         sketched = annotate(self._suspects, partial(_sketches, self._similarity), sketch)
         sketches = checkpoint(sketched.select("doc_id", weight, F.posexplode("sketches").alias("band", "sketch")))
         segments = sketches.select("doc_id", "weight", "band", "sketch.spare", F.explode("sketch.keys").alias("key"))
-        holders = segments.groupBy("key").agg(F.count("*").alias("holders"), F.min("doc_id").alias("star"))
+        holders = per_key(segments, "key", F.count("*").alias("holders"), F.min("doc_id").alias("star"))
         commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("holders"), F.desc("key"))
         ranked = segments.join(holders.where(F.col("holders") > 1), "key").repartition("doc_id")
         ranked = ranked.withColumn("rank", F.row_number().over(commonest_first))
-        members = ranked.where(F.col("rank") > F.col("spare")).select("star", "doc_id", "weight").distinct()
-        sizes = members.groupBy("star").agg(F.ceil(F.sum("weight") / tile_bytes).alias("blocks"), F.count("*").alias("texts"))
+        members = checkpoint(ranked.where(F.col("rank") > F.col("spare")).select("star", "doc_id", "weight").distinct())
+        sizes = per_key(members, "star", F.ceil(F.sum("weight") / tile_bytes).alias("blocks"), F.count("*").alias("texts"))
         return members.join(sizes.where(F.col("texts") > 1), "star").drop("texts")
 
     def compare(self, tiles: DataFrame, *, every_link: bool = False) -> DataFrame:

@@ -35,7 +35,7 @@ from ratewright.llm.arrays import (
     ranges,
     slices,
 )
-from ratewright.llm.frames import SHARD_BYTES, annotate, one_per_id, text_bytes
+from ratewright.llm.frames import SHARD_BYTES, annotate, one_per_id, per_key, text_bytes
 from ratewright.llm.suffixes import common_prefixes, suffix_array
 
 MAX_LENGTH = 100_000
@@ -78,7 +78,7 @@ def remove_repeats(documents: DataFrame, *, min_bytes: int = 400, shard_bytes: i
     texts = one_per_id(documents, text=text_bytes())
 
     stretches = texts.mapInArrow(partial(_anchor_stretches, min_bytes), _STRETCHES)
-    shared = stretches.groupBy("anchor").agg(F.sum("uses").alias("corpus_uses")).where(F.col("corpus_uses") > 1)
+    shared = per_key(stretches, "anchor", F.sum("uses").alias("corpus_uses")).where(F.col("corpus_uses") > 1)
     suspect = F.sort_array(F.collect_list(F.struct("start", "windows", "anchor", "uses", "corpus_uses")))
     suspects = stretches.join(shared, "anchor").groupBy("doc_id").agg(suspect.alias("stretches"))
     passages = texts.join(suspects.hint("merge"), "doc_id").mapInArrow(partial(_cut_passages, min_bytes), _PASSAGES)
