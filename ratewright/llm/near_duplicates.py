@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewright.llm.arrays import changes, flat_values, list_array, slices
+from ratewright.llm.arrays import changes, flat_values, list_array, mix, slices
 from ratewright.llm.components import connected_components
 from ratewright.llm.frames import SHARD_BYTES, annotate, one_per_id, per_key, spare_name, text_bytes
 from ratewright.llm.parity import Similarity, bit_sketches, hamming_distances
@@ -32,6 +32,7 @@ TILE_BYTES = 1 << 20
 # A text yields less than one segment for every two bytes, which bounds what a counting task holds.
 _TEXT_BYTES_PER_COUNT = 16 << 20
 _TEXT_BYTES_PER_MESSAGE = 8 << 20
+_CROWD = 4
 _LEAST_WEIGHT = 1024
 
 
@@ -162,10 +163,7 @@ def _with_class(rows: DataFrame, classes: DataFrame, key: str) -> DataFrame:
 
 
 def _deal_segments(similarity: Similarity, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Deal segments to parts by the upper half of their keys, in lists that hold the lower half.
-
-    Its last bit tells a text's two bands apart. Keys that are confused only make a text a suspect.
-    """
+    """One row for each part and some megabytes of text. The last bit of a key tells a text's two bands apart."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy() + 1
         for message in slices(sizes, _TEXT_BYTES_PER_MESSAGE):
@@ -177,17 +175,27 @@ def _deal_segments(similarity: Similarity, parts: int, batches: Iterator[pa.Reco
                         owners.append(doc_id)
                         sketches.append(similarity.segment_keys(shingles, band) << 1 | band % 2)
             if sketches:
-                keys = np.concatenate(sketches)
-                routes = ((keys >> 32) % parts).astype(np.min_scalar_type(parts))
-                order = np.argsort(routes, kind="stable")
-                bounds = np.append(np.flatnonzero(changes(routes[order])), len(order))
-                yield pa.record_batch(
-                    {
-                        "part": routes[order[bounds[:-1]]].astype(np.int64),
-                        "keys": list_array(keys.astype(np.int32)[order], bounds),
-                        "ids": list_array(np.repeat(owners, list(map(len, sketches)))[order], bounds),
-                    }
-                )
+                yield _by_part(np.concatenate(sketches), np.repeat(owners, list(map(len, sketches))), parts)
+
+
+def _by_part(keys: np.ndarray, owners: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Deal keys by their upper halves into lists of their lower halves. Confusing two only makes a suspect.
+
+    The holders of a crowded key are known to share it, and are spread over all parts as key 0 or 1. One
+    of them also takes the key to its own part; if it is then counted twice, that too only makes a suspect.
+    """
+    ordered = np.sort(keys)
+    crowded = pc.index_in(keys, value_set=pa.array(ordered[_CROWD:][ordered[_CROWD:] == ordered[:-_CROWD]]))
+    holders = np.flatnonzero(crowded.is_valid().to_numpy(zero_copy_only=False))
+    others = np.delete(holders, np.unique(keys[holders], return_index=True)[1])
+    stand_ins = mix(owners[holders] + holders).view(np.int64) << 32 | keys[holders] & 1
+    keys, owners = np.append(np.delete(keys, others), stand_ins), np.append(np.delete(owners, others), owners[holders])
+
+    routes = ((keys >> 32) % parts).astype(np.min_scalar_type(parts))
+    order = np.argsort(routes, kind="stable")
+    bounds = np.append(np.flatnonzero(changes(routes[order])), len(order))
+    lists = {"keys": list_array(keys.astype(np.int32)[order], bounds), "ids": list_array(owners[order], bounds)}
+    return pa.record_batch({"part": routes[order[bounds[:-1]]].astype(np.int64), **lists})
 
 
 def _shared_segments(rows: pa.Table) -> pa.Table:
@@ -196,7 +204,7 @@ def _shared_segments(rows: pa.Table) -> pa.Table:
     entries = keys.astype(np.int64) << 32 | np.arange(len(keys))
     entries.sort()
     opens = changes(entries >> 32)
-    shared = entries[~(opens & np.roll(opens, -1))] & 0xFFFFFFFF
+    shared = entries[~(opens & np.roll(opens, -1)) | (entries >> 33 == 0)] & 0xFFFFFFFF
     return pa.table({"doc_id": owners.take(shared), "odd": keys[shared] % 2 == 1})
 
 
