@@ -7,6 +7,7 @@ and Beyond" (2014), in which a task contracts all the links that it holds and no
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,17 @@ def connected_components(links: DataFrame, *, links_per_task: int = LINKS_PER_TA
     """``doc_id`` and the smallest id reachable from it, as ``component_id``, for ids that reach a smaller one.
 
     ``links`` has two columns of ids. The number of rows never grows from pass to pass, and each pass is
-    checkpointed.
+    checkpointed. Fewer than ``links_per_task`` links are one task's work and need a single pass.
     """
     ends = [F.col(name).cast("long") for name in links.columns]
     members = links.select(F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("component_id"))
     members = checkpoint(members.where(F.col("doc_id") != F.col("component_id")))
     tasks = members.count() // links_per_task + 1
+    contract = partial(_contract, 2 * links_per_task)
+    if tasks == 1:
+        return checkpoint(members.coalesce(1).mapInArrow(contract, _MEMBERS))
     while True:
-        dealt = members.repartition(tasks, F.pmod(F.xxhash64("doc_id"), F.lit(tasks * tasks)))
-        members = checkpoint(dealt.mapInArrow(lambda batches: _contract(batches, 2 * links_per_task), _MEMBERS))
+        members = checkpoint(members.repartition(tasks, "doc_id").mapInArrow(contract, _MEMBERS))
         if _are_stars(members):
             return members
         parents = per_key(members, "doc_id", F.min("component_id")).toDF("component_id", "parent")
@@ -46,7 +49,7 @@ def _are_stars(members: DataFrame) -> bool:
     return ends.groupBy("node").agg((F.bool_or("points") & (F.count("*") > 1)).alias("inner")).where("`inner`").count() == 0
 
 
-def _contract(batches: Iterator[pa.RecordBatch], most_links: int) -> Iterator[pa.RecordBatch]:
+def _contract(most_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a bounded number of links at a time by stars that connect the same ids."""
     held, count = [], 0
     for batch in batches:
