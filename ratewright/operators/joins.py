@@ -8,6 +8,25 @@ from pyspark.sql import functions as F
 from ratewright.operators.fills import carry_forward
 from ratewright.operators.timeline import Timeline
 
+# Up to this many ids are named one by one in a scan's filter.
+_MAX_LISTED_IDS = 500
+
+
+def restricted_to(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``rows`` that equal a row of ``groups`` in all its columns. ``groups`` is read several times.
+
+    The range of each column, and the ids in the first if they are few, become filters on the scan,
+    which can then skip files and row groups by their statistics.
+    """
+    ids, *_ = names = groups.columns
+    ranges = (F.struct(F.min(name), F.max(name)) for name in names)
+    distinct_ids, *bounds = groups.agg(F.approx_count_distinct(ids), *ranges).first()
+    for name, (least, greatest) in zip(names, bounds):
+        rows = rows.where(F.col(name).between(F.lit(least), F.lit(greatest)))
+    if distinct_ids <= _MAX_LISTED_IDS:
+        rows = rows.where(F.col(ids).isin(groups.agg(F.collect_set(ids)).first()[0]))
+    return rows.join(groups, names, "left_semi").select(*rows.columns)
+
 
 def join_per_series(rows: DataFrame, per_series: DataFrame, spread_by: str, salts: int = 16) -> DataFrame:
     """Left-join one row per series onto many rows per series.

@@ -73,6 +73,13 @@ def revision_values(revisions: DataFrame, catalogue: Catalogue) -> DataFrame:
     return revisions.selectExpr(*PANEL_KEY, *(f"{name}.value AS {name}" for name in catalogue.measures))
 
 
+def known_on(daily: DataFrame, catalogue: Catalogue, start: date, today: date) -> DataFrame:
+    """Limit daily values as :func:`feed_observations` limits observations: today has rates but no prices yet."""
+    day = F.col("obs_date")
+    closed = {name: F.when(day < today, F.col(name)) for name in catalogue.of_kind(MARKET).measures}
+    return daily.where(day.between(start, today)).withColumns(closed)
+
+
 def side_by_side(observations: DataFrame, catalogue: Catalogue) -> DataFrame:
     """One row per series and observed day and one column per instrument, null where it has no value."""
     return revision_values(newest_side_by_side(observations, catalogue), catalogue)

@@ -23,11 +23,6 @@ def keep_newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) ->
     return newest.select(*key, "_newest.*").select(*rows.columns)
 
 
-def replace_groups(stored: DataFrame, groups: DataFrame, rows: DataFrame) -> DataFrame:
-    """Drop the stored rows that match a row of ``groups`` in all its columns, and add ``rows``."""
-    return stored.join(groups, groups.columns, "left_anti").unionByName(rows)
-
-
 def split_rejected(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Separate the staged rows that can be stored from the distinct ones that lack the target."""
     return staged.where(F.isnotnull(TARGET)), staged.where(F.isnull(TARGET)).distinct()
@@ -56,12 +51,6 @@ def net_writes(staged: DataFrame) -> DataFrame:
     )
 
 
-def unlike_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that are not stored with the very same measures. Writing only those spares whole partitions."""
-    new, old = (side.withColumn("_measures", F.struct(*MEASURES)) for side in (rows, stored))
-    return new.join(old, [*PANEL_KEY, "_measures"], "left_anti").drop("_measures")
-
-
 def writes_at(rows: DataFrame, moment: datetime) -> DataFrame:
     """Rows with unique keys, in the form of :func:`net_writes`, all written at ``moment``."""
     return rows.select(

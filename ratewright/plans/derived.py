@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ratewright.operators.upsert import replace_groups
+from ratewright.session import checkpoint
 from ratewright.sources.tables import ParquetTable
 
 
@@ -17,8 +17,5 @@ def refresh_groups(
 
     The columns of ``touched`` identify a group, and ``compute`` must treat each group on its own.
     """
-
-    def recomputed(stored: DataFrame, groups: DataFrame) -> DataFrame:
-        return replace_groups(stored, groups, compute(source.read().join(groups, groups.columns, "left_semi")))
-
-    target.merge(touched.distinct(), recomputed)
+    groups = checkpoint(touched.distinct())
+    target.merge(groups, lambda _stored, _groups: compute(source.read_groups(groups)), on=groups.columns)

@@ -18,6 +18,9 @@ from ratewright.sources.store import Store
 TODAY = date(2025, 11, 6)
 HISTORY_START = TODAY - HISTORY
 
+# Names the store of the next query that runs a job. Unless it is set, each gets a new one in the shared folder.
+STORE_SETTING = "spark.ratewright.queryStore"
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A landed Parquet table."""
@@ -35,8 +38,8 @@ def panel_features(spark: SparkSession, data_dir: str, *, keep_unlabelled: bool
 
 
 def empty_store(spark: SparkSession) -> Store:
-    """A new store without tables."""
-    return Store.at(spark, new_workspace(spark))
+    """The store for one query's job: a new one, or the one that the session names."""
+    return Store.at(spark, spark.conf.get(STORE_SETTING, None) or new_workspace(spark))
 
 
 def store_with_panel(spark: SparkSession, data_dir: str) -> Store:

@@ -13,7 +13,9 @@ from ratewright.operators import observations, panel, rates
 from ratewright.operators.features import with_return_and_volatility
 from ratewright.operators.fills import fill_three_ways
 from ratewright.operators.timeline import INSTRUMENT_DAYS, INSTRUMENT_QUOTES
+from ratewright.plans.collection import unstored_feed
 from ratewright.queries.context import HISTORY_START, TODAY, read
+from ratewright.session import checkpoint
 from ratewright.sources.instruments import MARKET, RATE, Catalogue
 from ratewright.sources.landing import Landing
 
@@ -23,9 +25,10 @@ log = logging.getLogger(__name__)
 def scan_market_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named close of every market instrument and finished day of the last fifteen years."""
     quotes, markets = _quotes(spark, data_dir, HISTORY_START, TODAY)
-    if silent := observations.instruments_without_data(quotes, markets):
+    closes = checkpoint(observations.newest_per_day(quotes).drop("fetched_at", "arrival_id"))
+    if silent := observations.instruments_without_data(closes, markets):
         log.warning("No quotes have landed for %s", silent)
-    return observations.named(observations.newest_per_day(quotes), markets, "close_price")
+    return observations.named(closes, markets, "close_price")
 
 
 def scan_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +51,8 @@ def incremental_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def held_back_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series with new observations that today's collection cannot extend, and the codes they wait for."""
     feed = Landing(spark, data_dir).feed()
-    marks = panel.high_water_marks(read(spark, data_dir, "macro_panel"))
-    pending = panel.pending_days(observations.daily_values(feed, end=TODAY), marks, TODAY)
+    marks = checkpoint(panel.high_water_marks(read(spark, data_dir, "macro_panel")))
+    pending = panel.pending_days(observations.daily_values(unstored_feed(feed, marks, TODAY), end=TODAY), marks, TODAY)
     return panel.missing_instruments(pending, feed.catalogue)
 
 

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.operators.observations import feed_observations
-from ratewright.queries.context import HISTORY_START, TODAY, empty_store
+from ratewright.queries.context import TODAY, empty_store
 from ratewright.schemas import AUDIT
 from ratewright.sources.landing import Landing
 from ratewright.streaming import panel, quotes, serving
@@ -14,7 +13,7 @@ from ratewright.streaming import panel, quotes, serving
 def stream_panel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel that the streams of quotes and rates build up, features and all, in an empty store."""
     feed, store = Landing(spark, data_dir).feed_stream(), empty_store(spark)
-    panel.refresh_from_feed(feed_observations(feed, HISTORY_START, TODAY), feed.catalogue, store)
+    panel.refresh_from_feed(feed, store, TODAY)
     return store.panel.read().drop(*AUDIT)
 
 

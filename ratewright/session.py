@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -33,14 +34,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which outlives any executor.
 
-    Only a local session may leave it unset; it is then given a temporary folder.
+    Only a local session may leave it unset; it then uses a folder in its own warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="ratewright-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -57,6 +58,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:
+    """Run independent jobs or file operations at once, as each alone leaves cores or connections idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session wants after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

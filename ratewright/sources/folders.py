@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
+from functools import partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ratewright.session import side_by_side
+
 # What Spark puts into an output folder beside the data.
 _BOOKKEEPING = ("_SUCCESS", "_temporary", ".spark-staging*")
 
@@ -55,13 +59,16 @@ class Folder:
         if target.exists() or not files.rename(path, target._resolve()[1]):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
-    def move_into(self, target: Folder) -> None:
-        """Move the files that ``target`` lacks into it. So a move that was cut short can be repeated."""
-        if not target.exists():
+    def move_into(self, target: Folder, only: Collection[str] | None = None) -> None:
+        """Move all files, or ``only`` some, unless ``target`` has them. So an interrupted move can be repeated."""
+        if only is None and not target.exists():
             self.rename(target)
             return
-        for name in set(self.names()) - set(target.names()):
-            (self / name).rename(target / name)
+        files, path = target._resolve()
+        files.mkdirs(path)
+        names = set(self.names()) - set(target.names())
+        waiting = names if only is None else names.intersection(only)
+        side_by_side(self.spark, (partial((self / name).rename, target / name) for name in waiting))
 
     def is_complete(self) -> bool:
         """Whether Spark finished writing this folder."""

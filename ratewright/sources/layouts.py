@@ -15,7 +15,9 @@ _WRITERS_PER_PARTITION = 8
 
 
 class Layout(ABC):
-    """A partition column on which rows with the same key agree."""
+    """A partition column, computed from the column ``source``, on which rows with the same key agree."""
+
+    source: str
 
     @property
     @abstractmethod
@@ -37,33 +39,35 @@ class Layout(ABC):
 class Years(Layout):
     """For tables that change by date: an update then rewrites recent rows only."""
 
+    source: str = "obs_date"
+
     @property
     def column(self) -> str:
         return "obs_year"
 
     def value(self) -> Column:
-        return F.year("obs_date")
+        return F.year(self.source)
 
 
 @dataclass(frozen=True)
 class Weeks(Layout):
-    """For logs, by the week of their ``time`` column. Weeks are counted from 1970."""
+    """For logs, by the week of the time in ``source``. Weeks are counted from 1970."""
 
-    time: str
+    source: str
 
     @property
     def column(self) -> str:
         return "week_no"
 
     def value(self) -> Column:
-        return F.floor(F.unix_date(F.col(self.time).cast("date")) / 7).cast("int")
+        return F.floor(F.unix_date(F.col(self.source).cast("date")) / 7).cast("int")
 
 
 @dataclass(frozen=True)
 class Buckets(Layout):
-    """For tables that change by ``key``, no value of which has many rows. The column's name records ``count``."""
+    """For tables that change by ``source``, no value of which has many rows. The column's name records ``count``."""
 
-    key: str
+    source: str
     count: int
 
     @property
@@ -71,14 +75,14 @@ class Buckets(Layout):
         return f"bucket_of_{self.count}"
 
     def value(self) -> Column:
-        return F.pmod(F.hash(self.key), F.lit(self.count))
+        return F.pmod(F.hash(self.source), F.lit(self.count))
 
     def distribute(self, rows: DataFrame, spread_by: str) -> DataFrame:
-        """Reuse a shuffle by ``key`` where possible.
+        """Reuse a shuffle by ``source`` where possible.
 
         Buckets use the hash that shuffles use. So if their count divides that of the shuffle
         partitions, each of those lies in one bucket, and rows computed per key need no second shuffle.
         """
         if shuffle_partitions(rows.sparkSession) % self.count == 0:
-            return rows.repartition(self.key)
+            return rows.repartition(self.source)
         return super().distribute(rows, spread_by)

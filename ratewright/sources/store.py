@@ -3,27 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ratewright.schemas import FEATURE_ROWS, PANEL, PANEL_KEY, RUN_KEY, RUNS, STAGED_ROWS, TARGET
+from ratewright.schemas import FEATURE_ROWS, HORIZON_ROWS, PANEL, PANEL_KEY, RUN_KEY, RUNS, STAGED_ROWS, TARGET
+from ratewright.session import side_by_side
 from ratewright.sources.folders import Folder
-from ratewright.sources.layouts import Buckets, Years
-from ratewright.sources.tables import ParquetTable
+from ratewright.sources.layouts import Buckets, Layout, Years
+from ratewright.sources.tables import ROWS_PER_FILE, ParquetTable
 
 DEFAULT_BUCKETS = 8
 
 
 @dataclass(frozen=True)
 class Store:
-    """A folder of tables. Those kept by series or run have ``buckets`` partitions, a number fixed for their life."""
+    """A folder of tables. Those kept by series or run have ``buckets`` partitions, a number fixed for their life.
+
+    ``rows_per_file`` bounds what a correction of one row has to write again.
+    """
 
     root: Folder
     buckets: int = DEFAULT_BUCKETS
+    rows_per_file: int = ROWS_PER_FILE
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> Store:
@@ -32,7 +36,7 @@ class Store:
 
     def below(self, *names: str) -> Store:
         """A store in a subfolder of this one."""
-        return Store(self.root / "/".join(names), self.buckets)
+        return replace(self, root=self.root / "/".join(names))
 
     @property
     def panel(self) -> ParquetTable:
@@ -42,7 +46,12 @@ class Store:
     @property
     def features(self) -> ParquetTable:
         """The panel with indicators and labels."""
-        return self.table_by_series("features", FEATURE_ROWS, PANEL_KEY)
+        return self.features_for(HORIZON_ROWS)
+
+    def features_for(self, horizon: int) -> ParquetTable:
+        """The features whose label looks ``horizon`` rows ahead."""
+        name = "features" if horizon == HORIZON_ROWS else f"features_{horizon}_ahead"
+        return self.table_by_series(name, FEATURE_ROWS, PANEL_KEY)
 
     @property
     def runs(self) -> ParquetTable:
@@ -56,24 +65,24 @@ class Store:
 
     def save_all(self, results: Mapping[str, DataFrame]) -> None:
         """Replace one folder per name with its rows. The writes run side by side, as small ones leave cores idle."""
-        with ThreadPoolExecutor() as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(rows.sparkSession)(Folder.save), self.root / name, rows)
-                for name, rows in results.items()
-            ]
-        for write in writes:
-            write.result()
+        side_by_side(self.root.spark, (partial((self.root / name).save, rows) for name, rows in results.items()))
+
+    def table(
+        self, name: str, schema: StructType, key: tuple[str, ...], layout: Layout, required: tuple[str, ...] = ()
+    ) -> ParquetTable:
+        """A table in this store."""
+        return ParquetTable(self.root / name, schema, key, layout, required, self.rows_per_file)
 
     def table_by_year(
         self, name: str, schema: StructType, key: tuple[str, ...], required: tuple[str, ...] = ()
     ) -> ParquetTable:
         """A table in this store whose key includes ``obs_date``."""
-        return ParquetTable(self.root / name, schema, key, Years(), required)
+        return self.table(name, schema, key, Years(), required)
 
     def table_by_series(self, name: str, schema: StructType, key: tuple[str, ...]) -> ParquetTable:
         """A table in this store whose key includes ``series_id``."""
-        return ParquetTable(self.root / name, schema, key, Buckets("series_id", self.buckets))
+        return self.table(name, schema, key, Buckets("series_id", self.buckets))
 
     def table_by_run(self, name: str, schema: StructType, key: tuple[str, ...] = RUN_KEY) -> ParquetTable:
         """A table in this store whose key includes ``run_id``."""
-        return ParquetTable(self.root / name, schema, key, Buckets("run_id", self.buckets))
+        return self.table(name, schema, key, Buckets("run_id", self.buckets))

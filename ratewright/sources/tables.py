@@ -1,31 +1,39 @@
 """Keyed, partitioned Parquet tables that a job can change and be stopped while doing so.
 
 A table is plain Parquet that any engine can read. Parquet has no constraints and no transactions, so
-a change is first written to a hidden folder inside the table, checked there, marked ready and only
-then published. :meth:`ParquetTable.open` finishes a publication that was cut short. A table has one
+a change is checked, written once to a hidden folder inside the table, marked ready and then published
+by renaming. :meth:`ParquetTable.open` finishes a publication that was cut short. A table has one
 writer at a time.
+
+Stored files are never deleted. Those that a change supersedes are kept in the hidden ``_retired``
+folder, for the table's owner to restore from or to expire.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType, StringType, StructType
 
+from ratewright.operators.joins import restricted_to
 from ratewright.schemas import extended
-from ratewright.session import checkpoint
+from ratewright.session import checkpoint, side_by_side
 from ratewright.sources.folders import Folder, ScratchFolder, no_rows
 from ratewright.sources.layouts import Layout
 
 log = logging.getLogger(__name__)
 
+ROWS_PER_FILE = 500_000
+RETIRED = "_retired"
+
 # Names inside a table's staging folders.
 _STAGE_PREFIX = "_staged-"
-_ROWS, _REPLACES, _READY, _PUBLISHED = "rows", "replaces", "ready", "published"
+_ROWS, _RETIRES, _READY, _PUBLISHED = "rows", "retires", "ready", "published"
+_FILE = "_file"
 
 
 class ConstraintError(ValueError):
@@ -45,6 +53,7 @@ class ParquetTable:
     key: tuple[str, ...]
     layout: Layout
     required: tuple[str, ...] = ()
+    rows_per_file: int = ROWS_PER_FILE
 
     def open(self, initial: DataFrame | None = None) -> ParquetTable:
         """Prepare for writing: finish an interrupted change, and fill an absent table with ``initial``."""
@@ -64,32 +73,51 @@ class ParquetTable:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The table's rows, or those in ``partitions``. An absent table is empty."""
-        if self._unfinished():
-            raise UnfinishedChangeError(f"{self.folder.path} is half changed; let its job finish or run it again")
-        if not any(partitions is None or value in partitions for value in self.partitions()):
-            return no_rows(self.folder.spark, self.schema)
-        rows = self.folder.load(self._stored_schema())
-        if partitions is not None:
-            rows = rows.where(F.col(self.layout.column).isin(*partitions))
-        return rows.drop(self.layout.column)
+        return self._scan(partitions).drop(_FILE)
+
+    def read_groups(self, groups: DataFrame) -> DataFrame:
+        """The rows that equal a row of ``groups`` in all its columns. ``groups`` is read several times."""
+        return self._scan_matching(groups, groups.columns).drop(_FILE)
 
     def replace(self, rows: DataFrame) -> int:
         """Replace every file of the table, whatever schema it had, and return the new number of rows."""
-        return self._commit(rows, replaces=self.partitions())
+        folders = (f"{self.layout.column}={value}" for value in self.partitions())
+        return self._commit(rows, [f"{name}/{file}" for name in folders for file in (self.folder / name).names()])
 
     def append(self, rows: DataFrame) -> int:
         """Add rows whose keys are known to be new, and return their number. No stored file is rewritten."""
-        return self._commit(rows, replaces=[])
+        return self._commit(rows, retires=[])
 
     def insert_missing(self, rows: DataFrame) -> int:
         """Add the rows whose keys are not stored yet, and return their number."""
-        rows, touched = self._locate(rows.select(*self.schema.names))
-        return self.append(rows.join(self.read(touched), list(self.key), "left_anti"))
+        if self.partitions():
+            rows = checkpoint(rows.select(*self.schema.names))
+            rows = rows.join(self._scan_matching(rows, self.key), list(self.key), "left_anti")
+        return self.append(rows)
+
+    def merge(
+        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], on: Sequence[str] = ()
+    ) -> None:
+        """Replace the rows that match ``batch``, in the key or in ``on``, with ``combine(those rows, batch)``.
+
+        New keys are appended, and only the files that hold a changed or dropped row are rewritten.
+        """
+        if not self.partitions():
+            self.append(combine(self.read(), batch))
+            return
+        batch = checkpoint(batch)
+        matched = checkpoint(self._scan_matching(batch, on or self.key))
+        combined = checkpoint(combine(matched.drop(_FILE), batch).select(*self.schema.names).to(self.schema))
+        self._check(combined)
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``batch`` touches with ``combine(their rows, batch)``."""
-        batch, touched = self._locate(batch)
-        self._commit(combine(self.read(touched), batch), replaces=touched)
+        def without(rows: DataFrame, others: DataFrame) -> DataFrame:
+            left, right = (side.withColumn("_row", F.struct(*self.schema.names)) for side in (rows, others))
+            return left.join(right, [*self.key, "_row"], "left_anti").drop("_row")
+
+        files = [file for (file,) in without(matched, combined).select(_FILE).distinct().collect()]
+        is_rewritten = F.col(_FILE).isin(files)
+        bystanders = self._scan_files(files).join(matched, list(self.key), "left_anti")
+        self._commit(without(combined, matched.where(~is_rewritten)).unionByName(bystanders), files, is_checked=True)
 
     def register(self, database: str, name: str) -> None:
         """Make the table visible to SQL as ``database.name``. Call it again to add newer partitions."""
@@ -107,35 +135,50 @@ class ParquetTable:
         stages = (self.folder / name for name in self.folder.names() if name.startswith(_STAGE_PREFIX))
         return [stage for stage in stages if (stage / _READY).exists()]
 
-    def _locate(self, batch: DataFrame) -> tuple[DataFrame, list[int]]:
-        """``batch``, computed once, and the existing partitions that it touches."""
-        existing, partition = self.partitions(), self.layout.value()
-        if not existing:
-            return batch, []
-        batch = checkpoint(batch)
-        touched = batch.where(partition.isin(existing)).select(partition).distinct()
-        return batch, [value for (value,) in touched.collect()]
-
-    def _commit(self, rows: DataFrame, replaces: list[int]) -> int:
+    def _scan(self, partitions: Collection[int] | None) -> DataFrame:
+        """Rows with the name of their file, relative to the table."""
+        if self._unfinished():
+            raise UnfinishedChangeError(f"{self.folder.path} is half changed; let its job finish or run it again")
+        if not any(partitions is None or value in partitions for value in self.partitions()):
+            return no_rows(self.folder.spark, extended(self.schema, **{_FILE: StringType()}))
+        rows, partition = self.folder.load(self._stored_schema()), self.layout.column
+        if partitions is not None:
+            rows = rows.where(F.col(partition).isin(*partitions))
+        file = F.concat(F.lit(f"{partition}="), partition, F.lit("/"), "_metadata.file_name")
+        return rows.select(*self.schema.names, file.alias(_FILE))
+
+    def _scan_matching(self, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Skip the partitions that ``batch`` has no row for, and by their statistics most other files."""
+        touched = None
+        if self.layout.source in batch.columns:
+            touched = [value for (value,) in batch.select(self.layout.value()).distinct().dropna().collect()]
+        return restricted_to(self._scan(touched), batch.select(*on))
+
+    def _scan_files(self, files: list[str]) -> DataFrame:
+        reader = self.folder.spark.read.schema(self.schema)
+        paths = [(self.folder / file).path for file in files]
+        return reader.parquet(*paths) if paths else no_rows(self.folder.spark, self.schema)
+
+    def _commit(self, rows: DataFrame, retires: list[str], *, is_checked: bool = False) -> int | None:
         stage = ScratchFolder(self.folder, _STAGE_PREFIX)
         try:
-            self._arranged(rows).write.partitionBy(self.layout.column).parquet((stage / _ROWS).path)
-            count = self._check((stage / _ROWS).load(self._stored_schema()))
-            for value in replaces:
-                (stage / _REPLACES / f"{self.layout.column}={value}").touch()
+            writer = self._arranged(rows).write.option("maxRecordsPerFile", self.rows_per_file)
+            writer.partitionBy(self.layout.column).parquet((stage / _ROWS).path)
+            count = None if is_checked else self._check((stage / _ROWS).load(self._stored_schema()))
+            side_by_side(self.folder.spark, ((stage / _RETIRES / file).touch for file in retires))
         except BaseException:
             stage.remove()
             raise
-        # From here on the staged rows may be the only copy, so a failure must leave them in place.
+        # From here on the staged rows are needed to finish the change, so a failure must leave them in place.
         (stage / _READY).touch()
         self._publish(stage)
         stage.remove()
         return count
 
-    def _check(self, staged: DataFrame) -> int:
+    def _check(self, rows: DataFrame) -> int:
         is_incomplete = F.array_contains(F.array(*map(F.isnull, self.key + self.required)), True)
         keys, repeated, incomplete = (
-            staged.groupBy(*self.key)
+            rows.groupBy(*self.key)
             .agg(F.count("*").alias("rows"), F.max(is_incomplete).alias("is_incomplete"))
             .agg(F.count("*"), F.count_if(F.col("rows") > 1), F.count_if("is_incomplete"))
             .first()
@@ -148,22 +191,16 @@ class ParquetTable:
         return keys
 
     def _publish(self, stage: Folder) -> None:
-        """Put staged rows into the table. Repeating any part of this is harmless."""
-        staged = [name for name in (stage / _ROWS).names() if "=" in name]
-        replaced = (stage / _REPLACES).names()
-        if replaced:
-            writer = (stage / _ROWS).load(self._stored_schema()).write.partitionBy(self.layout.column)
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, mode="overwrite")
-            # A dynamic overwrite passes over partitions that lost all their rows.
-            for name in set(replaced) - set(staged):
-                (self.folder / name).save(no_rows(self.folder.spark, self.schema))
-        else:
-            for name in staged:
+        """Retire the superseded files and bring in the staged ones. Repeating any part of this is harmless."""
+        for name in (stage / _RETIRES).names():
+            (self.folder / name).move_into(self.folder / RETIRED / name, only=(stage / _RETIRES / name).names())
+        for name in (stage / _ROWS).names():
+            if "=" in name:
                 (stage / _ROWS / name).move_into(self.folder / name)
         (stage / _READY).rename(stage / _PUBLISHED)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Typed rows with their partition, sorted so that file statistics let readers skip by key."""
+        """Typed rows with their partition, sorted so that each file holds a narrow range of keys."""
         typed = self.layout.distribute(rows.select(*self.schema.names), spread_by=self.key[0]).to(self.schema)
         partitioned = typed.withColumn(self.layout.column, self.layout.value())
         return partitioned.sortWithinPartitions(self.layout.column, *self.key)

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, TimestampNTZType
 
 from ratewright.operators import upsert
-from ratewright.operators.observations import newest_side_by_side, revision_values
-from ratewright.operators.panel import integrate
+from ratewright.operators.observations import feed_observations, known_on, newest_side_by_side, revision_values
+from ratewright.operators.panel import HISTORY, integrate
 from ratewright.plans.collection import utc_now
 from ratewright.plans.features import refresh_features
 from ratewright.schemas import COLLECTED_MEASURES, MEASURE_ROWS, PANEL_KEY, TARGET, extended, struct
 from ratewright.session import checkpoint
-from ratewright.sources.instruments import Catalogue
+from ratewright.sources.landing import Feed
 from ratewright.sources.store import Store
 from ratewright.streaming.runner import for_each_batch, merge_newest
 
@@ -27,31 +27,43 @@ _VERSION = ("staged_at", "last_batch_id")
 VERSIONED_PANEL = extended(MEASURE_ROWS, last_batch_id=LongType(), staged_at=TimestampNTZType())
 
 
-def refresh_from_feed(
-    observations: DataFrame, catalogue: Catalogue, store: Store, clock: Callable[[], datetime] = utc_now
-) -> None:
-    """Keep the panel and the features equal to what a batch load of all observations so far would give.
+def refresh_from_feed(feed: Feed, store: Store, today: date, clock: Callable[[], datetime] = utc_now) -> None:
+    """Keep the panel and the features equal to what a batch load on ``today`` would give.
 
     One day's instruments can arrive in different batches, and a late value corrects the days that
     were filled without it. So the job keeps each day's newest observations in ``revisions``, and
-    builds the series that a batch touches from those again.
+    builds the series that a batch touches from those again. Today's prices wait there too, and enter
+    the panel on a later day even if no file has landed since. The panel starts fifteen years before
+    the job's first run.
     """
     revisions = store.table_by_year("revisions", REVISIONS, PANEL_KEY).open()
     panel = store.panel.open()
+    started, finished = (store.root / "feed_days" / name for name in ("started", "finished"))
+    (started / today.isoformat()).touch()
+    first_run = date.fromisoformat(started.names()[0])
+    built_for = max(map(date.fromisoformat, finished.names()), default=first_run)
 
     def newest_of(stored: DataFrame, new: DataFrame) -> DataFrame:
         newest = [F.max(name).alias(name) for name in COLLECTED_MEASURES]
         return stored.unionByName(new).groupBy(*PANEL_KEY).agg(*newest)
 
-    def refresh(batch: DataFrame) -> None:
-        touched = checkpoint(batch.select("series_id").distinct())
-        revisions.merge(newest_side_by_side(batch, catalogue), newest_of)
-        daily = revision_values(revisions.read(), catalogue).join(touched, "series_id", "left_semi")
-        changes = upsert.unlike_stored(integrate(daily), panel.read())
-        panel.merge(upsert.writes_at(changes, clock()), upsert.apply_writes)
+    def rebuild(days: DataFrame) -> None:
+        touched = checkpoint(days.select("series_id").distinct())
+        daily = revision_values(revisions.read_groups(touched), feed.catalogue)
+        rows = integrate(known_on(daily, feed.catalogue, first_run - HISTORY, today))
+        panel.merge(upsert.writes_at(rows, clock()), upsert.apply_writes)
         refresh_features(store, touched)
 
-    for_each_batch(observations, store, "panel_from_feed", refresh)
+    def take_in(batch: DataFrame) -> None:
+        days = checkpoint(newest_side_by_side(batch, feed.catalogue))
+        revisions.merge(days, newest_of)
+        rebuild(days)
+
+    if built_for < today:
+        held_over = revisions.read(range(built_for.year, today.year + 1))
+        rebuild(held_over.where(F.col("obs_date").between(built_for, today)))
+    for_each_batch(feed_observations(feed), store, "panel_from_feed", take_in)
+    (finished / today.isoformat()).touch()
 
 
 def refresh_from_panel_rows(rows: DataFrame, store: Store) -> None:

@@ -13,7 +13,6 @@ from ratewright.schemas import RUN_KEY, doubles, extended, struct
 from ratewright.session import checkpoint
 from ratewright.sources.layouts import Weeks
 from ratewright.sources.store import Store
-from ratewright.sources.tables import ParquetTable
 from ratewright.streaming.runner import for_each_batch, merge_newest
 
 _RUN = struct(series_id=LongType(), run_id=LongType())
@@ -49,7 +48,7 @@ def answer_as_they_arrive(
     A request that is delivered again has its old time, so only the weeks that a batch touches are
     searched for earlier answers.
     """
-    answered = ParquetTable(store.root / "advice_log", ADVICE_LOG, ("request_id",), Weeks("requested_at")).open()
+    answered = store.table("advice_log", ADVICE_LOG, ("request_id",), Weeks("requested_at")).open()
     outlooks = checkpoint(advice.published_outlooks(history))
 
     def answer(batch: DataFrame) -> None:

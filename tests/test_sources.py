@@ -111,11 +111,10 @@ def test_the_shared_folder_is_the_one_that_the_cluster_names():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
 
 
-def test_a_local_session_without_a_shared_folder_is_given_one(tmp_path, monkeypatch):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    session = MagicMock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    session.sparkContext.master = "local[8]"
-    assert [shared_folder(session)] == [str(folder) for folder in tmp_path.iterdir()]
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse():
+    session = MagicMock(**{"sparkContext.getCheckpointDir.return_value": None})
+    session.conf, session.sparkContext.master = {"spark.sql.warehouse.dir": "file:/warehouse"}, "local[8]"
+    assert shared_folder(session) == "file:/warehouse/_checkpoints"
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
