@@ -23,8 +23,10 @@ from ratewright.session import shuffle_partitions
 # Histories up to this many rows are never cut. A session can change it with the setting.
 UNCUT_ROWS_SETTING = "spark.ratewright.uncutHistoryRows"
 UNCUT_ROWS = 50_000
-# Bounds the cut points, and with them the block summaries, whatever the size of the data.
-MAX_CUTS = 8191
+# Blocks are no larger than this, however large the table.
+MAX_BLOCK_ROWS = 4_000_000
+# Cut points enter the plan and block summaries are broadcast. This many cover four trillion rows.
+MAX_CUTS = 1_000_000
 # The fewest sampled rows per block that give blocks of similar size.
 _SAMPLES_PER_BLOCK = 64
 _EXACT_TIMES = {
@@ -44,20 +46,16 @@ class Blocks:
 
     @classmethod
     def cut(cls, rows: DataFrame, timeline: Timeline, shortest: int = 1) -> Blocks:
-        """Drop copies among ``rows`` and cut the long histories.
-
-        Every block but the last of its history has at least ``shortest`` rows.
-        """
-        block_rows = _block_rows(rows, timeline)
-        if block_rows is None:
-            # Even with its copies no history is long, so the window's shuffle can serve to drop them.
-            return cls(rows.repartition(*timeline.keys).distinct().withColumn(BLOCK, _uncut()), timeline)
-        return cls(rows.distinct().withColumn(BLOCK, _block_number(rows, timeline, block_rows, shortest)), timeline)
+        """Cut the long histories, and drop copies in the shuffle that brings each block together."""
+        number = _block_number(rows, timeline, shortest)
+        if number is None:
+            return cls(_gathered(rows, timeline).withColumn(BLOCK, F.lit(None).cast("int")), timeline)
+        return cls(_gathered(rows.withColumn(BLOCK, number), _within_blocks(timeline)), timeline)
 
     @property
     def within(self) -> Timeline:
         """The rows of one block."""
-        return Timeline((*self.timeline.keys, BLOCK), self.timeline.order)
+        return _within_blocks(self.timeline)
 
     @property
     def across(self) -> Timeline:
@@ -83,17 +81,21 @@ def over_trailing_rows(
 ) -> DataFrame:
     """Apply a window ``operator`` that looks at most ``lookback`` rows back. Copies count once.
 
-    Each block borrows the last rows of the block before it, and drops them from its result.
+    Each block borrows the last rows of the block before it, and drops them from its result. Those are
+    picked before they are shuffled, so the whole table is shuffled only once.
     """
-    blocks = Blocks.cut(rows, timeline, shortest=lookback)
+    number = _block_number(rows, timeline, lookback)
+    if number is None:
+        return operator(_gathered(rows, timeline), timeline)
+    numbered, within = rows.withColumn(BLOCK, number), _within_blocks(timeline)
     borrowed = (
-        blocks.rows.where(F.col(BLOCK).isNotNull())
-        .withColumn("_from_end", F.row_number().over(blocks.within.backward))
+        numbered.where(F.col(BLOCK).isNotNull())
+        .withColumn("_from_end", F.dense_rank().over(within.backward))
         .where(F.col("_from_end") <= lookback)
         .withColumn(BLOCK, F.col(BLOCK) + 1)
     )
-    padded = blocks.rows.unionByName(borrowed, allowMissingColumns=True)
-    return operator(padded, blocks.within).where(F.col("_from_end").isNull()).drop(BLOCK, "_from_end")
+    padded = _gathered(numbered.unionByName(borrowed, allowMissingColumns=True), within)
+    return operator(padded, within).where(F.col("_from_end").isNull()).drop(BLOCK, "_from_end")
 
 
 def with_positions(rows: DataFrame, timeline: Timeline) -> DataFrame:
@@ -107,22 +109,30 @@ def with_positions(rows: DataFrame, timeline: Timeline) -> DataFrame:
     )
 
 
-def _uncut() -> Column:
-    return F.lit(None).cast("int")
+def _within_blocks(timeline: Timeline) -> Timeline:
+    return Timeline((*timeline.keys, BLOCK), timeline.order)
+
+
+def _gathered(rows: DataFrame, timeline: Timeline) -> DataFrame:
+    return rows.repartition(*timeline.keys).distinct()
 
 
-def _block_number(rows: DataFrame, timeline: Timeline, block_rows: float, shortest: int) -> Column:
-    """An expression for the number of cut points that sort before a row of a cut history.
+def _block_number(rows: DataFrame, timeline: Timeline, shortest: int) -> Column | None:
+    """An expression for the number of cut points that sort before a row of a cut history, if any is cut.
 
-    The cut points enter the plan as a constant, so a task that is run again assigns the same blocks.
+    Every block but the last of its history has at least ``shortest`` distinct rows. The cut points
+    enter the plan as a constant, so a task that is run again assigns the same blocks.
     """
+    block_rows = _block_rows(rows, timeline)
+    if block_rows is None:
+        return None
     points = _cut_points(rows, timeline, block_rows, shortest)
     place, history = F.struct(*points.columns), F.xxhash64(*timeline.keys)
     count, cut_histories, points_json = points.agg(
         F.count("*"), F.collect_set(history), F.to_json(F.sort_array(F.collect_list(place)), _EXACT_TIMES)
     ).first()
     if not count:
-        return _uncut()
+        return None
     cuts = F.from_json(F.lit(points_json), ArrayType(points.schema), _EXACT_TIMES)
     return F.when(history.isin(cut_histories), _count_below(cuts, count, place))
 
@@ -134,15 +144,20 @@ def _block_rows(rows: DataFrame, timeline: Timeline) -> float | None:
     if not total:
         return None
     half_a_task = total / shuffle_partitions(spark) / 2
-    harmless = max(half_a_task, int(spark.conf.get(UNCUT_ROWS_SETTING, str(UNCUT_ROWS))))
+    harmless = min(max(half_a_task, int(spark.conf.get(UNCUT_ROWS_SETTING, str(UNCUT_ROWS)))), 4 * MAX_BLOCK_ROWS)
+    if longest <= harmless:
+        return None
     # Blocks are smaller than that, because hashing may put several of them into one task.
-    return max(harmless / 4, total / MAX_CUTS) if longest > harmless else None
+    block_rows = harmless / 4
+    if total / block_rows > MAX_CUTS:
+        raise ValueError(f"{total} rows would need more than {MAX_CUTS} blocks; process fewer series at a time")
+    return block_rows
 
 
 def _cut_points(rows: DataFrame, timeline: Timeline, block_rows: float, shortest: int) -> DataFrame:
     """The sort keys of the rows that end a block.
 
-    The sample and the limit decide only where blocks end; any choice gives the same results. Taking
+    The sample decides only where blocks end; any choice gives the same results. Taking
     every stride-th distinct sampled row leaves at least that many rows between two cuts.
     """
     stride = max(shortest, _SAMPLES_PER_BLOCK)
@@ -153,8 +168,6 @@ def _cut_points(rows: DataFrame, timeline: Timeline, block_rows: float, shortest
         .withColumn("_rank", F.row_number().over(timeline.forward))
         .where(F.col("_rank") % stride == 0)
         .drop("_rank")
-        .orderBy(F.xxhash64(*places.columns))
-        .limit(MAX_CUTS)
     )
 
 
