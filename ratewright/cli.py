@@ -14,23 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.model import scoring
 from ratewright.model.settings import Architecture, Schedule, Training
-from ratewright.operators import advice, browse, runs
-from ratewright.operators.observations import feed_observations
+from ratewright.operators import advice, audits, browse, runs
 from ratewright.operators.panel import HISTORY
 from ratewright.operators.samples import GLOBAL_SCALED, WINDOW_SCALED
 from ratewright.plans import collection, publishing
-from ratewright.plans.backtest import Backtest
+from ratewright.plans.backtest import Backtest, compare_spans
 from ratewright.plans.cycle import run_cycle
 from ratewright.plans.features import rebuild_features, upsert_and_refresh
-from ratewright.plans.training import train_per_series, train_shared
+from ratewright.plans.training import SHARED_WEIGHTS, saved_models, train_per_series, train_shared
+from ratewright.queries.context import STORE_SETTING
 from ratewright.queries.index import all_queries
-from ratewright.schemas import PANEL, TENSORS
+from ratewright.schemas import HORIZON_ROWS, PANEL, WINDOW_ROWS
 from ratewright.session import build_session
 from ratewright.sources import exchange
 from ratewright.sources.database import DatabaseTable, as_panel
 from ratewright.sources.folders import Folder
 from ratewright.sources.landing import READ_OPTIONS, Landing
 from ratewright.sources.store import DEFAULT_BUCKETS, Store
+from ratewright.sources.tables import ParquetTable
 from ratewright.streaming import panel as panel_streams
 from ratewright.streaming import quotes as quote_streams
 from ratewright.streaming import serving as serving_streams
@@ -70,7 +71,14 @@ class Call:
     @property
     def training(self) -> Training:
         """The model settings."""
-        return Training(Architecture(*self.args.widths), Schedule(max_epochs=self.args.epochs), seed=self.args.seed)
+        architecture, schedule = Architecture(*self.args.widths), Schedule(max_epochs=self.args.epochs)
+        span = {name: value for name, value in vars(self.args).items() if name in ("window_rows", "horizon_rows")}
+        return Training(architecture, schedule, seed=self.args.seed, **span)
+
+    @property
+    def features(self) -> ParquetTable:
+        """The stored features with the horizon asked for."""
+        return self.store.features_for(self.args.horizon_rows)
 
     @property
     def rule(self) -> advice.AdviceRule:
@@ -98,11 +106,13 @@ STORE = (
 )
 TODAY = date_option("--today", "the day to run for; today in UTC unless given", default=collection.utc_now().date())
 FROM_STORED = option("--from-stored", "continue from each series' last stored values", action="store_true")
-MODEL = (
+HORIZON = option("--horizon-rows", "how many rows ahead the label looks", type=int, default=HORIZON_ROWS)
+NETWORK = (
     option("--widths", "widths of both LSTMs and the dense layer", type=int, nargs=3, default=()),
     option("--epochs", "the most epochs to train for", type=int, default=Schedule.max_epochs),
     option("--seed", "seed of initial weights, shuffling and dropout", type=int, default=Training.seed),
 )
+MODEL = (*NETWORK, option("--window-rows", "how many rows a network reads", type=int, default=WINDOW_ROWS), HORIZON)
 DESIGN = option("--design", "how samples are scaled and labelled", choices=sorted(DESIGNS), default=GLOBAL_SCALED.name)
 MODEL_NAME = option("name", "folder under the store's models/; training in it again resumes")
 RULE = (
@@ -186,24 +196,25 @@ def upsert(call: Call) -> collection.UpsertReport:
 
 @command(
     *STORE,
+    HORIZON,
     option("--source", "Parquet panel to read instead of the store's"),
     option("--target", "feature table to replace instead of the store's"),
 )
 def features(call: Call) -> str:
     """Rebuild the feature table from the panel."""
-    panel, target = call.store.panel.open().read(), call.store.features
+    panel, target = call.store.panel.open().read(), call.features
     if call.args.source:
         panel = call.spark.read.schema(PANEL).parquet(call.args.source).select(*PANEL.names)
     if call.args.target:
         target = replace(target, folder=Folder(call.spark, call.args.target))
-    return f"Wrote {rebuild_features(panel, target)} rows"
+    return f"Wrote {rebuild_features(panel, target, call.args.horizon_rows)} rows"
 
 
 @command(*STORE, *MODEL, DESIGN, MODEL_NAME)
 def train(call: Call) -> DataFrame:
     """Train one forecaster per series on the stored features."""
     output = call.store.below("models", call.args.name)
-    models = train_per_series(call.store.features.read(), DESIGNS[call.args.design], output, call.training)
+    models = train_per_series(call.features, DESIGNS[call.args.design], output, call.training)
     return models.select("series_id", "train_samples", "val_samples", "epochs", "best_epoch")
 
 
@@ -211,7 +222,8 @@ def train(call: Call) -> DataFrame:
 def train_one_for_all(call: Call) -> str:
     """Train a single forecaster on the stored features of all series."""
     output = call.store.below("models", call.args.name)
-    train_shared(WINDOW_SCALED.samples(call.store.features.read()), output, call.training)
+    samples = WINDOW_SCALED.samples(call.features.read(), call.args.window_rows, call.args.horizon_rows)
+    train_shared(samples, output, call.training)
     return f"Saved {(output.root / 'weights').path}"
 
 
@@ -226,10 +238,23 @@ def backtest(call: Call) -> DataFrame:
     """Train, evaluate and publish one run per series from the stored features."""
     trained_at = datetime.combine(call.args.today, call.args.at)
     job = Backtest(call.store, DESIGNS[call.args.design], trained_at, call.training)
-    predictions = job.run(call.store.features.read())
+    predictions = job.run(call.features)
     return predictions.select("series_id", "run_id", "pairs", "rmse", "mae", "r2_score").distinct()
 
 
+def _span(text: str) -> tuple[int, int]:
+    window, horizon = map(int, text.split("x"))
+    return window, horizon
+
+
+@command(*STORE, TODAY, *NETWORK, option("spans", "windows and horizons, such as 60x7 30x14", type=_span, nargs="+"))
+def compare(call: Call) -> DataFrame:
+    """Back-test every series under several windows and horizons, and choose each horizon's window."""
+    trained_at = collection.cycle_moment(call.args.today)
+    compared = compare_spans(call.store.panel.read(), call.args.spans, call.store, trained_at, call.training)
+    return compared.select("series_id", "window_size", "forecast_days", "rmse", "baseline_rmse", "is_chosen")
+
+
 @command(*LANDING, *STORE, TODAY, FROM_STORED, *MODEL)
 def cycle(call: Call) -> DataFrame:
     """Collect, rebuild the features, train and publish."""
@@ -247,9 +272,30 @@ def publish(call: Call) -> str:
 
 @command(*STORE, option("weights", "Parquet table of a saved network"))
 def forecast(call: Call) -> DataFrame:
-    """Forecast each series' next seven prices with a saved network."""
-    network = scoring.load_network(call.spark.read.schema(TENSORS).parquet(call.args.weights))
-    return publishing.publish_forecasts(call.store.panel.read(), network, call.store)
+    """Forecast each series' next prices with one saved network."""
+    weights = call.spark.read.schema(SHARED_WEIGHTS).parquet(call.args.weights)
+    network, (window, horizon) = scoring.load_network(weights), weights.select("window_size", "forecast_days").first()
+    prices = scoring.forecast(call.store.panel.read(), network, window or WINDOW_ROWS, horizon or HORIZON_ROWS)
+    return publishing.publish_forecasts(prices, call.store)
+
+
+@command(*STORE, option("models", "folder in the store that train or backtest wrote, such as models/weekly"))
+def forecast_each(call: Call) -> DataFrame:
+    """Forecast each series' next prices with its own saved model and scaler."""
+    models = saved_models(call.store.below(call.args.models))
+    if not models.partitions():
+        raise FileNotFoundError(f"No models are saved in {models.folder.path}")
+    prices = scoring.forecast_per_series(call.store.panel.read(), models.read())
+    return publishing.publish_forecasts(prices, call.store).drop("scaled_features")
+
+
+@command(*STORE)
+def audit(call: Call) -> str:
+    """Check the published run documents, and how their forecasts turned out."""
+    history, output = call.store.runs.read(), call.store.below("audit")
+    accuracy = audits.shown_forecast_errors(history, call.store.panel.read())
+    output.save_all({"documents": audits.audit_documents(history), "forecast_accuracy": accuracy})
+    return f"Saved {output.root.path}"
 
 
 @command(*LANDING, *STORE, *RULE, option("--live", "use stored forecasts instead of runs", action="store_true"))
@@ -314,11 +360,10 @@ def _stream(call: Call, table: str) -> DataFrame:
     return call.landing.stream(table, call.args.files_per_batch)
 
 
-@command(*LANDING, *STORE, BATCH_SIZE)
+@command(*LANDING, *STORE, TODAY, BATCH_SIZE)
 def stream_feed(call: Call) -> DataFrame:
     """Bring the panel and the features up to date with newly landed quotes and rates."""
-    feed = call.landing.feed_stream(call.args.files_per_batch)
-    panel_streams.refresh_from_feed(feed_observations(feed), feed.catalogue, call.store)
+    panel_streams.refresh_from_feed(call.landing.feed_stream(call.args.files_per_batch), call.store, call.args.today)
     return browse.coverage(call.store.panel.read())
 
 
@@ -374,9 +419,15 @@ def queries(_: Call) -> str:
     return "\n".join(f"{name}: {function.__doc__}" for name, function in all_queries().items())
 
 
-@command(option("name", "the query", choices=sorted(all_queries()), metavar="name"), LANDING[0])
+@command(
+    option("name", "the query", choices=sorted(all_queries()), metavar="name"),
+    LANDING[0],
+    option("--keep-in", "new folder for the tables of a query that runs a job"),
+)
 def query(call: Call) -> DataFrame:
     """Run a ready-made query on landed Parquet tables."""
+    if call.args.keep_in:
+        call.spark.conf.set(STORE_SETTING, call.args.keep_in)
     return all_queries()[call.args.name](call.spark, call.args.landing)
 
 

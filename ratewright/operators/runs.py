@@ -29,7 +29,13 @@ def data_ranges(rows: DataFrame) -> DataFrame:
     return rows.groupBy("series_id").agg(data_range.alias("data_range"))
 
 
-def run_documents(pairs: DataFrame, series_facts: DataFrame, trained_at: datetime) -> DataFrame:
+def run_documents(
+    pairs: DataFrame,
+    series_facts: DataFrame,
+    trained_at: datetime,
+    window: int = WINDOW_ROWS,
+    horizon: int = HORIZON_ROWS,
+) -> DataFrame:
     """Pack each run's priced pairs, oldest first, into a document with its settings and scores.
 
     ``series_facts`` gives each series' ``data_range``, and ``train_data_count`` and
@@ -52,8 +58,8 @@ def run_documents(pairs: DataFrame, series_facts: DataFrame, trained_at: datetim
             {
                 "trained_date": F.lit(trained_at.isoformat()),
                 "model_type": F.lit(MODEL_TYPE),
-                "window_size": F.lit(WINDOW_ROWS),
-                "forecast_days": F.lit(HORIZON_ROWS),
+                "window_size": F.lit(window),
+                "forecast_days": F.lit(horizon),
                 "predicted_rates": F.col("points.predicted"),
                 "actual_rates": F.col("points.actual"),
                 "dates": F.col("points.date"),
@@ -87,6 +93,11 @@ def horizon_rates() -> Column:
     return tail(F.col("predicted_rates"), HORIZON_ROWS).alias("horizon_rates")
 
 
+def trained_day() -> Column:
+    """The day on which a run was published; null unless ``trained_date`` begins with a real date."""
+    return parse_date(F.substring("trained_date", 1, 10))
+
+
 def default_rate() -> Column:
     """The text with which the advice form's rate is filled in: the first of ``horizon_rates``."""
     return fixed_decimals(F.get("horizon_rates", 0), 2).alias("default_rate")
@@ -98,7 +109,7 @@ def scorecard() -> list[Column]:
         fixed_decimals(F.col("rmse"), 2).alias("rmse_text"),
         fixed_decimals(F.col("r2_score"), 4).alias("r2_text"),
         F.coalesce(F.nullif("model_type", F.lit("")), F.lit(MODEL_TYPE)).alias("model_name"),
-        month_day_label(parse_date(F.substring("trained_date", 1, 10))).alias("trained_label"),
+        month_day_label(trained_day()).alias("trained_label"),
     ]
 
 

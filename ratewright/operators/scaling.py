@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ratewright.functions.numeric import min_max_scale
 from ratewright.operators.timeline import SERIES_DAYS
-from ratewright.schemas import FEATURES, LABEL
+from ratewright.schemas import FEATURES, LABEL, doubles, struct
 
 # A computed feature whose range is no larger than this is constant but for floating-point error.
 NOISE = 1e-9
 
+# A fitted scaler: the least and greatest value of each model input, and then of the label.
+RANGES = ArrayType(struct(**doubles("min_value", "max_value")))
+_SCALED = (*FEATURES, LABEL)
+
 
 def scale_series(rows: DataFrame, columns: Sequence[str], *, fit_on: Column | None = None) -> DataFrame:
     """Scale ``columns`` by their range in the series, or in its rows for which ``fit_on`` holds.
@@ -30,30 +35,37 @@ def scale_series(rows: DataFrame, columns: Sequence[str], *, fit_on: Column | No
     return rows.withColumns(ranges).withColumns(scaled).select(*rows.columns)
 
 
-def scaled_vector(columns: Sequence[str]) -> Column:
-    """An array of computed ``columns``, each scaled by its range in the series.
+def series_ranges() -> Column:
+    """The ``RANGES`` of each row's whole series."""
+    return _ranges(lambda aggregate: aggregate.over(SERIES_DAYS.whole))
+
+
+def scaled_vector(values: Column, ranges: Column) -> Column:
+    """The model's inputs, each scaled by its range.
 
     One function over the array stands in for an expression per column, whose code would be too long
     for the JVM to compile.
     """
-    series = SERIES_DAYS.whole
-    bounds = F.array(*(F.array(F.min(name).over(series), F.max(name).over(series)) for name in columns))
-    return F.zip_with(F.array(*columns), bounds, lambda value, ends: min_max_scale(value, ends[0], ends[1], NOISE))
+    of_inputs = F.slice(ranges, 1, len(FEATURES))
+    return F.zip_with(values, of_inputs, lambda x, ends: min_max_scale(x, ends["min_value"], ends["max_value"], NOISE))
 
 
 def fit_scalers(features: DataFrame) -> DataFrame:
-    """The least and greatest value of each model input and of the label, one row per series and column.
+    """The :func:`scaler_rows` of these features."""
+    return scaler_rows(features.groupBy("series_id").agg(_ranges(lambda aggregate: aggregate).alias("ranges")))
 
-    ``feature_pos`` is the column's place among the inputs, and null for the label.
-    """
-    positions = {name: position for position, name in enumerate(FEATURES)} | {LABEL: None}
-    ranges = (
-        F.struct(
-            F.lit(name).alias("feature_name"),
-            F.lit(position).cast("int").alias("feature_pos"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
-        )
-        for name, position in positions.items()
+
+def scaler_rows(fitted: DataFrame) -> DataFrame:
+    """Each series' ``ranges``, a row per column. ``feature_pos`` is its place among the inputs; null for the label."""
+    place = F.col("pos")
+    return fitted.select("series_id", F.posexplode("ranges")).select(
+        "series_id",
+        F.lit(list(_SCALED))[place].alias("feature_name"),
+        F.when(place < len(FEATURES), place).alias("feature_pos"),
+        "col.*",
     )
-    return features.groupBy("series_id").agg(F.array(*ranges).alias("ranges")).select("series_id", F.inline("ranges"))
+
+
+def _ranges(scoped: Callable[[Column], Column]) -> Column:
+    ends = ((scoped(F.min(name)).alias("min_value"), scoped(F.max(name)).alias("max_value")) for name in _SCALED)
+    return F.array(*(F.struct(*pair) for pair in ends))
