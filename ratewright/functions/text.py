@@ -32,9 +32,19 @@ def is_blank(text: Column) -> Column:
 
 
 def fixed_decimals(value: Column, places: int) -> Column:
-    """A finite number as plain text with ``places`` decimals, halves away from zero; else null."""
-    # Adding zero turns a negative zero into a positive one.
-    return F.when(is_finite(value), F.format_string(f"%.{places}f", value + 0.0))
+    """A finite number as plain text with 1 to 8 decimals, true halves away from zero; else null.
+
+    Java rounds a double's shortest decimal form, which takes 1400.145 up although the stored value lies
+    below the half. Here the fraction is split into its upper and lower bits, each of which can be
+    multiplied by a power of ten without error.
+    """
+    size, scale = F.abs(value), 10**places
+    lower_bits = size % 2.0**-32
+    upper_part, lower_part = (size % 1 - lower_bits) * scale, lower_bits * scale
+    digits = F.floor(upper_part) + (lower_part >= 0.5 - upper_part % 1).cast("long")
+    whole = size - size % 1 + (digits == scale).cast("double")
+    sign = F.when(value < 0, "-").otherwise("")
+    return F.when(is_finite(value), F.format_string(f"%s%.0f.%0{places}d", sign, whole, digits % scale))
 
 
 def month_day_label(day: Column) -> Column:

@@ -20,9 +20,9 @@ WAIT, NOW, NEUTRAL, REJECTED = "wait", "now", "neutral", "rejected"
 REQUEST_KEY = ("request_id", "series_id")
 ANSWER = ("advice", "reason", "min_rate", "max_rate", "avg_rate", "amount", "day_number", "best_date")
 
-# The arguments are the lowest, highest and mean rate, the amount, the best date and the dollars.
+# The arguments are the lowest, highest and mean rate, the amount, the best date, the dollars and the best day.
 _MESSAGES = {
-    WAIT: "Wait: the rate should fall to %1$s on %5$s, saving %4$s won per %6$s dollars.",
+    WAIT: "Wait: the rate should fall to %1$s on day %7$s (%5$s), saving %4$s won per %6$s dollars.",
     NOW: "Exchange now: the rate should average %3$s, and waiting costs %4$s won per %6$s dollars.",
     NEUTRAL: "Exchange whenever it suits you: the rate should stay from %1$s to %2$s.",
     "bad_rate": "Enter the current rate as a number other than zero.",
@@ -102,7 +102,7 @@ def answers(requests: DataFrame, outlooks: DataFrame, rule: AdviceRule = AdviceR
 def messages(given: DataFrame, rule: AdviceRule = AdviceRule()) -> DataFrame:
     """Put :func:`answers` into the words that a traveller is shown."""
     figures = [fixed_decimals(F.col(name), 2) for name in ("min_rate", "max_rate", "avg_rate", "amount")]
-    facts = [*figures, F.col("best_date").cast("string"), F.lit(f"{rule.dollars:.15g}")]
+    facts = [*figures, F.col("best_date").cast("string"), F.lit(f"{rule.dollars:.15g}"), "day_number"]
     outcome = F.coalesce("reason", "advice")
     options = (F.when(outcome == name, F.format_string(text, *facts)) for name, text in _MESSAGES.items())
     return given.select(*REQUEST_KEY, "advice", F.coalesce(*options).alias("message"))

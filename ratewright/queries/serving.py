@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewright.operators import advice, runs
+from ratewright.operators import advice, audits, runs
 from ratewright.plans import publishing
 from ratewright.plans.collection import cycle_moment
 from ratewright.queries.context import TODAY, empty_store, read
@@ -64,6 +64,16 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.dashboard(runs.require_runs(_history(spark, data_dir)), TODAY)
 
 
+def audit_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run document's scores computed again, its flaws, and the earlier document that it repeats."""
+    return audits.audit_documents(_history(spark, data_dir))
+
+
+def published_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the forecasts that the dashboard showed turned out, per series and day ahead."""
+    return audits.shown_forecast_errors(_history(spark, data_dir), read(spark, data_dir, "macro_panel"))
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every advice request, parsed, with the reason to reject it if there is one."""
     outlooks = advice.published_outlooks(_history(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from ratewright.queries.evaluation_sql import ALIGN_PREDICTIONS, FORECAST_METRICS
 from ratewright.queries.feed_sql import TODAY
-from ratewright.schemas import FEATURES
+from ratewright.schemas import FEATURES, RUNS
 
 
 def _tail(values: str, length: int) -> str:
@@ -10,7 +10,8 @@ def _tail(values: str, length: int) -> str:
 
 
 def _decimals(value: str, places: int) -> str:
-    digits = f"floor(abs({value}) * 1e{places} + 0.5) / 1e{places}"
+    """``printf`` rounds the exact value, but takes a true half to the even digit unless it is nudged."""
+    digits = f"abs({value}) + if(abs({value}) * {2 ** (places + 1)} % 2 = 1, 1e-{places + 1}, 0)"
     return f"if(isfinite({value}), if({value} < 0, '-', '') || printf('%.{places}f', {digits}), NULL)"
 
 
@@ -104,6 +105,54 @@ SELECT run_id, series_id, len(horizon_rates)::INT AS horizon_days, list_min(rate
 FROM (SELECT *, {_USABLE_RATES} AS rates FROM ({_RUNS}))
 """
 
+_RUN_DAY = _real_date("left(trained_date, 10)")
+
+AUDIT_RUN_HISTORY = f"""
+WITH scores AS (
+    SELECT run_id, count(*) AS pairs, sqrt(avg((actual - predicted) ** 2)) AS recomputed_rmse,
+        avg(abs(actual - predicted)) AS recomputed_mae,
+        CASE WHEN pairs = 1 THEN NULL WHEN min(actual) = max(actual) THEN (recomputed_mae = 0)::DOUBLE
+            ELSE 1 - avg((actual - predicted) ** 2) / var_pop(actual) END AS recomputed_r2
+    FROM (SELECT run_id, unnest(actual_rates) AS actual, unnest(predicted_rates) AS predicted FROM run_history)
+    WHERE isfinite(actual) AND isfinite(predicted) GROUP BY run_id
+)
+SELECT run_id, series_id, coalesce(pairs, 0) AS pairs, recomputed_rmse, recomputed_mae, recomputed_r2,
+    if(isfinite(rmse - recomputed_rmse), rmse - recomputed_rmse, NULL) AS rmse_gap,
+    if(isfinite(r2_score - recomputed_r2), r2_score - recomputed_r2, NULL) AS r2_gap,
+    nullif(min(run_id) OVER (PARTITION BY {", ".join(RUNS.names[1:])}), run_id) AS duplicate_of,
+    list_filter([
+        if({_RUN_DAY} IS NULL, 'undated', NULL),
+        if(len(predicted_rates) > 0, NULL, 'empty'),
+        if([coalesce(len(predicted_rates), 0), coalesce(len(actual_rates), 0), coalesce(len(dates), 0)]
+            = [test_data_count, test_data_count, test_data_count], NULL, 'unequal_lengths'),
+        if(len(list_filter(list_concat(predicted_rates, actual_rates), lambda x: isfinite(x) IS NOT TRUE)) > 0,
+            'bad_rates', NULL),
+        if(isfinite(rmse) AND isfinite(r2_score), NULL, 'bad_metrics')
+    ], lambda finding: finding IS NOT NULL) AS findings
+FROM run_history LEFT JOIN scores USING (run_id)
+"""
+
+PUBLISHED_FORECAST_ACCURACY = f"""
+WITH shown AS (
+    SELECT series_id, {_RUN_DAY} AS run_day, horizon_rates FROM ({_RUNS}) WHERE run_day IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY series_id, run_day ORDER BY trained_date DESC, run_id DESC) = 1
+), forecasts AS (
+    SELECT series_id, run_day, unnest(horizon_rates) AS forecast,
+        generate_subscripts(horizon_rates, 1)::INT AS day_number
+    FROM shown
+), errors AS (
+    SELECT forecasts.series_id, day_number, later.usd_krw - earlier.usd_krw AS baseline_error,
+        if(baseline_error IS NULL, NULL, later.usd_krw - forecast) AS miss
+    FROM forecasts
+    ASOF LEFT JOIN macro_panel earlier ON forecasts.series_id = earlier.series_id AND run_day > earlier.obs_date
+    LEFT JOIN macro_panel later ON forecasts.series_id = later.series_id AND run_day + day_number - 1 = later.obs_date
+    WHERE isfinite(forecast)
+)
+SELECT series_id, day_number, count(*) AS forecasts, count(miss) AS settled, avg(miss) AS mean_error,
+    avg(abs(miss)) AS mae, sqrt(avg(miss ** 2)) AS rmse, sqrt(avg(baseline_error ** 2)) AS baseline_rmse
+FROM errors GROUP BY ALL
+"""
+
 _PARSED_REQUESTS = f"""
 SELECT request_id, series_id, requested_at, {_real_date("day")} AS parsed_date,
     if(regexp_full_match(rate, '-?[0-9]*[.]?[0-9]+([eE][-+]?[0-9]+)?') AND isfinite(try_cast(rate AS DOUBLE)),
@@ -161,8 +210,8 @@ EXCHANGE_ADVICE = f"SELECT request_id, series_id, {_ANSWER} FROM ({_advised(_AGA
 
 ADVICE_MESSAGES = f"""
 SELECT request_id, series_id, advice, CASE coalesce(reason, advice)
-    WHEN 'wait' THEN 'Wait: the rate should fall to ' || {_decimals("min_rate", 2)} || ' on ' || best_date
-        || ', saving ' || {_decimals("amount", 2)} || ' won per 100 dollars.'
+    WHEN 'wait' THEN 'Wait: the rate should fall to ' || {_decimals("min_rate", 2)} || ' on day ' || day_number
+        || ' (' || best_date || '), saving ' || {_decimals("amount", 2)} || ' won per 100 dollars.'
     WHEN 'now' THEN 'Exchange now: the rate should average ' || {_decimals("avg_rate", 2)}
         || ', and waiting costs ' || {_decimals("amount", 2)} || ' won per 100 dollars.'
     WHEN 'neutral' THEN 'Exchange whenever it suits you: the rate should stay from ' || {_decimals("min_rate", 2)}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import date, datetime
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,13 @@ def test_decimals_go_away_from_zero_at_halves_and_have_no_separators(evaluate):
     assert evaluate(lambda x: text.fixed_decimals(x, 2), "double", cases) == list(cases.values())
 
 
+@pytest.mark.parametrize("places", [2, 4])
+def test_decimals_round_the_stored_value_and_not_its_shortest_form(evaluate, places):
+    values = [1400.145, 0.99995, 9.999, 5e-324, 2.0**52 + 1, *(n / (2 * 10**places) for n in range(4000))]
+    exact = [str(Decimal(value).quantize(Decimal(10) ** -places, ROUND_HALF_UP)) for value in values]
+    assert evaluate(lambda x: text.fixed_decimals(x, places), "double", values) == exact
+
+
 def test_timestamps_keep_an_hour_that_the_session_zone_skips(evaluate, configure):
     configure("spark.sql.session.timeZone", "America/New_York")
     moments = [datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2, 30, 1, 120000)]

@@ -48,7 +48,7 @@ def test_threshold_and_amount_are_settings(spark, outlooks):
     worded = advice.messages(advice.answers(requests(spark, "1400", "1401"), outlooks, rule), rule)
     assert column(worded, "message", "request_id") == [
         "Exchange whenever it suits you: the rate should stay from 1395.00 to 1405.00.",
-        "Wait: the rate should fall to 1395.00 on 2025-11-08, saving 1500.00 won per 250 dollars.",
+        "Wait: the rate should fall to 1395.00 on day 3 (2025-11-08), saving 1500.00 won per 250 dollars.",
     ]
 
 
