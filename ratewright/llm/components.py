@@ -46,7 +46,8 @@ def connected_components(links: DataFrame, *, links_per_task: int = LINKS_PER_TA
 def _are_stars(members: DataFrame) -> bool:
     """Whether every id that points to another does so once, and nothing points to it."""
     ends = members.selectExpr("stack(2, doc_id, true, component_id, false) AS (node, points)")
-    return ends.groupBy("node").agg((F.bool_or("points") & (F.count("*") > 1)).alias("inner")).where("`inner`").count() == 0
+    nodes = ends.groupBy("node").agg(F.bool_or("points").alias("points"), F.count("*").alias("links"))
+    return nodes.where(F.col("points") & (F.col("links") > 1)).count() == 0
 
 
 def _contract(most_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -71,7 +71,7 @@ class FmIndex:
         sampled = order % SAMPLE_STEP == 0
         self._sampled, self._samples = _Bits(sampled), order[sampled]
 
-    def occurrences(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def occurrences(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
         """The phrase's number and the position, for every occurrence of the given slices of ``symbols``."""
         first, last = self._search(symbols + 1, starts, lengths)
         return np.repeat(np.arange(len(starts)), last - first), self._locate(ranges(first, last - first))

@@ -129,7 +129,8 @@ class _Index:
             rows = np.repeat(np.arange(len(counts)), windows)
             starts = words.bounds[rows] + bands.stride * ranges(0, windows)
             ends = np.minimum(starts + 2 * bands.stride, (words.bounds[:-1] + counts)[rows])
-            hashed = np.column_stack([rows, starts, ends])[known_before[ends] - known_before[starts] >= bands.least_shared]
+            promising = known_before[ends] - known_before[starts] >= bands.least_shared
+            hashed = np.column_stack([rows, starts, ends])[promising]
             for some in slices([2 * bands.stride * bands.factors.size] * len(hashed), _HASHES_AT_ONCE):
                 places = np.minimum(hashed[some, 1:2] + np.arange(2 * bands.stride), hashed[some, 2:3] - 1)
                 for window, template in bands.retrieve(shingles[places]).tolist():
@@ -169,5 +170,5 @@ def _scan_shard(broadcast: Broadcast, texts: list[bytes]) -> tuple[list, list, l
     return (
         [sorted({template.license for *_, template in notices}) for notices in found],
         [terms([template for *_, template in notices]) for notices in found],
-        [[(template.license, share, start, end) for start, end, share, template in sorted(notices)] for notices in found],
+        [[(template.license, share, *span) for *span, share, template in sorted(notices)] for notices in found],
     )

@@ -111,12 +111,14 @@ class _Join:
         # Both passes over the texts are in one plan and share one shuffle.
         original_ids = originals.select(F.col("original_id").alias("doc_id"))
         texts = one_per_id(documents, text=text_bytes()).join(original_ids.hint("merge"), "doc_id", "left_semi")
-        dealt = texts.mapInArrow(partial(_deal_segments, similarity, parts), "part long, keys array<int>, ids array<long>")
+        lists = "part long, keys array<int>, ids array<long>"
+        dealt = texts.mapInArrow(partial(_deal_segments, similarity, parts), lists)
         shared = dealt.groupBy("part").applyInArrow(_shared_segments, "doc_id long, odd boolean")
         counts = shared.groupBy("doc_id").agg(F.array(F.count_if(~F.col("odd")), F.count_if("odd")).alias("shared"))
         counted = texts.join(counts.hint("merge"), "doc_id", "left")
         screened = annotate(counted, partial(_screen, similarity), "n_shingles long, suspect boolean", F.col("shared"))
-        self._screened = checkpoint(screened.select("doc_id", "n_shingles", F.when(F.col("suspect"), F.col("text")).alias("text")))
+        suspect_text = F.when(F.col("suspect"), F.col("text")).alias("text")
+        self._screened = checkpoint(screened.select("doc_id", "n_shingles", suspect_text))
         self._suspects = self._screened.where(F.col("text").isNotNull()).select("doc_id", "text")
         self.stars = checkpoint(self._stars(tile_bytes))
 
@@ -132,7 +134,8 @@ class _Join:
         ranked = segments.join(holders.where(F.col("holders") > 1), "key").repartition("doc_id")
         ranked = ranked.withColumn("rank", F.row_number().over(commonest_first))
         members = checkpoint(ranked.where(F.col("rank") > F.col("spare")).select("star", "doc_id", "weight").distinct())
-        sizes = per_key(members, "star", F.ceil(F.sum("weight") / tile_bytes).alias("blocks"), F.count("*").alias("texts"))
+        blocks = F.ceil(F.sum("weight") / tile_bytes).alias("blocks")
+        sizes = per_key(members, "star", blocks, F.count("*").alias("texts"))
         return members.join(sizes.where(F.col("texts") > 1), "star").drop("texts")
 
     def compare(self, tiles: DataFrame, *, every_link: bool = False) -> DataFrame:
@@ -140,7 +143,8 @@ class _Join:
         sides = [pick("block", "partner").alias(side) for pick, side in ((F.least, "left"), (F.greatest, "right"))]
         rows = tiles.select("star", *sides, "block", "doc_id", "component_id").join(self._suspects, "doc_id")
         link = partial(_link_tile, self._similarity, every_link)
-        return rows.groupBy("star", "left", "right").applyInArrow(lambda tile: link(tile), "left_id long, right_id long")
+        by_tile = rows.groupBy("star", "left", "right")
+        return by_tile.applyInArrow(lambda tile: link(tile), "left_id long, right_id long")
 
     def documents(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and the smallest id with the same text. Texts without words have no copies."""

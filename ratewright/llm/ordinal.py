@@ -53,7 +53,8 @@ def ordinal_loss(
     loss = np.sum(np.logaddexp(0, -above) + np.logaddexp(0, below) - np.log(gap)) + penalty * weights @ weights / 2
 
     by_above, by_below = -_sigmoid(-above) - (1 - gap) / gap, _sigmoid(below) + (1 - gap) / gap
-    by_weight = penalty * weights - np.bincount(features.columns, features.values * (by_above + by_below)[features.rows], width)
+    by_score = -(by_above + by_below)
+    by_weight = penalty * weights + np.bincount(features.columns, features.values * by_score[features.rows], width)
     by_edge = (np.bincount(grades + 1, by_above, len(edges)) + np.bincount(grades, by_below, len(edges)))[1:-1]
     by_step = np.cumsum(by_edge[::-1])[::-1] * np.concatenate([np.ones_like(steps[:1]), _sigmoid(steps[1:])])
     return loss, np.concatenate([by_weight, by_step])

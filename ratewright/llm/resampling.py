@@ -77,8 +77,8 @@ def kth_largest(rows: DataFrame, column: str, k: int) -> int | None:
     if k <= 0:
         return None
     for shift in range(64 - _RADIX_BITS, -1, -_RADIX_BITS):
-        open_rows = rows.where(value.isNotNull() if prefix is None else F.shiftright(value, shift + _RADIX_BITS) == prefix)
-        counts = sorted(open_rows.groupBy(F.shiftright(value, shift)).count().collect(), reverse=True)
+        in_question = value.isNotNull() if prefix is None else F.shiftright(value, shift + _RADIX_BITS) == prefix
+        counts = sorted(rows.where(in_question).groupBy(F.shiftright(value, shift)).count().collect(), reverse=True)
         if not counts:
             return None
         for prefix, count in counts:

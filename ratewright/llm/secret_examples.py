@@ -61,7 +61,7 @@ _SHAPES = (
     _Shape(True, _SECRET_LEADS[:3], [*_SYLLABLES, *_DIGITS, "!"], 4, 9),
     _Shape(True, (*_BARE, *_ANY_LEAD[:8]), list(string.ascii_uppercase + string.digits), 16, 16, ("AKIA", "ASIA")),
     _Shape(True, _BARE, list(string.ascii_uppercase + "234567"), 16, 16, ("AKIA", "ASIA")),
-    _Shape(True, _ANY_LEAD, _ALPHANUMERIC, 20, 48, ("AIza", "ghp_", "gho_", "glpat-", "sk_live_", "sk-", "npm_", "hf_")),
+    _Shape(True, _ANY_LEAD, _ALPHANUMERIC, 20, 48, "AIza ghp_ gho_ glpat- sk_live_ sk- npm_ hf_".split()),
     _Shape(True, _BARE, [*_ALPHANUMERIC, *_DIGITS, "-"], 24, 60, ("xoxb-", "xoxp-", "ghp_", "AIza", "sk_live_")),
     _Shape(True, _BARE, _BASE64, 80, 400, ("eyJ", "-----BEGIN PRIVATE KEY-----\n")),
     _Shape(False, _PUBLIC_LEADS, _HEX, 7, 64),
@@ -103,8 +103,9 @@ def starter_findings(spark: SparkSession, per_shape: int = 150) -> DataFrame:
 
     count = shape["fewest"] + draw(shape["most"] - shape["fewest"] + 1, "count")
     parts = F.transform(F.sequence(F.lit(1), count), lambda place: pick(shape["parts"], place))
+    body = F.call_function("array_join", parts, shape["joiner"])
     return rows.select(
-        F.concat(pick(shape["prefixes"], "prefix"), F.call_function("array_join", parts, shape["joiner"])).alias("value"),
+        F.concat(pick(shape["prefixes"], "prefix"), body).alias("value"),
         F.concat(prose("before"), F.lit(" "), pick(shape["leads"], "lead")).alias("before"),
         F.concat(F.lit(" "), prose("after")).alias("after"),
         pick(shape["paths"], "path").alias("path"),

@@ -50,9 +50,11 @@ def fit_secret_forest(
     ignored, and other nulls are empty. With no rows to learn from, every candidate is called a secret.
     """
     described = ("value", "before", "after", "path")
-    sample = findings.dropna(subset=["value", "is_secret"]).orderBy(F.xxhash64(*described, "is_secret")).limit(max_findings)
+    labelled = findings.dropna(subset=["value", "is_secret"])
+    sample = labelled.orderBy(F.xxhash64(*described, "is_secret")).limit(max_findings)
     features = candidate_features(*(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in described))
-    rows = checkpoint(sample.select(array_to_vector(features).alias("features"), F.col("is_secret").cast("double").alias("label")))
+    truth = F.col("is_secret").cast("double").alias("label")
+    rows = checkpoint(sample.select(array_to_vector(features).alias("features"), truth))
     labels = [int(label) for (label,) in rows.select("label").distinct().collect()]
     if len(labels) < 2:
         return SecretForest((str(max(labels, default=1)),))
@@ -60,7 +62,9 @@ def fit_secret_forest(
     return SecretForest(tuple(_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in learner.fit(rows).trees))
 
 
-def scan_secrets(documents: DataFrame, forest: SecretForest, *, path: str | None = None, threshold: float = 0.5) -> DataFrame:
+def scan_secrets(
+    documents: DataFrame, forest: SecretForest, *, path: str | None = None, threshold: float = 0.5
+) -> DataFrame:
     """Score every candidate in every whole text, without a shuffle. ``path`` names the column of file paths.
 
     Every row gains these columns, which replace any of the same name:
@@ -84,7 +88,8 @@ def scan_secrets(documents: DataFrame, forest: SecretForest, *, path: str | None
         return let(sides, lambda side: candidate_features(value, side[0], side[1], where))
 
     def summarise(score: Column, place: Column) -> Column:
-        return F.struct(F.length(gaps[place]).alias("skipped"), F.length(values[place]).alias("length"), score.alias("score"))
+        skipped, length = F.length(gaps[place]), F.length(values[place])
+        return F.struct(skipped.alias("skipped"), length.alias("length"), score.alias("score"))
 
     def masked(score: Column, place: Column) -> Column:
         return F.concat(F.when(score > threshold, MASK).otherwise(values[place]), gaps[place + 1])
@@ -108,7 +113,8 @@ def list_findings(scanned: DataFrame, *, threshold: float = 0.5) -> DataFrame:
     rows = distinct.select("doc_id", F.xxhash64("candidates").alias("variant"), "candidates")
     rows = rows.select("doc_id", "variant", F.posexplode("candidates")).select("doc_id", "variant", "pos", "col.*")
     end = F.sum(F.col("skipped") + F.col("length")).over(Window.partitionBy("doc_id", "variant").orderBy("pos"))
-    return rows.select("doc_id", (end - F.col("length")).alias("start"), "length", "score").where(F.col("score") > threshold)
+    located = rows.select("doc_id", (end - F.col("length")).alias("start"), "length", "score")
+    return located.where(F.col("score") > threshold)
 
 
 def candidate_features(value: Column, before: Column, after: Column, path: Column) -> Column:

@@ -10,7 +10,9 @@ PUBLIC_NAMES = "commit sha md5 hash checksum digest etag uuid guid _id version r
 STAND_IN_WORDS = "example sample dummy fake placeholder replace".split()
 
 # How the credentials of well-known services and formats begin.
-ISSUER_PREFIXES = "AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- xoxb- xoxp- sk_live_ sk- npm_ hf_ eyJ -----BEGIN".split()
+ISSUER_PREFIXES = (
+    "AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- xoxb- xoxp- sk_live_ sk- npm_ hf_ eyJ -----BEGIN"
+).split()
 
 # Parts of the paths where stand-ins are usual, and of those where real settings are.
 SAMPLE_PATHS = "test example sample fixture mock doc readme lock".split()

@@ -109,7 +109,8 @@ class _Encoder:
         self._slots[slots[missing]] = entries[missing] = len(self._words) + new.indices.to_numpy()
         ids, owners = self._encode_words(new.dictionary.cast(pa.large_string()))
         self._words = pa.concat_arrays([self._words, new.dictionary])
-        self._bounds = np.append(self._bounds, len(self._ids) + np.bincount(owners, minlength=len(new.dictionary)).cumsum())
+        ends = len(self._ids) + np.bincount(owners, minlength=len(new.dictionary)).cumsum()
+        self._bounds = np.append(self._bounds, ends)
         self._ids = np.append(self._ids, ids[np.argsort(owners, kind="stable")])
         return entries
 
@@ -123,7 +124,8 @@ class _Encoder:
             counts.append(len(tokens))
         owners, others = [np.repeat(np.flatnonzero(is_plain), counts)], np.flatnonzero(~is_plain)
         for some in np.array_split(others, len(others) // 256 + 1):
-            encoding = self._tokenizer.encode(words.take(some).to_pylist(), is_pretokenized=True, add_special_tokens=False)
+            spelled = words.take(some).to_pylist()
+            encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
             ids += encoding.ids
             owners.append(some[encoding.word_ids])
         return np.array(ids, "<u4"), np.concatenate(owners)

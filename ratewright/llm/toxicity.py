@@ -84,7 +84,8 @@ def grade_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
 
     A null or empty text has no features and gets the model's baseline. Repeated rows get equal scores.
     """
-    return annotate(documents, partial(_grade, model), "expected_severity double, grade int, p_toxic double, toxic boolean")
+    columns = "expected_severity double, grade int, p_toxic double, toxic boolean"
+    return annotate(documents, partial(_grade, model), columns)
 
 
 def _hashed_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +112,8 @@ def _encode(features: pa.Array, texts: list[bytes]) -> SparseRows:
     rows, hashes = _hashed_features(words)
     columns = pc.index_in(hashes, value_set=features).fill_null(-1).to_numpy()
     rows, columns, counts = _distinct(rows[columns >= 0], columns[columns >= 0])
-    return SparseRows(len(texts), rows, columns, np.sqrt(counts * _USUAL_WORDS / (words.counts()[rows] + _PADDING_WORDS)))
+    frequencies = counts * _USUAL_WORDS / (words.counts()[rows] + _PADDING_WORDS)
+    return SparseRows(len(texts), rows, columns, np.sqrt(frequencies))
 
 
 def _encoded_lists(features: pa.Array, texts: list[bytes]) -> tuple[pa.Array, pa.Array]:

@@ -19,7 +19,8 @@ def _windows(words: list, width: int) -> list[tuple]:
 
 def runs(marked: Iterable[int]) -> list[tuple[int, int]]:
     """The half-open ranges of consecutive numbers."""
-    groups = ([place for _, place in run] for _, run in groupby(enumerate(sorted(marked)), lambda pair: pair[1] - pair[0]))
+    consecutive = groupby(enumerate(sorted(marked)), lambda pair: pair[1] - pair[0])
+    groups = ([place for _, place in run] for _, run in consecutive)
     return [(group[0], group[-1] + 1) for group in groups]
 
 
@@ -63,7 +64,7 @@ def jaccard_links(texts: Mapping[int, str | None], width: int = 5, percent: int
         for shingle in own:
             holders[shingle].append(doc_id)
     shared = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
-    return {pair for pair, both in shared.items() if 100 * both >= percent * (sum(len(sets[end]) for end in pair) - both)}
+    return {(a, b) for (a, b), both in shared.items() if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)}
 
 
 def components(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
@@ -79,7 +80,7 @@ def components(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int
 def repeated_bytes(texts: Mapping[int, str | None], length: int = 400) -> dict[int, tuple[list, bytes]]:
     """Each text's removed ranges and remaining bytes."""
     encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
-    counts = Counter(data[start : start + length] for data in encoded.values() for start in range(len(data) - length + 1))
+    counts = Counter(data[at : at + length] for data in encoded.values() for at in range(len(data) - length + 1))
     results = {}
     for doc_id, data in encoded.items():
         removed = bytearray(len(data))

@@ -18,6 +18,10 @@ def benchmark(spark, items):
     return table(spark, "item_id long, text string", items)
 
 
+def digest(ids):
+    return hashlib.sha256(",".join(ids).encode()).hexdigest()
+
+
 def findings(rows):
     return {
         key: (row.n_words, [(span.first_word, span.first_word + span.n_words) for span in row.spans], row.item_ids)
@@ -28,7 +32,7 @@ def findings(rows):
 def test_the_query_digests_what_a_lookup_finds(spark, data_dir):
     hits = plain.benchmark_hits(stored(data_dir, "documents"), stored(data_dir, "benchmark", "item_id").items())
     expected = {
-        key: (words, sum(end - start for start, end in runs), len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bool(runs))
+        key: (words, sum(end - start for start, end in runs), len(ids), digest(ids), bool(runs))
         for key, (words, runs, ids) in hits.items()
     }
     assert any(row[-1] for row in expected.values())
@@ -43,7 +47,8 @@ def test_odd_items_and_texts_match_as_in_a_lookup(spark, sizes):
     mixed = [" ".join(edited(random, f"{part} , end", 1) for part in random.choices(passages, k=3)) for _ in range(60)]
     halves = passages[3].split()
     texts = dict(enumerate([*ODD_TEXTS, *mixed, " ".join(halves[:5]), " ".join(halves[5:]), passages[6].upper()]))
-    assert findings(decontaminate(corpus(spark, texts), benchmark(spark, items), **sizes)) == plain.benchmark_hits(texts, items)
+    marked = decontaminate(corpus(spark, texts), benchmark(spark, items), **sizes)
+    assert findings(marked) == plain.benchmark_hits(texts, items)
 
 
 def test_spans_are_merged_and_cut_by_byte(spark):

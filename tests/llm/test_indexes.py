@@ -20,7 +20,8 @@ from ratewright.llm.suffixes import MAX_SYMBOLS, common_prefixes, suffix_array
 from ratewright.llm.words import ALPHANUMERIC, BETWEEN_SPACES, Words
 
 relaxed = settings(deadline=None, database=None)
-repetitive = st.builds(lambda unit, times, tail: unit * times + tail, *(st.lists(st.integers(0, 3)), st.integers(1, 60), st.lists(st.integers(0, 5))))
+units, tails = st.lists(st.integers(0, 3)), st.lists(st.integers(0, 5))
+repetitive = st.builds(lambda unit, times, tail: unit * times + tail, units, st.integers(1, 60), tails)
 
 
 @relaxed
@@ -54,7 +55,8 @@ def test_an_oversized_shard_is_refused():
 def test_wavelet_ranks_count_smaller_symbols_and_earlier_equal_ones(symbols, wanted):
     places = np.arange(len(symbols) + 1)
     ranks = WaveletTree(np.array(symbols), 301).rank(np.full(len(places), wanted), places)
-    assert list(ranks) == [sum(symbol < wanted for symbol in symbols) + symbols[:place].count(wanted) for place in places]
+    smaller = sum(symbol < wanted for symbol in symbols)
+    assert list(ranks) == [smaller + symbols[:place].count(wanted) for place in places]
 
 
 @relaxed
@@ -84,7 +86,8 @@ def test_sketches_never_differ_more_than_their_sets(both, only_left, only_right,
         left_bands, right_bands = (dict(similarity.bands(len(own))) for own in sets)
         band = max(left_bands.keys() & right_bands.keys())
         left, right = (
-            similarity.segment_keys(own, band, allowed[band] + 1) for own, allowed in zip(sets, (left_bands, right_bands))
+            similarity.segment_keys(own, band, allowed[band] + 1)
+            for own, allowed in zip(sets, (left_bands, right_bands))
         )
         assert set(left) & set(right)
 

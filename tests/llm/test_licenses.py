@@ -30,9 +30,13 @@ def test_the_query_finds_the_notices_of_the_sample(spark, data_dir):
 def test_every_template_is_told_from_its_relatives_wherever_it_stands(spark):
     random = Random(0)
     planted = [template for template in TEMPLATES for _ in range(5)]
-    texts = [f"{prose(random, random.randrange(300))} {each.text.upper()} {prose(random, random.randrange(3))}" for each in planted]
+    texts = [
+        f"{prose(random, random.randrange(300))} {each.text.upper()} {prose(random, random.randrange(3))}"
+        for each in planted
+    ]
     rows = by_id(scan_licenses(corpus(spark, texts)))
-    assert [(rows[key].licenses, rows[key].terms) for key in range(len(texts))] == [([each.license], each.terms) for each in planted]
+    found = [(rows[key].licenses, rows[key].terms) for key in range(len(texts))]
+    assert found == [([each.license], each.terms) for each in planted]
 
 
 def test_damaged_notices_are_found_exactly_if_enough_is_left(spark):
@@ -68,7 +72,8 @@ def test_odd_rows_clashing_columns_and_empty_tables(spark):
     split = corpus(spark, [*ODD_TEXTS, "all rights", "reserved"]).orderBy("doc_id").coalesce(1)
     assert scan_licenses(split).select("licenses", "terms").distinct().collect() == [([], None)]
     documents = with_clashes(with_odd_ids(spark, "CC0 1.0", None), "terms", "annotation")
-    assert scan_licenses(documents).select("terms", "annotation").collect() == [("public_domain", "mine")] * 3 + [(None, "mine")]
+    rows = scan_licenses(documents).select("terms", "annotation").collect()
+    assert rows == [("public_domain", "mine")] * 3 + [(None, "mine")]
     assert scan_licenses(corpus(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="3 words"):
         scan_licenses(documents, [Template("short", "permissive", "two words")])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter, defaultdict
+from itertools import batched
 from random import Random
 
 import numpy as np
@@ -71,8 +72,9 @@ def test_the_plan_for_a_trillion_pieces_is_small():
 
 def test_the_query_packs_the_sample_tightly(spark, data_dir):
     ids, rows = encoded(stored(data_dir, "documents")), queries.packed_pieces(spark, data_dir).collect()
-    pieces = [(key, start, np.array(own[start : start + 2048], "<u4")) for key, own in ids.items() for start in range(0, len(own), 2048)]
-    assert sorted(row[:5] for row in rows) == sorted((key, start // 2048, start, len(own), zlib.crc32(own)) for key, start, own in pieces)
+    pieces = [(key, *numbered) for key, own in ids.items() for numbered in enumerate(batched(own, 2048))]
+    expected = [(key, nth, nth * 2048, len(own), zlib.crc32(np.array(own, "<u4"))) for key, nth, own in pieces]
+    assert sorted(row[:5] for row in rows) == sorted(expected)
     filled = fills([(row.sequence_id, row.offset, row.length) for row in rows], 2048)
     assert len(filled) <= math.ceil(sum(filled) / 2048) + 1
 
@@ -83,7 +85,7 @@ def test_sequences_unpack_to_the_tokenizers_own_ids(spark, monkeypatch, name):
     monkeypatch.setattr(tokens, "_SHARD_BYTES", 500)
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 3000)
     random = Random(0)
-    parts = ["It'S", "ΟΔΟΣ", "İ", "e", "\u0301", " ", "\u00a0", "\x1c", "\n", "12", "?!", "'", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    parts = ["It'S", "ΟΔΟΣ", "12", "?!", "<|endoftext|>", "<|ENDOFTEXT|>", *"İe\u0301' \u00a0\x1c\n"]
     tricky = ["".join(random.choices(parts, k=6)) for _ in range(300)]
     texts = dict(enumerate([*ODD_TEXTS, *tricky, "a " * 31, "a " * 32, prose(random, 20_000)]))
     pieces = token_pieces(corpus(spark, texts), tokenizer_file(name), capacity=32)

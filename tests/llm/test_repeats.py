@@ -21,7 +21,7 @@ def test_the_query_digests_what_counting_finds_and_shuffles_the_texts_once(spark
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     texts = stored(small_dir, "documents")
     expected = [
-        (key, len(texts[key].encode()), len(texts[key].encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (key, size := len(texts[key].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for key, (spans, kept) in sorted(plain.repeated_bytes(texts).items())
     ]
     rows = queries.repeated_passages(spark, small_dir)
@@ -35,7 +35,8 @@ def test_repeats_within_and_between_shards(spark, monkeypatch, length, shard_byt
     monkeypatch.setattr(repeats, "_MERGE_WINDOWS", 20_000)
     random = Random(length)
     passage, article = "".join(random.choices("abcdefgh", k=length)), prose(random, 900)
-    made = [*ODD_TEXTS, "ab" * 3000, "§" * length, f"1{passage}2", f"3{passage}", f"4{passage[1:]}5", passage[:-1], passage[-1:]]
+    made = [*ODD_TEXTS, "ab" * 3000, "§" * length]
+    made += [f"1{passage}2", f"3{passage}", f"4{passage[1:]}5", passage[:-1], passage[-1:]]
     made += [edited(random, article, 12) for _ in range(8)]
     made += [prose(random, 5) + article[start : start + 700] + prose(random, 5) for start in range(0, 3000, 100)]
     made += [prose(random, 90) * 2, prose(random, 300), *[prose(random, 80)] * 300]

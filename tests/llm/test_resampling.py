@@ -52,5 +52,6 @@ def test_the_bound_admits_the_largest_values_and_their_ties(spark, k):
 
 def test_odd_ids_clashing_columns_and_empty_tables(spark):
     documents, nothing = with_clashes(with_odd_ids(spark, "a b", None), "kept", "draw"), corpus(spark, [])
-    assert importance_resample(documents, nothing).collect() == [*[(1, 3, 0, True)] * 2, (None, 3, 0, True), (2, 0, None, False)]
+    rows = importance_resample(documents, nothing).collect()
+    assert rows == [(1, 3, 0, True), (1, 3, 0, True), (None, 3, 0, True), (2, 0, None, False)]
     assert importance_resample(nothing, documents).isEmpty()
