@@ -48,6 +48,7 @@ _COPIES_PER_SALT = 128
 _SEPARATOR = 256
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 
+_FOUND = "doc_id long, start int, end int"
 _STRETCHES = "doc_id long, start int, windows int, anchor long, uses int"
 _PASSAGES = (
     "home long, salt long, doc_id long, start int, text binary, "
@@ -83,9 +84,10 @@ def remove_repeats(documents: DataFrame, *, min_bytes: int = 400, shard_bytes: i
     suspects = stretches.join(shared, "anchor").groupBy("doc_id").agg(suspect.alias("stretches"))
     passages = texts.join(suspects.hint("merge"), "doc_id").mapInArrow(partial(_cut_passages, min_bytes), _PASSAGES)
 
-    shards = passages.repartition("home", "salt").sortWithinPartitions("home", "salt")
+    # The order is total, so a task that is run again forms the same shards as the output that was lost.
+    shards = passages.repartition("home", "salt").sortWithinPartitions("home", "salt", "doc_id", "start")
     runs = shards.mapInArrow(partial(_search_shards, min_bytes, shard_bytes, parts), _RUNS)
-    found = runs.groupBy("part").applyInArrow(lambda rows: _merge_runs(rows, min_bytes), "doc_id long, start int, end int")
+    found = runs.groupBy("part").applyInArrow(lambda rows: _merge_runs(rows, min_bytes), _FOUND)
     spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
 
     columns = "spans array<struct<start: long, end: long>>, kept binary"
@@ -166,6 +168,7 @@ def _cut_passages(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         first, last = edges[:-1], edges[1:] - 1
 
         home = np.lexsort((anchor, np.cumsum(opens)))[first]
+        without_starts = pa.StructArray.from_arrays(stretches.flatten()[1:], stretches.type.names[1:])
         doc_ids, texts = batch["doc_id"].to_numpy()[row[first]], batch["text"].to_pylist()
         places = zip(row[first].tolist(), start[first].tolist(), (end[last] + min_bytes - 1).tolist())
         yield pa.record_batch(
@@ -175,7 +178,7 @@ def _cut_passages(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
                 "doc_id": doc_ids,
                 "start": start[first],
                 "text": pa.array((texts[number][begin:stop] for number, begin, stop in places), pa.binary()),
-                "stretches": list_array(pa.StructArray.from_arrays(stretches.flatten()[1:], stretches.type.names[1:]), edges),
+                "stretches": list_array(without_starts, edges),
             }
         )
 
@@ -277,7 +280,8 @@ def _merge_runs(rows: pa.Table, min_bytes: int) -> pa.Table:
     single, doc_ids, starts = (flat_values(rows[name])[0].to_numpy() for name in ("single", "doc_ids", "starts"))
     _, found = find_sorted(np.sort(np.concatenate(met)), single)
     crossing = pa.table({"doc_id": doc_ids[found], "start": starts[found], "end": starts[found] + min_bytes})
-    return pa.concat_tables([crossing, pa.table(flat_values(rows["settled"])[0].flatten(), names=crossing.column_names)])
+    settled = pa.table(flat_values(rows["settled"])[0].flatten(), names=crossing.column_names)
+    return pa.concat_tables([crossing, settled])
 
 
 def _cut_spans(texts: list[bytes], found: pa.Array) -> tuple[list, list]:
