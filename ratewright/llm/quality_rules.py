@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratewright.llm.frames import let, once, spare_name, text_or_empty
 from ratewright.session import checkpoint
 
-_SPACES = "\t\n\x0b\x0c\r"
+_SPACES = r"[\x20\x09-\x0D]+"
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 _SYMBOLS = r"[#*$%&|<>]"
 
@@ -24,8 +24,8 @@ class Limits:
     # A line goes if more of a host's documents have it than both of these allow.
     max_line_documents: int = 5
     max_line_share: float = 0.001
-    # A document is depleted if it lost a line and keeps less than either of these.
-    min_kept_words: int = 25
+    # A document is depleted if it lost a line and keeps less than either of these, in normalised characters.
+    min_kept_chars: int = 150
     min_kept_share: float = 0.3
 
 
@@ -54,7 +54,7 @@ def measure_texts(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
         "n_repeat_words": let(F.col(words), _repeated_words),
     }
     together = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
-    measured = documents.withColumn(words, _words(text)).withColumn(figures, once(together))
+    measured = documents.withColumn(words, F.array_remove(F.split(text, _SPACES), "")).withColumn(figures, once(together))
     measured = measured.withColumns({name: F.col(figures)[name] for name in counts}).drop(words, figures)
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < limits.min_words) | repetitive)
@@ -67,16 +67,16 @@ def remove_frequent_lines(documents: DataFrame, limits: Limits = Limits(), *, ho
     distinct if their texts are: copies and repeated rows count once and share their result, so nothing
     is removed merely because it was copied. Null hosts form one host, and a null text stays null.
 
-    Every row gains ``n_removed_lines``, ``n_removed_words``, ``depleted`` and ``clean_text``, which
+    Every row gains ``n_removed_lines``, ``n_removed_chars``, ``depleted`` and ``clean_text``, which
     replace columns of the same names. Texts are shuffled only if ``clean_text`` or ``text`` is used.
     """
     text, site = text_or_empty(), F.xxhash64(F.col(host).cast("string"))
     identity = F.struct(F.xxhash64(site, text).alias("hash"), F.crc32(text.cast("binary")).alias("checksum"))
-    pages = documents.select(site.alias("site"), identity.alias("page"), text.alias("text"))
+    # Generated code would otherwise hash the whole text again for each of its lines.
+    pages = documents.select(site.alias("site"), once(identity).alias("page"), text.alias("text"))
     lines = pages.select("site", "page", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    normalised = _words(F.regexp_replace(F.lower("line"), "[0-9]+", "0"))
-    hashed = let(normalised, lambda words: F.array(F.struct(F.xxhash64("site", words), F.size(words))))
-    lines = lines.select("site", "page", "place", F.inline(hashed).alias("line", "n_words")).where("n_words > 0")
+    hashed = let(_normalised(F.col("line")), lambda line: F.array(F.struct(F.xxhash64("site", line), F.length(line))))
+    lines = lines.select("site", "page", "place", F.inline(hashed).alias("line", "n_chars")).where("n_chars > 0")
     lines = checkpoint(lines.distinct())
 
     allowed = F.greatest(F.count_distinct("page") * limits.max_line_share, F.lit(limits.max_line_documents))
@@ -88,15 +88,15 @@ def remove_frequent_lines(documents: DataFrame, limits: Limits = Limits(), *, ho
     page, loss = spare_name(documents, "page"), spare_name(documents, "loss")
     summary = F.struct(
         F.collect_list(F.when(F.col("frequent"), F.col("place"))).alias("places"),
-        F.sum(F.when(F.col("frequent"), F.col("n_words"))).alias("removed"),
-        F.sum("n_words").alias("total"),
+        F.sum(F.when(F.col("frequent"), F.col("n_chars"))).alias("removed"),
+        F.sum("n_chars").alias("total"),
     )
     losses = lines.join(frequent, "line", "left").groupBy(F.col("page").alias(page)).agg(summary.alias(loss))
     places, removed, total = (F.col(loss)[name] for name in ("places", "removed", "total"))
-    needed = F.greatest(total * limits.min_kept_share, F.lit(limits.min_kept_words))
+    needed = F.greatest(total * limits.min_kept_share, F.lit(limits.min_kept_chars))
     results = {
         "n_removed_lines": F.coalesce(F.array_size(places), F.lit(0)).cast("long"),
-        "n_removed_words": F.coalesce(removed, F.lit(0)),
+        "n_removed_chars": F.coalesce(removed, F.lit(0)),
         "depleted": F.coalesce(total - removed < needed, F.lit(False)),
         "clean_text": F.when(removed > 0, _without_lines(text, places)).otherwise(F.col("text")),
     }
@@ -104,11 +104,10 @@ def remove_frequent_lines(documents: DataFrame, limits: Limits = Limits(), *, ho
     return joined.withColumns(results).drop(page, loss)
 
 
-def _words(text: Column) -> Column:
-    """Splitting at one plain character spares the regular-expression engine."""
-    for space in _SPACES:
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+def _normalised(line: Column) -> Column:
+    """Lower case, with single spaces and 0 for every number. Most lines need only the first, and are spared the rest."""
+    tidied = F.regexp_replace(F.regexp_replace(line, "[0-9]+", "0"), _SPACES, " ")
+    return F.lower(F.trim(F.when(line.rlike(r"[0-9\x09-\x0D]") | line.contains("  "), tidied).otherwise(line)))
 
 
 def _repeated_words(words: Column) -> Column:

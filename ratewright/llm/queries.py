@@ -63,7 +63,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's own figures, what it loses as its source's boilerplate, and whether it is kept."""
     figures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     judged = apply_quality_rules(read(spark, data_dir, "documents"))
-    return judged.select("doc_id", *figures, "kept", "n_removed_lines", "n_removed_words", "depleted")
+    return judged.select("doc_id", *figures, "kept", "n_removed_lines", "n_removed_chars", "depleted")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,8 +45,8 @@ def test_a_line_goes_where_its_host_has_it_in_too_many_documents(spark):
     pages = [(host, f"{footer}\n{body}\n\n{footer}") for host, body, footer in zip(hosts, bodies, footers)]
     rows = by_id(apply_quality_rules(hosted(spark, pages)))
     for key, (host, text) in enumerate(pages):
-        expected = (text, 0, 0) if host == "seldom" else (f"{bodies[key]}\n", 2, 10)
-        assert (rows[key].clean_text, rows[key].n_removed_lines, rows[key].n_removed_words) == expected
+        expected = (text, 0, 0) if host == "seldom" else (f"{bodies[key]}\n", 2, 2 * len("page 0 of the site"))
+        assert (rows[key].clean_text, rows[key].n_removed_lines, rows[key].n_removed_chars) == expected
         assert rows[key].kept
     lenient = remove_frequent_lines(hosted(spark, pages), Limits(max_line_share=1.0))
     assert lenient.where("clean_text = text").count() == 17
@@ -54,16 +54,26 @@ def test_a_line_goes_where_its_host_has_it_in_too_many_documents(spark):
 
 def test_depleted_documents_are_rejected_but_copies_are_not(spark):
     random = Random(0)
-    notice, article = prose(random, 80), prose(random, 80)
-    stubs = [("a", f"{notice}\n{prose(random, words)}") for words in (1, 2, 3, 24, 34, 35)]
+    notice, article = prose(random, 200)[:699] + ".", prose(random, 80)
+    stubs = [("a", f"{notice}\n{'x' * characters}") for characters in (1, 2, 3, 149, 299, 300)]
     rows = by_id(apply_quality_rules(hosted(spark, stubs + [("a", article)] * 500)))
     assert [rows[key].kept for key in range(506)] == [False] * 5 + [True] * 501
     assert not any(row.base_failed for row in rows.values())
 
 
+def test_a_text_of_very_many_lines_loses_just_the_frequent_ones(spark):
+    random = Random(0)
+    common, own = [prose(random, 6) for _ in range(30_000)], [prose(random, 6) for _ in range(30_000)]
+    pages = [("a", "\n".join(common)), ("a", "\n".join(line for pair in zip(common, own) for line in pair))]
+    rows = by_id(remove_frequent_lines(hosted(spark, pages), Limits(max_line_documents=1)))
+    assert (rows[0].clean_text, rows[1].clean_text) == ("", "\n".join(own))
+
+
 def test_odd_ids_clashing_columns_and_empty_tables(spark):
-    documents = with_clashes(with_odd_ids(spark, "a b", None), "source", "kept", "n_words", "words", "page", "loss", "line")
+    clashes = ("source", "kept", "n_words", "words", "page", "loss", "line")
+    documents = with_clashes(with_odd_ids(spark, "a b", None), *clashes)
     judged = apply_quality_rules(documents)
-    assert sorted(judged.select("n_words", "clean_text", "kept").collect()) == [(0, None, False), *[(2, "a b", False)] * 3]
+    rows = sorted(judged.select("n_words", "clean_text", "kept").collect())
+    assert rows == [(0, None, False), *[(2, "a b", False)] * 3]
     assert judged.select("words", "page", "loss", "line").distinct().collect() == [("mine",) * 4]
     assert apply_quality_rules(corpus(spark, []).withColumn("source", F.lit("a"))).isEmpty()
