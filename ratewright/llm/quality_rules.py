@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.llm.frames import let, once, spare_name, text_or_empty
+from ratewright.llm.frames import let, once, per_key, spare_name, text_or_empty
 from ratewright.session import checkpoint
 
 _SPACES = r"[\x20\x09-\x0D]+"
@@ -54,7 +54,8 @@ def measure_texts(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
         "n_repeat_words": let(F.col(words), _repeated_words),
     }
     together = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
-    measured = documents.withColumn(words, F.array_remove(F.split(text, _SPACES), "")).withColumn(figures, once(together))
+    split = documents.withColumn(words, F.array_remove(F.split(text, _SPACES), ""))
+    measured = split.withColumn(figures, once(together))
     measured = measured.withColumns({name: F.col(figures)[name] for name in counts}).drop(words, figures)
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < limits.min_words) | repetitive)
@@ -80,7 +81,7 @@ def remove_frequent_lines(documents: DataFrame, limits: Limits = Limits(), *, ho
     lines = checkpoint(lines.distinct())
 
     allowed = F.greatest(F.count_distinct("page") * limits.max_line_share, F.lit(limits.max_line_documents))
-    allowances = lines.groupBy("site").agg(allowed.alias("allowed"))
+    allowances = per_key(lines, "site", allowed.alias("allowed"))
     spread = lines.groupBy("site", "line").agg(F.count_distinct("page").alias("pages"))
     spread = spread.where(F.col("pages") > limits.max_line_documents).join(allowances, "site")
     frequent = spread.where(F.col("pages") > F.col("allowed")).select("line", F.lit(True).alias("frequent"))
@@ -91,7 +92,7 @@ def remove_frequent_lines(documents: DataFrame, limits: Limits = Limits(), *, ho
         F.sum(F.when(F.col("frequent"), F.col("n_chars"))).alias("removed"),
         F.sum("n_chars").alias("total"),
     )
-    losses = lines.join(frequent, "line", "left").groupBy(F.col("page").alias(page)).agg(summary.alias(loss))
+    losses = per_key(lines.join(frequent, "line", "left"), "page", summary).toDF(page, loss)
     places, removed, total = (F.col(loss)[name] for name in ("places", "removed", "total"))
     needed = F.greatest(total * limits.min_kept_share, F.lit(limits.min_kept_chars))
     results = {
@@ -105,7 +106,7 @@ def remove_frequent_lines(documents: DataFrame, limits: Limits = Limits(), *, ho
 
 
 def _normalised(line: Column) -> Column:
-    """Lower case, with single spaces and 0 for every number. Most lines need only the first, and are spared the rest."""
+    """Lower case, with single spaces and 0 for every number. Most lines need only the first, which is cheap."""
     tidied = F.regexp_replace(F.regexp_replace(line, "[0-9]+", "0"), _SPACES, " ")
     return F.lower(F.trim(F.when(line.rlike(r"[0-9\x09-\x0D]") | line.contains("  "), tidied).otherwise(line)))
 
