@@ -14,8 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from ratewright.llm.arrays import slices
+from ratewright.session import checkpoint
 
 SHARD_BYTES = 1 << 20
+MAX_BROADCAST_IDS = 3_000_000
 
 
 def text_or_empty() -> Column:
@@ -117,6 +119,13 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
     return one_per_id(labelled, text=text_or_empty(), **{label: F.col(label)})
 
 
+def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is neither null nor unwanted. If few are unwanted, no text is shuffled."""
+    ids = checkpoint(unwanted.select("doc_id"))
+    ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    return documents.where(F.col("doc_id").isNotNull()).join(ids, "doc_id", "left_anti").select(documents["*"])
+
+
 def rewrite_texts(documents: DataFrame, clean: Callable[[DataFrame], DataFrame], *needed: str) -> DataFrame:
     """The same rows and columns, with the ``clean_text`` of an operator as ``text`` and ``n_chars`` to match.
 

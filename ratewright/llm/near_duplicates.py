@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ratewright.llm.arrays import changes, flat_values, list_array, mix, slices
 from ratewright.llm.components import connected_components
-from ratewright.llm.frames import SHARD_BYTES, annotate, one_per_id, per_key, spare_name, text_bytes
+from ratewright.llm.frames import SHARD_BYTES, annotate, one_per_id, per_key, spare_name, text_bytes, without_ids
 from ratewright.llm.parity import Similarity, bit_sketches, hamming_distances
 from ratewright.session import checkpoint
 
@@ -90,11 +90,13 @@ def similar_pairs(
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of the document with the smallest id in each class. Rows with a null id are left out."""
-    firsts = near_duplicate_classes(documents, similarity).where(F.col("doc_id") == F.col("component_id"))
-    turn = spare_name(documents, "turn")
-    order = Window.partitionBy("doc_id").orderBy(F.xxhash64(text_bytes()).desc())
-    kept = documents.join(firsts.select("doc_id"), "doc_id", "left_semi").withColumn(turn, F.row_number().over(order))
-    return kept.where(F.col(turn) == 1).select(documents["*"])
+    classes = near_duplicate_classes(documents, similarity)
+    kept = without_ids(documents, classes.where(F.col("doc_id") != F.col("component_id")))
+    rows, ids = documents.agg(F.count("doc_id"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return kept
+    turn, order = spare_name(documents, "turn"), Window.partitionBy("doc_id").orderBy(F.xxhash64(text_bytes()).desc())
+    return kept.withColumn(turn, F.row_number().over(order)).where(F.col(turn) == 1).drop(turn)
 
 
 class _Join:

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from ratewright.llm import queries
+from ratewright.llm import frames, queries
 from ratewright.llm.components import connected_components
 from ratewright.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from ratewright.llm.parity import Similarity
@@ -59,7 +59,8 @@ def test_very_long_texts_are_compared_whole(spark):
     assert sorted(classes.select("doc_id", "component_id").collect()) == [(0, 0), (1, 0), (2, 2)]
 
 
-def test_odd_ids_clashing_columns_and_empty_tables(spark):
+def test_odd_ids_clashing_columns_and_empty_tables(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", 0)
     documents = with_clashes(with_odd_ids(spark, "a b c", "A B C"), "component_id", "turn", "digest")
     assert drop_near_duplicates(documents).collect() == [(1, "a b c", "mine", "mine", "mine")]
     assert near_duplicate_classes(corpus(spark, [])).isEmpty()
