@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.llm.decontamination import decontaminate
-from ratewright.llm.frames import rewrite_texts
+from ratewright.llm.frames import rewrite_texts, without_ids
 from ratewright.llm.near_duplicates import drop_near_duplicates
 from ratewright.llm.packing import pack_pieces
 from ratewright.llm.queries import TOKENIZER, quality_target, read
@@ -26,8 +26,7 @@ from ratewright.session import build_session, new_workspace
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that importance resampling draws as resembling those labelled good."""
-    drawn = importance_resample(docs, quality_target(spark, sf_dir)).where("kept").select("doc_id")
-    return docs.join(drawn, "doc_id", "left_semi").select(docs["*"])
+    return without_ids(docs, importance_resample(docs, quality_target(spark, sf_dir)).where("NOT kept"))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
