@@ -20,7 +20,7 @@ from ratewright.llm.arrays import bounds_of, list_array, ranges, slices
 from ratewright.llm.frames import broadcast_object, text_or_empty
 from ratewright.llm.words import BETWEEN_SPACES, Words
 
-_SHARD_BYTES = 3 << 20
+_SHARD_BYTES = 3 << 19
 _SLOTS = 1 << 23
 _REMEMBERED_BYTES = 96 << 20
 _PROBE = "It's  THE 21st\tCafé,\nisn't unputdownable\x0bit?\r\n \x0c<|endoftext|>a"
@@ -109,6 +109,7 @@ class _Encoder:
         self._slots[slots[missing]] = entries[missing] = len(self._words) + new.indices.to_numpy()
         ids, owners = self._encode_words(new.dictionary.cast(pa.large_string()))
         self._words = pa.concat_arrays([self._words, new.dictionary])
+        pa.default_memory_pool().release_unused()
         ends = len(self._ids) + np.bincount(owners, minlength=len(new.dictionary)).cumsum()
         self._bounds = np.append(self._bounds, ends)
         self._ids = np.append(self._ids, ids[np.argsort(owners, kind="stable")])
