@@ -64,11 +64,12 @@ def test_a_globally_scaled_sample_is_labelled_by_the_next_row(features):
     rows = samples.global_scaled_samples(features).withColumn(
         "restored", samples.restored_return(samples.scaled_label())
     )
-    first = rows.where("sample_idx = 0").first()
+    scaled = scaling.scaled_vector(F.col("inputs"), F.col("ranges"))
+    first = rows.withColumn("scaled", scaled).where("sample_idx = 0").first()
     assert (first.base_price, first.target_date) == (1118, day(118))
     assert (first.label, first.restored) == pytest.approx([math.log(1126 / 1119)] * 2)
     assert first.actual == pytest.approx(1118 * 1126 / 1119)
-    assert first.inputs[:2] == pytest.approx([59 / 79, 0])
+    assert first.scaled[:2] == pytest.approx([59 / 79, 0])
 
 
 def test_a_forecast_needs_a_full_window_for_every_step(features):
