@@ -13,7 +13,7 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -119,6 +119,16 @@ class _RollingHash:
         return hashes.view(np.int64)
 
 
+def _window_digests(base: int, min_bytes: int) -> Callable[[np.ndarray], np.ndarray]:
+    """Digests of all windows: polynomials in the scrambled hashes of their substrings of half the length.
+
+    A polynomial in the bytes themselves would confuse a long Thue-Morse string with its complement.
+    """
+    half = (min_bytes + 1) // 2
+    inner, outer = _RollingHash(base, half), _RollingHash(base, min_bytes - half + 1)
+    return lambda symbols: outer(mix(inner(symbols)))
+
+
 def _anchor_stretches(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each stretch of consecutive windows that have the same anchor."""
     width = (min_bytes + 1) // 2
@@ -187,7 +197,7 @@ def _search_shards(
     min_bytes: int, shard_bytes: int, parts: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Search each shard, and give one row for each part of the merge that it has something for."""
-    digest, router = (_RollingHash(base, min_bytes) for base in _BASES)
+    digest, router = _window_digests(_BASES[0], min_bytes), _RollingHash(_BASES[1], min_bytes)
     for batch in batches:
         for rows in slices(pc.binary_length(batch["text"]).to_numpy() + 1, shard_bytes):
             shard = _Shard(batch[rows], min_bytes)

@@ -51,6 +51,14 @@ def test_a_repeat_is_found_at_both_ends_of_a_very_long_text(spark):
     assert row.spans == [(0, 400), (1_048_400, 1_048_900), (2_400_001, 2_400_401), (2_400_402, 2_400_902)]
 
 
+def test_strings_that_defeat_a_polynomial_hash_are_not_confused_between_shards(spark):
+    thue_morse = ["".join(letters[place.bit_count() % 2] for place in range(1024)) for letters in ("ab", "ba")]
+    surroundings = [Random(seed).randbytes(1500).hex() for seed in range(12)]
+    texts = [around[:1500] + middle + around[1500:] for around in surroundings for middle in thue_morse]
+    cut = remove_repeats(corpus(spark, texts), min_bytes=2400, shard_bytes=1)
+    assert [row.spans for row in cut.collect()] == [[]] * len(texts)
+
+
 def test_a_character_that_is_cut_in_two_is_marked_in_the_clean_text(spark):
     rows = by_id(remove_repeats(corpus(spark, ["1abcé", "2abcè"]), min_bytes=4))
     assert (rows[0].kept, rows[0].clean_text) == (b"1\xa9", "1\ufffd")
