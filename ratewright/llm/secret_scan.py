@@ -21,9 +21,12 @@ from ratewright.session import checkpoint
 MASK = "[REDACTED]"
 CONTEXT_CHARACTERS = 40
 
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
+# A key may begin with header lines, and inside a string literal its line breaks are escaped.
+_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?"
+_KEY_HEADERS = r"(?:(?:\s|\\[rn]){1,16}(?:Proc-Type|DEK-Info|Version|Comment): [^\n\\]{1,200}+){0,8}"
+_PRIVATE_KEY = rf"-----BEGIN {_KEY_LABEL}-----{_KEY_HEADERS}[A-Za-z0-9+/=\s\\]*+(?:-----END {_KEY_LABEL}-----)?"
 _URL_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{1,32}:)[^\s/@]{4,128}+(?=@)"
-_ASSIGNED_VALUE = r"""(?<=[:=][ \t]{0,3}["']?)[^\s"'<>,;=:/][^\s"'<>,;]{5,}+"""
+_ASSIGNED_VALUE = r"""(?<=(?:[:=]|=>)[ \t]{0,3}["']?)[^\s"'<>,;=:/][^\s"'<>,;]{5,}+"""
 _LONG_TOKEN = r"(?<![+/-])(?=[\w+/-]*?(?:[0-9]|[A-Za-z][A-Z]))[\w+/-]{16,}+(?:\.[\w-]{10,}+){0,2}={0,2}"
 _CANDIDATE = rf"(?<!\w)(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
 # Every candidate holds or follows one of these, which are much cheaper to look for.
@@ -138,7 +141,7 @@ def candidate_features(value: Column, before: Column, after: Column, path: Colum
         value.rlike(f"^(?:{_any_of(secret_words.ISSUER_PREFIXES)})"),
         F.lower(path).rlike(_any_of(secret_words.SAMPLE_PATHS)),
         F.lower(path).rlike(_any_of(secret_words.SETTINGS_PATHS)),
-        before.rlike(r"""[:=][ \t]*["']?\z"""),
+        before.rlike(r"""(?:[:=]|=>)[ \t]*["']?\z"""),
         name.rlike(_any_of(secret_words.SECRET_NAMES)) | before.rlike(r"://[^\s:/@]+:\z"),
         name.rlike(_any_of(secret_words.PUBLIC_NAMES)),
         F.regexp_count(neighbours, F.lit(_any_of(secret_words.SECRET_NAMES))),
