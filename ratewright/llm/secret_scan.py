@@ -78,17 +78,11 @@ def scan_secrets(
 
     Rows are judged one by one. A null text has no candidates and stays null, and a null path is empty.
     """
-    text, where = text_or_empty(), F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
     cut, features, scores = (spare_name(documents, name) for name in ("cut", "features", "scores"))
     values, gaps = F.col(cut)["values"], F.col(cut)["gaps"]
 
-    def with_gaps(found: Column) -> Column:
-        return F.struct(found.alias("values"), F.when(F.size(found) > 0, F.split(text, _CANDIDATE)).alias("gaps"))
-
     def describe(value: Column, place: Column) -> Column:
-        before = F.concat_ws("", F.get(gaps, place - 1), F.get(values, place - 1), gaps[place])
-        sides = F.array(F.right(before, F.lit(CONTEXT_CHARACTERS)), F.left(gaps[place + 1], F.lit(CONTEXT_CHARACTERS)))
-        return let(sides, lambda side: candidate_features(value, side[0], side[1], where))
+        return let(_sides(F.col(cut), place), lambda side: candidate_features(value, side[0], side[1], _path(path)))
 
     def summarise(score: Column, place: Column) -> Column:
         skipped, length = F.length(gaps[place]), F.length(values[place])
@@ -97,8 +91,7 @@ def scan_secrets(
     def masked(score: Column, place: Column) -> Column:
         return F.concat(F.when(score > threshold, MASK).otherwise(values[place]), gaps[place + 1])
 
-    found = F.when(text.rlike(_ANY_SIGN), F.regexp_extract_all(text, F.lit(_CANDIDATE), 0)).otherwise(F.array())
-    scored = documents.withColumn(cut, once(let(found, with_gaps))).withColumn(features, F.transform(values, describe))
+    scored = documents.withColumn(cut, _cut_at_candidates()).withColumn(features, F.transform(values, describe))
     scored = scored.withColumn(scores, once(forest.vote_shares(features)))
     n_secrets = F.size(F.filter(scores, lambda score: score > threshold))
     clean = F.when(n_secrets > 0, F.concat(gaps[0], F.array_join(F.transform(scores, masked), "")))
@@ -120,6 +113,22 @@ def list_findings(scanned: DataFrame, *, threshold: float = 0.5) -> DataFrame:
     return located.where(F.col("score") > threshold)
 
 
+def list_candidates(documents: DataFrame, *, path: str | None = None) -> DataFrame:
+    """One row per candidate, for triage: ``doc_id``, ``value``, ``before``, ``after`` and ``path``.
+
+    With a column ``is_secret`` added, these are the findings that ``fit_secret_forest`` learns from,
+    seen exactly as a scan sees them. They hold the values unmasked. A null text gives no rows, a null
+    path is empty, and repeated rows give repeated candidates. Other columns are ignored.
+    """
+
+    def with_sides(value: Column, place: Column) -> Column:
+        sides = _sides(F.col("cut"), place)
+        return F.struct(value.alias("value"), sides[0].alias("before"), sides[1].alias("after"))
+
+    cut = documents.select("doc_id", _path(path).alias("path"), _cut_at_candidates().alias("cut"))
+    return cut.select("doc_id", F.inline(F.transform("cut.values", with_sides)), "path")
+
+
 def candidate_features(value: Column, before: Column, after: Column, path: Column) -> Column:
     """A candidate's length, character transitions, dictionary coverage, path and neighbouring words, as numbers."""
     length = F.greatest(F.length(value), F.lit(1))
@@ -150,6 +159,28 @@ def candidate_features(value: Column, before: Column, after: Column, path: Colum
     return F.array(*(feature.cast("double") for feature in features))
 
 
+def _cut_at_candidates() -> Column:
+    """The text's candidate ``values`` and, if there are any, the ``gaps`` before, between and after them."""
+    text = text_or_empty()
+
+    def with_gaps(found: Column) -> Column:
+        return F.struct(found.alias("values"), F.when(F.size(found) > 0, F.split(text, _CANDIDATE)).alias("gaps"))
+
+    found = F.when(text.rlike(_ANY_SIGN), F.regexp_extract_all(text, F.lit(_CANDIDATE), 0)).otherwise(F.array())
+    return once(let(found, with_gaps))
+
+
+def _sides(cut: Column, place: Column) -> Column:
+    """The characters just before and just after one of a cut text's candidates."""
+    values, gaps = cut["values"], cut["gaps"]
+    before = F.concat_ws("", F.get(gaps, place - 1), F.get(values, place - 1), gaps[place])
+    return F.array(F.right(before, F.lit(CONTEXT_CHARACTERS)), F.left(gaps[place + 1], F.lit(CONTEXT_CHARACTERS)))
+
+
+def _path(column: str | None) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit("")) if column else F.lit("")
+
+
 def _any_of(words: Iterable[str]) -> str:
     return "|".join(map(re.escape, sorted(words, key=len, reverse=True)))
 

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from ratewright.llm import queries
 from ratewright.llm.secret_examples import starter_findings
-from ratewright.llm.secret_scan import MASK, candidate_features, fit_secret_forest, list_findings, scan_secrets
+from ratewright.llm.secret_scan import (
+    MASK,
+    candidate_features,
+    fit_secret_forest,
+    list_candidates,
+    list_findings,
+    scan_secrets,
+)
 from tests.builders import table
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose, stored, with_clashes, with_odd_ids
 
@@ -83,6 +90,24 @@ def test_a_team_can_teach_it_that_a_path_holds_no_secrets(spark):
     assert [row.n_secrets for row in scan_secrets(files, learned, path="path").collect()] == [1, 0]
 
 
+def test_triaged_candidates_teach_it_to_drop_a_teams_false_alarms(spark, forest):
+    random = Random(0)
+    pairs = [(random.randbytes(6).hex(), random.randbytes(20).hex()) for _ in range(120)]
+    documents = corpus(spark, [f"page_token={page} and access_token={access}" for page, access in pairs])
+    triaged = list_candidates(documents.where("doc_id < 100")).withColumn("is_secret", F.length("value") == 40)
+    unseen = documents.where("doc_id >= 100")
+    assert not scan_secrets(unseen, forest).where("n_secrets = 2").isEmpty()
+    for key, row in by_id(scan_secrets(unseen, fit_secret_forest(triaged))).items():
+        assert row.clean_text == f"page_token={pairs[key][0]} and access_token={MASK}"
+
+
+def test_candidates_are_listed_for_odd_rows(spark):
+    documents = with_clashes(with_odd_ids(spark, "a=123456; b", None), "cut", "value", "path")
+    assert list_candidates(documents).collect() == [(key, "123456", "a=", "; b", "") for key in (1, 1, None)]
+    assert list_candidates(corpus(spark, ODD_TEXTS)).isEmpty()
+    assert list_candidates(corpus(spark, [])).isEmpty()
+
+
 def test_findings_are_located_throughout_a_very_long_text(spark, forest):
     random = Random(0)
     values = [random.randbytes(20).hex() for _ in range(1500)]
