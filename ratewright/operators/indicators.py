@@ -12,6 +12,7 @@ from ratewright.functions.numeric import whole_division
 from ratewright.operators.timeline import Timeline
 from ratewright.schemas import INDICATORS
 
+AVERAGE_ROWS = (7, 60)
 MACD_SPANS = (12, 26)
 RSI_ROWS = 14
 BAND_ROWS = 20
@@ -98,12 +99,25 @@ def macd(rows: DataFrame, timeline: Timeline, price: str, spans: tuple[int, int]
 
 def with_indicators(rows: DataFrame, timeline: Timeline, price: str) -> DataFrame:
     """Add the eight indicators that the model reads. They share one shuffle."""
+    return macd(_with_frames(rows, timeline, price), timeline, price).select(*rows.columns, *INDICATORS)
+
+
+def newest_indicators(rows: DataFrame, timeline: Timeline, price: str, count: int) -> DataFrame:
+    """The newest ``count`` rows of :func:`with_indicators` in each history.
+
+    Only MACD needs the whole history. The sliding frames are evaluated just on the rows that they reach.
+    """
+    age, reach = F.col("_age"), max(*AVERAGE_ROWS, BAND_ROWS, RSI_ROWS + 1)
+    aged = macd(rows, timeline, price).withColumn("_age", F.row_number().over(timeline.backward))
+    framed = _with_frames(aged.where(age < count + reach), timeline, price)
+    return framed.where(age <= count).select(*rows.columns, *INDICATORS)
+
+
+def _with_frames(rows: DataFrame, timeline: Timeline, price: str) -> DataFrame:
     return (
-        rows.transform(moving_averages, timeline, price, (7, 60))
+        rows.transform(moving_averages, timeline, price, AVERAGE_ROWS)
         .transform(bollinger_bands, timeline, price)
         .transform(relative_strength, timeline, price)
-        .transform(macd, timeline, price)
-        .select(*rows.columns, *INDICATORS)
     )
 
 

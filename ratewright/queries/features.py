@@ -24,7 +24,7 @@ def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_indicators(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """The newest ``rows`` of each series' indicators, computed from its whole history."""
-    return listing(technical_indicators(spark, data_dir), rows)
+    return listing(indicators.newest_indicators(_target_prices(spark, data_dir), SERIES_DAYS, TARGET, rows))
 
 
 def forward_log_return(spark: SparkSession, data_dir: str) -> DataFrame:
