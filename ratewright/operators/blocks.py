@@ -12,6 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,10 +50,10 @@ class Blocks:
     @classmethod
     def cut(cls, rows: DataFrame, timeline: Timeline, shortest: int = 1) -> Blocks:
         """Cut the long histories, and drop copies in the shuffle that brings each block together."""
-        number = _block_number(rows, timeline, shortest)
-        if number is None:
+        cuts = _find_cuts(rows, timeline, shortest)
+        if cuts is None:
             return cls(_gathered(rows, timeline).withColumn(BLOCK, F.lit(None).cast("int")), timeline)
-        return cls(_gathered(rows.withColumn(BLOCK, number), _within_blocks(timeline)), timeline)
+        return cls(_gathered(rows.withColumn(BLOCK, cuts.block), _within_blocks(timeline)), timeline)
 
     @property
     def within(self) -> Timeline:
@@ -82,14 +85,15 @@ def over_trailing_rows(
     """Apply a window ``operator`` that looks at most ``lookback`` rows back. Copies count once.
 
     Each block borrows the last rows of the block before it, and drops them from its result. Those are
-    picked before they are shuffled, so the whole table is shuffled only once.
+    picked before they are shuffled, by a scan that can skip files without a cut history, so the whole
+    table is shuffled only once.
     """
-    number = _block_number(rows, timeline, lookback)
-    if number is None:
+    cuts = _find_cuts(rows, timeline, lookback)
+    if cuts is None:
         return operator(_gathered(rows, timeline), timeline)
-    numbered, within = rows.withColumn(BLOCK, number), _within_blocks(timeline)
+    numbered, within = rows.withColumn(BLOCK, cuts.block), _within_blocks(timeline)
     borrowed = (
-        numbered.where(F.col(BLOCK).isNotNull())
+        numbered.where(cuts.key_filter & F.col(BLOCK).isNotNull())
         .withColumn("_from_end", F.dense_rank().over(within.backward))
         .where(F.col("_from_end") <= lookback)
         .withColumn(BLOCK, F.col(BLOCK) + 1)
@@ -117,8 +121,15 @@ def _gathered(rows: DataFrame, timeline: Timeline) -> DataFrame:
     return rows.repartition(*timeline.keys).distinct()
 
 
-def _block_number(rows: DataFrame, timeline: Timeline, shortest: int) -> Column | None:
-    """An expression for the number of cut points that sort before a row of a cut history, if any is cut.
+class _Cuts(NamedTuple):
+    # The number of cut points that sort before a row, or null if its history stays whole.
+    block: Column
+    # A filter on plain key values, which a scan can use and every cut history passes.
+    key_filter: Column
+
+
+def _find_cuts(rows: DataFrame, timeline: Timeline, shortest: int) -> _Cuts | None:
+    """Where the long histories are cut, if there are any.
 
     Every block but the last of its history has at least ``shortest`` distinct rows. The cut points
     enter the plan as a constant, so a task that is run again assigns the same blocks.
@@ -128,13 +139,17 @@ def _block_number(rows: DataFrame, timeline: Timeline, shortest: int) -> Column
         return None
     points = _cut_points(rows, timeline, block_rows, shortest)
     place, history = F.struct(*points.columns), F.xxhash64(*timeline.keys)
-    count, cut_histories, points_json = points.agg(
-        F.count("*"), F.collect_set(history), F.to_json(F.sort_array(F.collect_list(place)), _EXACT_TIMES)
+    count, cut_histories, points_json, *key_values = points.agg(
+        F.count("*"),
+        F.collect_set(history),
+        F.to_json(F.sort_array(F.collect_list(place)), _EXACT_TIMES),
+        *map(F.collect_set, timeline.keys),
     ).first()
     if not count:
         return None
     cuts = F.from_json(F.lit(points_json), ArrayType(points.schema), _EXACT_TIMES)
-    return F.when(history.isin(cut_histories), _count_below(cuts, count, place))
+    is_listed = (F.col(key).isin(values) | F.isnull(key) for key, values in zip(timeline.keys, key_values))
+    return _Cuts(F.when(history.isin(cut_histories), _count_below(cuts, count, place)), reduce(and_, is_listed))
 
 
 def _block_rows(rows: DataFrame, timeline: Timeline) -> float | None:

@@ -74,6 +74,17 @@ def test_trailing_frames_run_across_blocks(quotes, indicator, lookback):
     )
 
 
+@pytest.mark.parametrize("instrument", ["WON", None])
+def test_borrowed_rows_are_read_with_a_filter_on_the_cut_histories(quotes, instrument, tmp_path, capsys):
+    quotes.withColumn("instrument", F.lit(instrument).cast("string")).write.parquet(str(tmp_path / "quotes"))
+    stored = quotes.sparkSession.read.parquet(str(tmp_path / "quotes"))
+    operator = partial(indicators.moving_averages, price="adj_close", sizes=(7,))
+    in_blocks = over_trailing_rows(stored, INSTRUMENT_QUOTES, 6, operator)
+    in_blocks.explain("formatted")
+    assert "EqualTo(series_id,1)" in capsys.readouterr().out
+    assert_same_rows(in_blocks, operator(stored.distinct(), INSTRUMENT_QUOTES))
+
+
 def test_positions_run_across_blocks(quotes):
     plain = quotes.distinct().withColumns(
         {"position": INSTRUMENT_QUOTES.position(), "length": INSTRUMENT_QUOTES.length()}
