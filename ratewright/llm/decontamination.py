@@ -45,7 +45,8 @@ def decontaminate(
 
     Rows are judged one by one, so repeated rows get equal results and ids play no part. A null text
     has no words and stays null. Items without words match nothing; an item with a null id marks words
-    but is not listed.
+    but is not listed. Windows are judged on the input: where one passage interrupts another, the cut
+    can join two short halves into a window, which a second call then finds.
 
     The corpus is not shuffled. The benchmark is broadcast in blocks of about ``block_bytes``, and each
     block takes one pass over the corpus.
