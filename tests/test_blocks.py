@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from datetime import datetime
 from functools import partial
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,9 +16,11 @@ from ratewright.operators import fills, indicators
 from ratewright.operators.blocks import BLOCK, UNCUT_ROWS_SETTING, Blocks, over_trailing_rows, with_positions
 from ratewright.operators.joins import join_as_of
 from ratewright.operators.timeline import INSTRUMENT_QUOTES
+from ratewright.queries import serving_sql
 from ratewright.schemas import QUOTES
-from tests.builders import day, table
-from tests.compare import assert_same_rows
+from tests.builders import day, land, table
+from tests.compare import assert_same_rows, run_sql
+from tests.odd_data import odd_tables
 
 LONG = 9000
 
@@ -129,5 +134,20 @@ def test_as_of_join_equals_a_search_of_all_pairs(spark):
     ]
 
 
+def test_a_popular_series_can_be_cut_in_the_first_query_of_a_session(tmp_path, pytestconfig):
+    tables, answers = odd_tables(), str(tmp_path / "answers")
+    asked = tables["advice_requests"]
+    requests = [asked[n % len(asked)] | {"request_id": n} for n in range(3000)]
+    landed = land(tmp_path / "landed", **tables | {"advice_requests": requests})
+    settings = {UNCUT_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "8"}
+    job = (
+        "from ratewright.queries.serving import advice_at_request_time\n"
+        "from ratewright.session import build_session\n"
+        f"advice_at_request_time(build_session('local[2]', {settings}), {landed!r}).write.parquet({answers!r})"
+    )
+    subprocess.run([sys.executable, "-c", job], cwd=pytestconfig.rootpath, check=True, timeout=600)
+    assert_same_rows(pq.read_table(answers), run_sql(landed, serving_sql.ADVICE_AT_REQUEST_TIME))
+
+
 def test_no_rows_give_no_rows(quotes):
     assert with_positions(quotes.where("quote_id < 0"), INSTRUMENT_QUOTES).isEmpty()
