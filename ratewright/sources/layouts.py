@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,10 +65,15 @@ class Weeks(Layout):
 
 @dataclass(frozen=True)
 class Buckets(Layout):
-    """For tables that change by ``source``, no value of which has many rows. The column's name records ``count``."""
+    """For tables that change by ``source``, no value of which has many rows. The column's name records ``count``.
+
+    A table ``is_gathered`` if its rows are computed per value of ``source``, in tasks of bounded size.
+    Those tasks then write them.
+    """
 
     source: str
     count: int
+    is_gathered: bool = field(default=False, compare=False)
 
     @property
     def column(self) -> str:
@@ -83,6 +88,8 @@ class Buckets(Layout):
         Buckets use the hash that shuffles use. So if their count divides that of the shuffle
         partitions, each of those lies in one bucket, and rows computed per key need no second shuffle.
         """
+        if self.is_gathered:
+            return rows
         if shuffle_partitions(rows.sparkSession) % self.count == 0:
             return rows.repartition(self.source)
         return super().distribute(rows, spread_by)

@@ -51,7 +51,7 @@ class Store:
     def features_for(self, horizon: int) -> ParquetTable:
         """The features whose label looks ``horizon`` rows ahead."""
         name = "features" if horizon == HORIZON_ROWS else f"features_{horizon}_ahead"
-        return self.table_by_series(name, FEATURE_ROWS, PANEL_KEY)
+        return self.table(name, FEATURE_ROWS, PANEL_KEY, Buckets("series_id", self.buckets, is_gathered=True))
 
     @property
     def runs(self) -> ParquetTable:

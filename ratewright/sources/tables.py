@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegerType, StringType, StructType
 
 from ratewright.operators.joins import restricted_to
 from ratewright.schemas import extended
-from ratewright.session import checkpoint, side_by_side
+from ratewright.session import checkpoint, gathered, side_by_side, sized_tasks
 from ratewright.sources.folders import Folder, ScratchFolder, no_rows
 from ratewright.sources.layouts import Layout
 
@@ -177,9 +177,11 @@ class ParquetTable:
 
     def _check(self, rows: DataFrame) -> int:
         is_incomplete = F.array_contains(F.array(*map(F.isnull, self.key + self.required)), True)
+        flagged = rows.select(*self.key, is_incomplete.alias("is_incomplete"))
         keys, repeated, incomplete = (
-            rows.groupBy(*self.key)
-            .agg(F.count("*").alias("rows"), F.max(is_incomplete).alias("is_incomplete"))
+            gathered(flagged, self.key, sized_tasks(flagged))
+            .groupBy(*self.key)
+            .agg(F.count("*").alias("rows"), F.max("is_incomplete").alias("is_incomplete"))
             .agg(F.count("*"), F.count_if(F.col("rows") > 1), F.count_if("is_incomplete"))
             .first()
         )

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.queries import feed, feed_sql
+from ratewright.queries import features, features_sql, feed, feed_sql
 from ratewright.session import TASK_VALUES_SETTING
-from tests.builders import STORED_AT, day, land
+from tests.builders import STORED_AT, day, land, panel_row
 from tests.compare import assert_same_rows, run_sql
 
 TASK_VALUES = 6000
@@ -37,6 +37,18 @@ def quotes_dir(tmp_path_factory):
     return land(tmp_path_factory.mktemp("quotes"), market_quotes=quotes)
 
 
+@pytest.fixture(scope="module")
+def panel_dir(tmp_path_factory):
+    """Sixty series of 76 days, which give ten labelled feature rows each."""
+    panel = [panel_row(key, day(n), 1000.0 + (key + n * n) % 97) for key in range(60) for n in range(76)]
+    return land(tmp_path_factory.mktemp("panel"), macro_panel=panel)
+
+
+def largest_writer(stored: DataFrame) -> int:
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    return max(writer["count"] for writer in stored.groupBy(task).count().collect())
+
+
 def largest_task(rows: DataFrame) -> int:
     return max(task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect())
 
@@ -52,3 +64,15 @@ def test_no_task_windows_a_large_share_of_the_quotes(spark, quotes_dir, query, s
     rows = query(spark, quotes_dir)
     assert largest_task(rows) < 2000
     assert_same_rows(rows, run_sql(quotes_dir, sql))
+
+
+def test_no_task_windows_a_large_share_of_the_panel(spark, panel_dir):
+    rows = features.scoring_features(spark, panel_dir)
+    assert largest_task(rows) <= 170
+    assert_same_rows(rows, run_sql(panel_dir, features_sql.SCORING_FEATURES))
+
+
+def test_no_task_writes_a_large_share_of_the_features(spark, panel_dir):
+    stored = features.build_features(spark, panel_dir)
+    assert largest_writer(stored) <= 100
+    assert_same_rows(stored, run_sql(panel_dir, features_sql.BUILD_FEATURES))
