@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from ratewright.operators.fills import carry_forward
 from ratewright.operators.timeline import Timeline
+from ratewright.session import gathered, sized_tasks
 
 # Up to this many ids are named one by one in a scan's filter.
 _MAX_LISTED_IDS = 500
+# Up to this many keys of groups are broadcast.
+_MAX_BROADCAST_GROUPS = 500_000
 
 
 def restricted_to(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -20,12 +23,17 @@ def restricted_to(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """
     ids, *_ = names = groups.columns
     ranges = (F.struct(F.min(name), F.max(name)) for name in names)
-    distinct_ids, *bounds = groups.agg(F.approx_count_distinct(ids), *ranges).first()
+    count, distinct_ids, *bounds = groups.agg(F.count("*"), F.approx_count_distinct(ids), *ranges).first()
     for name, (least, greatest) in zip(names, bounds):
         rows = rows.where(F.col(name).between(F.lit(least), F.lit(greatest)))
     if distinct_ids <= _MAX_LISTED_IDS:
         rows = rows.where(F.col(ids).isin(groups.agg(F.collect_set(ids)).first()[0]))
-    return rows.join(groups, names, "left_semi").select(*rows.columns)
+    return _sifted(rows, groups, count, "left_semi")
+
+
+def outside_of(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``rows`` that :func:`restricted_to` leaves out."""
+    return _sifted(rows, groups, groups.count(), "left_anti")
 
 
 def join_per_series(rows: DataFrame, per_series: DataFrame, spread_by: str, salts: int = 16) -> DataFrame:
@@ -59,3 +67,12 @@ def join_as_of(events: DataFrame, versions: DataFrame, time: str, event_id: str,
     history = tagged_events.unionByName(tagged_versions, allowMissingColumns=True)
     filled = carry_forward(history, Timeline(("series_id",), (time, "_is_event", "_id")), "_version")
     return filled.where("_is_event").select(*events.columns, "_version.*")
+
+
+def _sifted(rows: DataFrame, groups: DataFrame, count: int, how: str) -> DataFrame:
+    """Filter by a join with ``count`` groups: in place if they are few, and else in tasks of bounded size."""
+    if count <= _MAX_BROADCAST_GROUPS:
+        groups = F.broadcast(groups)
+    else:
+        rows = gathered(rows, groups.columns, sized_tasks(rows))
+    return rows.join(groups, groups.columns, how).select(*rows.columns)

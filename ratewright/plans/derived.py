@@ -18,4 +18,4 @@ def refresh_groups(
     The columns of ``touched`` identify a group, and ``compute`` must treat each group on its own.
     """
     groups = checkpoint(touched.distinct())
-    target.merge(groups, lambda _stored, _groups: compute(source.read_groups(groups)), on=groups.columns)
+    target.replace_groups(groups, compute(source.read_groups(groups)))
