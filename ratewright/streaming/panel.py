@@ -15,7 +15,7 @@ from ratewright.operators.panel import HISTORY, integrate
 from ratewright.plans.collection import utc_now
 from ratewright.plans.features import refresh_features
 from ratewright.schemas import COLLECTED_MEASURES, MEASURE_ROWS, PANEL_KEY, TARGET, extended, struct
-from ratewright.session import checkpoint
+from ratewright.session import checkpoint, sized_tasks
 from ratewright.sources.landing import Feed
 from ratewright.sources.store import Store
 from ratewright.streaming.runner import for_each_batch, merge_newest
@@ -71,7 +71,7 @@ def refresh_from_panel_rows(rows: DataFrame, store: Store) -> None:
     panel = store.panel.open()
 
     def refresh(batch: DataFrame) -> None:
-        merge_newest(panel, batch, ["updated_at"])
+        merge_newest(panel, batch, ["updated_at"], sized_tasks(batch))
         refresh_features(store, batch)
 
     for_each_batch(rows, store, "features_from_panel", refresh)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from ratewright.operators.upsert import keep_newest
+from ratewright.session import gathered
 from ratewright.sources.store import Store
 from ratewright.sources.tables import ParquetTable
 
@@ -31,6 +32,14 @@ def for_each_batch(
         query.stop()
 
 
-def merge_newest(table: ParquetTable, batch: DataFrame, version: Sequence[str]) -> None:
-    """Store the rows of ``batch`` unless the table has a row of the same key with a greater ``version``."""
-    table.merge(batch, lambda stored, new: keep_newest(stored.unionByName(new), table.key, version))
+def merge_newest(table: ParquetTable, batch: DataFrame, version: Sequence[str], tasks: int | None = None) -> None:
+    """Store the rows of ``batch`` unless the table has a row of the same key with a greater ``version``.
+
+    A batch with few rows per key does not shrink before its shuffle, so a large one should name its ``tasks``.
+    """
+
+    def newest_of(stored: DataFrame, new: DataFrame) -> DataFrame:
+        rows = stored.unionByName(new)
+        return keep_newest(gathered(rows, table.key, tasks) if tasks else rows, table.key, version)
+
+    table.merge(batch, newest_of)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.queries import features, features_sql, feed, feed_sql
+from ratewright.queries import features, features_sql, feed, feed_sql, streams
 from ratewright.session import TASK_VALUES_SETTING
 from tests.builders import STORED_AT, day, land, panel_row
 from tests.compare import assert_same_rows, run_sql
@@ -72,7 +72,8 @@ def test_no_task_windows_a_large_share_of_the_panel(spark, panel_dir):
     assert_same_rows(rows, run_sql(panel_dir, features_sql.SCORING_FEATURES))
 
 
-def test_no_task_writes_a_large_share_of_the_features(spark, panel_dir):
-    stored = features.build_features(spark, panel_dir)
+@pytest.mark.parametrize("query", [features.build_features, streams.stream_feature_refresh])
+def test_no_task_writes_a_large_share_of_the_features(spark, panel_dir, query):
+    stored = query(spark, panel_dir)
     assert largest_writer(stored) <= 100
     assert_same_rows(stored, run_sql(panel_dir, features_sql.BUILD_FEATURES))
