@@ -51,9 +51,16 @@ def landed_series(quotes: DataFrame, readings: DataFrame) -> DataFrame:
     return quotes.select("series_id").union(readings.select("series_id")).distinct()
 
 
-def newest_per_day(observations: DataFrame) -> DataFrame:
-    """Keep the observation of each instrument and day that was fetched last, then arrived last."""
-    newest = observations.groupBy(*DAILY_KEY).agg(F.max(_revision()).alias("newest"))
+def newest_per_day(observations: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Keep the observation of each instrument and day that was fetched last, then arrived last.
+
+    With ``tasks``, that many share the sorting evenly: a day is reduced in parts first, however many rows it has.
+    """
+    revisions, last = observations.select(*DAILY_KEY, _revision().alias("newest")), F.max("newest").alias("newest")
+    if tasks:
+        parts, part_key = revisions.withColumn("_part", F.hash("newest.arrival_id") % tasks), (*DAILY_KEY, "_part")
+        revisions = parts.repartition(tasks, *part_key).groupBy(*part_key).agg(last).repartition(tasks, *DAILY_KEY)
+    newest = revisions.groupBy(*DAILY_KEY).agg(last)
     return newest.select(*DAILY_KEY, "newest.value", "newest.fetched_at", "newest.arrival_id")
 
 

@@ -11,6 +11,7 @@ from ratewright.operators.observations import DAILY_KEY, newest_per_day, quote_o
 from ratewright.operators.timeline import INSTRUMENT_DAYS
 from ratewright.plans.derived import refresh_groups
 from ratewright.schemas import INDICATORS, doubles, extended, struct
+from ratewright.session import gathered, sized_tasks
 from ratewright.sources.instruments import Catalogue
 from ratewright.sources.store import Store
 from ratewright.sources.tables import ParquetTable
@@ -77,12 +78,14 @@ def track_coverage(quotes: DataFrame, catalogue: Catalogue, store: Store) -> Dat
 
 
 def _merge_closes(closes: ParquetTable, observations: DataFrame) -> None:
-    newest = newest_per_day(observations).withColumnsRenamed({"value": "close_price", "arrival_id": "quote_id"})
-    merge_newest(closes, newest, ["fetched_at", "quote_id"])
+    tasks = sized_tasks(observations)
+    newest = newest_per_day(observations, tasks).withColumnsRenamed({"value": "close_price", "arrival_id": "quote_id"})
+    merge_newest(closes, newest, ["fetched_at", "quote_id"], tasks)
 
 
 def _newest_indicators(closes: DataFrame) -> DataFrame:
-    days = closes.select(*DAILY_KEY, "close_price").withColumns(
+    prices = closes.select(*DAILY_KEY, "close_price")
+    days = gathered(prices, INSTRUMENT_DAYS.keys, sized_tasks(prices)).withColumns(
         {"trading_days": INSTRUMENT_DAYS.length(), "_position": INSTRUMENT_DAYS.position()}
     )
     is_newest = F.col("_position") == F.col("trading_days") - 1

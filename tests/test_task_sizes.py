@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.queries import features, features_sql, feed, feed_sql, streams
+from ratewright.queries import features, features_sql, feed, feed_sql, streams, streams_sql
 from ratewright.session import TASK_VALUES_SETTING
+from ratewright.sources.tables import ParquetTable
 from tests.builders import STORED_AT, day, land, panel_row
 from tests.compare import assert_same_rows, run_sql
 
@@ -77,3 +78,18 @@ def test_no_task_writes_a_large_share_of_the_features(spark, panel_dir, query):
     stored = query(spark, panel_dir)
     assert largest_writer(stored) <= 100
     assert_same_rows(stored, run_sql(panel_dir, features_sql.BUILD_FEATURES))
+
+
+def test_no_task_holds_a_large_share_of_the_streamed_closes(spark, odd_dir, configure, monkeypatch):
+    configure(TASK_VALUES_SETTING, spark.read.parquet(f"{odd_dir}/market_quotes.parquet").count() // 3)
+    shares, append = [], ParquetTable.append
+
+    def measure_and_append(table: ParquetTable, rows: DataFrame) -> int:
+        shares.append(largest_task(rows) / rows.count())
+        return append(table, rows)
+
+    monkeypatch.setattr(ParquetTable, "append", measure_and_append)
+    indicators = streams.stream_live_indicators(spark, odd_dir)
+    assert len(shares) == 2
+    assert max(shares) < 0.35
+    assert_same_rows(indicators, run_sql(odd_dir, streams_sql.STREAM_LIVE_INDICATORS))
