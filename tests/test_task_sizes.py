@@ -58,6 +58,7 @@ def largest_task(rows: DataFrame) -> int:
     ("query", "sql"),
     [
         (feed.fill_quote_gaps, feed_sql.FILL_QUOTE_GAPS),
+        (features.quote_ema_macd, features_sql.QUOTE_EMA_MACD),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
