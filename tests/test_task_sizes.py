@@ -60,6 +60,7 @@ def largest_task(rows: DataFrame) -> int:
         (feed.fill_quote_gaps, feed_sql.FILL_QUOTE_GAPS),
         (features.quote_ema_macd, features_sql.QUOTE_EMA_MACD),
         (features.quote_bollinger_bands, features_sql.QUOTE_BOLLINGER_BANDS),
+        (features.quote_moving_averages, features_sql.QUOTE_MOVING_AVERAGES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
