@@ -61,6 +61,7 @@ def largest_task(rows: DataFrame) -> int:
         (features.quote_ema_macd, features_sql.QUOTE_EMA_MACD),
         (features.quote_bollinger_bands, features_sql.QUOTE_BOLLINGER_BANDS),
         (features.quote_moving_averages, features_sql.QUOTE_MOVING_AVERAGES),
+        (features.quote_rsi, features_sql.QUOTE_RSI),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
