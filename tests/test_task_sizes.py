@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.queries import features, features_sql, feed, feed_sql, streams, streams_sql
+from ratewright.queries import datasets, datasets_sql, features, features_sql, feed, feed_sql, streams, streams_sql
 from ratewright.session import TASK_VALUES_SETTING
 from ratewright.sources.tables import ParquetTable
 from tests.builders import STORED_AT, day, land, panel_row
@@ -62,6 +62,7 @@ def largest_task(rows: DataFrame) -> int:
         (features.quote_bollinger_bands, features_sql.QUOTE_BOLLINGER_BANDS),
         (features.quote_moving_averages, features_sql.QUOTE_MOVING_AVERAGES),
         (features.quote_rsi, features_sql.QUOTE_RSI),
+        (datasets.split_with_gap, datasets_sql.SPLIT_WITH_GAP),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
