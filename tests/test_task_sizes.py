@@ -6,11 +6,23 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.queries import datasets, datasets_sql, features, features_sql, feed, feed_sql, streams, streams_sql
+from ratewright.operators.fills import interpolate
+from ratewright.queries import (
+    datasets,
+    datasets_sql,
+    features,
+    features_sql,
+    feed,
+    feed_sql,
+    forecasting,
+    streams,
+    streams_sql,
+)
 from ratewright.session import TASK_VALUES_SETTING
 from ratewright.sources.tables import ParquetTable
 from tests.builders import STORED_AT, day, land, panel_row
 from tests.compare import assert_same_rows, run_sql
+from tests.odd_data import odd_tables
 
 TASK_VALUES = 6000
 
@@ -42,7 +54,8 @@ def quotes_dir(tmp_path_factory):
 def panel_dir(tmp_path_factory):
     """Sixty series of 76 days, which give ten labelled feature rows each."""
     panel = [panel_row(key, day(n), 1000.0 + (key + n * n) % 97) for key in range(60) for n in range(76)]
-    return land(tmp_path_factory.mktemp("panel"), macro_panel=panel)
+    others = {name: rows for name, rows in odd_tables().items() if name in ("model_weights", "advice_requests")}
+    return land(tmp_path_factory.mktemp("panel"), macro_panel=panel, **others)
 
 
 def largest_writer(stored: DataFrame) -> int:
@@ -98,3 +111,21 @@ def test_no_task_holds_a_large_share_of_the_streamed_closes(spark, odd_dir, conf
     assert len(shares) == 2
     assert max(shares) < 0.35
     assert_same_rows(indicators, run_sql(odd_dir, streams_sql.STREAM_LIVE_INDICATORS))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        forecasting.score_saved_model,
+    ],
+)
+def test_jobs_on_features_start_from_small_shares_of_the_panel(spark, panel_dir, monkeypatch, query):
+    shares = []
+
+    def measure_and_interpolate(rows: DataFrame, *args: object, **options: object) -> DataFrame:
+        shares.append(largest_task(rows) / rows.count())
+        return interpolate(rows, *args, **options)
+
+    monkeypatch.setattr("ratewright.operators.features.interpolate", measure_and_interpolate)
+    assert query(spark, panel_dir).columns
+    assert max(shares) < 0.2
