@@ -120,6 +120,7 @@ def test_no_task_holds_a_large_share_of_the_streamed_closes(spark, odd_dir, conf
         forecasting.advice_from_live_forecast,
         forecasting.forecast_next_days,
         features.scoring_features,
+        datasets.minmax_fit,
     ],
 )
 def test_jobs_on_features_start_from_small_shares_of_the_panel(spark, panel_dir, monkeypatch, query):
