@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.model import scoring
 from ratewright.operators.fills import interpolate
 from ratewright.queries import (
     datasets,
@@ -58,6 +59,14 @@ def panel_dir(tmp_path_factory):
     return land(tmp_path_factory.mktemp("panel"), macro_panel=panel, **others)
 
 
+@pytest.fixture(scope="module")
+def windows_dir(tmp_path_factory):
+    """Sixteen series of 140 days, which are long enough to be tested on and forecast from."""
+    panel = [panel_row(key, day(n), 1000.0 + (key + n * n) % 97) for key in range(16) for n in range(140)]
+    others = {name: rows for name, rows in odd_tables().items() if name in ("model_weights", "advice_requests")}
+    return land(tmp_path_factory.mktemp("windows"), macro_panel=panel, **others)
+
+
 def largest_writer(stored: DataFrame) -> int:
     task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
     return max(writer["count"] for writer in stored.groupBy(task).count().collect())
@@ -133,3 +142,23 @@ def test_jobs_on_features_start_from_small_shares_of_the_panel(spark, panel_dir,
     monkeypatch.setattr("ratewright.operators.features.interpolate", measure_and_interpolate)
     assert query(spark, panel_dir).columns
     assert max(shares) < 0.2
+
+
+@pytest.mark.parametrize(
+    ("query", "windows"),
+    [
+        (forecasting.score_saved_model, 16 * 2),
+    ],
+)
+def test_no_task_scores_a_large_share_of_the_windows(spark, windows_dir, monkeypatch, query, windows):
+    sizes, score = [], scoring.score_with_network
+
+    def score_and_measure(*args: object) -> DataFrame:
+        scored = score(*args)
+        sizes.extend(task["count"] for task in scored.groupBy(F.spark_partition_id()).count().collect())
+        return scored
+
+    monkeypatch.setattr(scoring, "score_with_network", score_and_measure)
+    query(spark, windows_dir)
+    assert sum(sizes) == windows
+    assert max(sizes) < 0.4 * windows
