@@ -149,6 +149,7 @@ def test_jobs_on_features_start_from_small_shares_of_the_panel(spark, panel_dir,
     [
         (forecasting.score_saved_model, 16 * 2),
         (forecasting.advice_from_live_forecast, 16 * 7),
+        (forecasting.forecast_next_days, 16 * 7),
     ],
 )
 def test_no_task_scores_a_large_share_of_the_windows(spark, windows_dir, monkeypatch, query, windows):
