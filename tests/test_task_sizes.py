@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.model import scoring
+from ratewright.model.fitting import fit_per_series
+from ratewright.model.settings import Architecture, Schedule, Training
 from ratewright.operators.fills import interpolate
+from ratewright.operators.samples import GLOBAL_SCALED, WINDOW_SCALED
 from ratewright.queries import (
     datasets,
     datasets_sql,
@@ -19,13 +22,15 @@ from ratewright.queries import (
     streams,
     streams_sql,
 )
+from ratewright.schemas import FEATURE_ROWS, FEATURES, LABEL
 from ratewright.session import TASK_VALUES_SETTING
 from ratewright.sources.tables import ParquetTable
-from tests.builders import STORED_AT, day, land, panel_row
+from tests.builders import STORED_AT, day, land, panel_row, table
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_data import odd_tables
 
 TASK_VALUES = 6000
+BRIEF = Training(Architecture(3, 2, 4), Schedule(max_epochs=2))
 
 
 @pytest.fixture(autouse=True)
@@ -164,3 +169,29 @@ def test_no_task_scores_a_large_share_of_the_windows(spark, windows_dir, monkeyp
     query(spark, windows_dir)
     assert sum(sizes) == windows
     assert max(sizes) < 0.4 * windows
+
+
+def features_of_lengths(spark: SparkSession, lengths: list[int]) -> DataFrame:
+    rows = [
+        panel_row(key, day(n)) | dict.fromkeys((*FEATURES, LABEL), (key + n * n) % 97 / 100)
+        for key, length in enumerate(lengths)
+        for n in range(length)
+    ]
+    return table(spark, FEATURE_ROWS, rows)
+
+
+@pytest.mark.parametrize("design", [GLOBAL_SCALED, WINDOW_SCALED], ids=lambda design: design.name)
+def test_the_series_of_one_bucket_are_trained_in_many_tasks(spark, store, design):
+    bucket = store.features.open(features_of_lengths(spark, [70] * 64)).read([0])
+    models = fit_per_series(design.samples(bucket), BRIEF)
+    sizes = [task["count"] for task in models.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == bucket.count() / 70
+    assert max(sizes) <= 0.25 * sum(sizes)
+
+
+def test_the_longest_series_are_trained_first_and_alone(spark):
+    samples = GLOBAL_SCALED.samples(features_of_lengths(spark, [70] * 10 + [400, 600]))
+    tasks = dict(fit_per_series(samples, BRIEF).select("series_id", F.spark_partition_id()).collect())
+    assert (tasks.pop(11), tasks.pop(10)) == (0, 1)
+    assert sorted(tasks) == list(range(10))
+    assert min(tasks.values()) == 2
