@@ -6,13 +6,14 @@ import math
 from collections import Counter
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ratewright.operators import samples, scaling, splits
 from ratewright.operators.features import feature_rows
 from ratewright.operators.timeline import SERIES_DAYS
-from ratewright.queries.datasets import global_scaled_sequences
+from ratewright.queries.datasets import global_scaled_sequences, window_scaled_sequences
 from ratewright.schemas import FEATURES, MEASURES, PANEL, WINDOW_ROWS
 from tests.builders import column, day, land, panel_row, series, table
 
@@ -92,3 +93,13 @@ def test_overlapping_windows_are_stored_in_a_small_share_of_their_size(spark, tm
     assert windows == 20 * 374
     plain_bytes = windows * WINDOW_ROWS * len(FEATURES) * 8
     assert sum(file.stat().st_size for file in output.glob("*.parquet")) < 0.08 * plain_bytes
+
+
+def test_the_session_stores_window_scaled_sequences_compactly_and_exactly(spark, data_dir, tmp_path):
+    windows = window_scaled_sequences(spark, data_dir).coalesce(1)
+    windows.write.parquet(str(tmp_path / "own"))
+    windows.write.parquet(str(tmp_path / "snappy"), compression="snappy")
+    order = [("series_id", "ascending"), ("sample_idx", "ascending")]
+    assert pq.read_table(tmp_path / "own").sort_by(order) == pq.read_table(tmp_path / "snappy").sort_by(order)
+    own, snappy = (part.stat().st_size for part in sorted(tmp_path.glob("*/*.parquet")))
+    assert own < 0.7 * snappy
