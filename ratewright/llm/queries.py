@@ -25,6 +25,7 @@ URL_RULES = (
     Rule(BLOCK, "net", "/es/"),
     Rule(BLOCK, "net", "/fr/"),
 )
+PASSAGE_WORDS = 50
 TOKENIZER = "word_bpe_49k.json"
 
 
@@ -84,14 +85,18 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is removed as repeated, with a digest of what remains."""
-    cut = remove_repeats(read(spark, data_dir, "documents"))
+    """How much of each document is removed as repeated, a digest of what remains, and how many words repeat.
+
+    ``n_repeated_words`` counts the words in repeated passages of 50 words or more, even those too short to be cut.
+    """
+    cut = remove_repeats(read(spark, data_dir, "documents"), report_words=PASSAGE_WORDS)
     return cut.select(
         "doc_id",
         "n_bytes",
-        _total(F.transform("spans", lambda span: span["end"] - span["start"])).alias("n_removed"),
+        _covered("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _covered("word_spans").alias("n_repeated_words"),
     )
 
 
@@ -105,5 +110,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(token_pieces(read(spark, data_dir, "documents"), tokenizer_file(TOKENIZER), keep_ids=False))
 
 
+def _covered(spans: str) -> Column:
+    return _total(F.transform(spans, lambda span: span["end"] - span["start"]))
+
+
 def _total(counts: Column) -> Column:
     return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)

@@ -8,6 +8,9 @@
 3. A window whose anchor also occurs outside its shard is still in doubt. Each shard hands on one
    digest for each distinct such window, as sorted runs, and the runs of all shards are merged by
    binary search. Digests spread evenly however often a passage is copied.
+
+The symbols of a text are its bytes. The same steps find repeated passages of words, with a hash of
+each word as the symbol.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +41,12 @@ from ratewright.llm.arrays import (
 )
 from ratewright.llm.frames import SHARD_BYTES, annotate, one_per_id, per_key, text_bytes
 from ratewright.llm.suffixes import common_prefixes, suffix_array
+from ratewright.llm.words import BETWEEN_SPACES, Words
 
 MAX_LENGTH = 100_000
+# Together these keep the words of a shard below the 65,535 different symbols that common prefixes allow.
+MAX_WORDS = 50_000
+_WORD_SHARD_BYTES = 1 << 17
 # Bounds in windows: of one stretch with the same anchor, of a passage, and of what one merge can receive.
 _STRETCH_WINDOWS = 2048
 _PASSAGE_WINDOWS = 8192
@@ -48,6 +56,7 @@ _COPIES_PER_SALT = 128
 _SEPARATOR = 256
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 
+_SPANS = "array<struct<start: long, end: long>>"
 _FOUND = "doc_id long, start int, end int"
 _STRETCHES = "doc_id long, start int, windows int, anchor long, uses int"
 _PASSAGES = (
@@ -60,7 +69,9 @@ _RUNS = (
 )
 
 
-def remove_repeats(documents: DataFrame, *, min_bytes: int = 400, shard_bytes: int = 1 << 19) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, *, min_bytes: int = 400, shard_bytes: int = 1 << 19, report_words: int | None = None
+) -> DataFrame:
     """Cut out each byte that is covered by a string of ``min_bytes`` which also starts anywhere else.
 
     All occurrences go, including overlapping ones and those within one document; no match crosses
@@ -68,30 +79,31 @@ def remove_repeats(documents: DataFrame, *, min_bytes: int = 400, shard_bytes: i
     removed ``spans`` by UTF-8 byte, the remaining bytes as ``kept``, and the same as ``clean_text``, in
     which a character that a span cut in two becomes U+FFFD.
 
+    A copied passage of short words can have too few bytes to be cut. With ``report_words``, the result
+    also has ``word_spans``: by word number, what is covered by so many consecutive words that also occur
+    anywhere else, whether it is cut or not. Words lie between white space, with A-Z lower-cased, and two
+    different ones are confused with a chance of 2**-32. The report changes no other column.
+
     A null text is empty. Rows with a null id are left out, and rows that share an id are one document,
     not a repeat. Other columns are ignored. Within a shard, bytes are compared; between shards, two
     different windows are confused with a chance below 1e-12 each, whatever the size of the corpus.
     """
     if not 1 <= min_bytes <= MAX_LENGTH or not 1 <= shard_bytes <= 1 << 20:
         raise ValueError(f"min_bytes must lie between 1 and {MAX_LENGTH}, and shard_bytes between 1 and 2**20")
+    if report_words is not None and not 1 <= report_words <= MAX_WORDS:
+        raise ValueError(f"report_words must lie between 1 and {MAX_WORDS}")
     parts = (documents.agg(F.sum(F.length(text_bytes()))).first()[0] or 0) // _MERGE_WINDOWS + 1
     # All uses of the texts are in one plan and share one shuffle.
     texts = one_per_id(documents, text=text_bytes())
 
-    stretches = texts.mapInArrow(partial(_anchor_stretches, min_bytes), _STRETCHES)
-    shared = per_key(stretches, "anchor", F.sum("uses").alias("corpus_uses")).where(F.col("corpus_uses") > 1)
-    suspect = F.sort_array(F.collect_list(F.struct("start", "windows", "anchor", "uses", "corpus_uses")))
-    suspects = stretches.join(shared, "anchor").groupBy("doc_id").agg(suspect.alias("stretches"))
-    passages = texts.join(suspects.hint("merge"), "doc_id").mapInArrow(partial(_cut_passages, min_bytes), _PASSAGES)
-
-    # The order is total, so a task that is run again forms the same shards as the output that was lost.
-    shards = passages.repartition("home", "salt").sortWithinPartitions("home", "salt", "doc_id", "start")
-    runs = shards.mapInArrow(partial(_search_shards, min_bytes, shard_bytes, parts), _RUNS)
-    found = runs.groupBy("part").applyInArrow(lambda rows: _merge_runs(rows, min_bytes), _FOUND)
-    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    spans = _find_repeats(texts, _BYTES, min_bytes, shard_bytes, parts)
+    marked, reported = texts.join(spans.hint("merge"), "doc_id", "left"), []
+    if report_words:
+        passages = _find_repeats(texts, _WORDS, report_words, min(shard_bytes, _WORD_SHARD_BYTES), parts)
+        marked = marked.join(passages.withColumnRenamed("found", "found_words").hint("merge"), "doc_id", "left")
+        reported = [F.arrow_udf(_merged_spans, _SPANS)("found_words").alias("word_spans")]
 
-    columns = "spans array<struct<start: long, end: long>>, kept binary"
-    cut = annotate(texts.join(spans.hint("merge"), "doc_id", "left"), _cut_spans, columns, F.col("found"))
+    cut = annotate(marked, _cut_spans, f"spans {_SPANS}, kept binary", F.col("found"))
     kept = F.coalesce("kept", "text")
     return cut.select(
         "doc_id",
@@ -99,9 +111,48 @@ def remove_repeats(documents: DataFrame, *, min_bytes: int = 400, shard_bytes: i
         "spans",
         kept.alias("kept"),
         F.make_valid_utf8(kept.cast("string")).alias("clean_text"),
+        *reported,
     )
 
 
+class _Alphabet(NamedTuple):
+    """The type of a symbol, and the function that gives each text's symbols."""
+
+    symbol: np.dtype
+    spell: Callable[[pa.Array], Iterator[np.ndarray]]
+
+
+def _byte_symbols(texts: pa.Array) -> Iterator[np.ndarray]:
+    return (np.frombuffer(text.as_py(), np.uint8) for text in texts)
+
+
+def _word_symbols(texts: pa.Array) -> Iterator[np.ndarray]:
+    for some in slices(pc.binary_length(texts).to_numpy() + 1, SHARD_BYTES):
+        words = Words(texts[some].to_pylist(), BETWEEN_SPACES)
+        hashes = words.hashes().astype(np.uint32)
+        yield from (hashes[first:last] for first, last in pairwise(words.bounds.tolist()))
+
+
+_BYTES = _Alphabet(np.dtype(np.uint8), _byte_symbols)
+_WORDS = _Alphabet(np.dtype(np.uint32), _word_symbols)
+
+
+def _find_repeats(texts: DataFrame, alphabet: _Alphabet, length: int, shard_bytes: int, parts: int) -> DataFrame:
+    """For each text that has repeated windows of ``length`` symbols, the spans ``found``, which may overlap."""
+    stretches = texts.mapInArrow(partial(_anchor_stretches, alphabet, length), _STRETCHES)
+    shared = per_key(stretches, "anchor", F.sum("uses").alias("corpus_uses")).where(F.col("corpus_uses") > 1)
+    suspect = F.sort_array(F.collect_list(F.struct("start", "windows", "anchor", "uses", "corpus_uses")))
+    suspects = stretches.join(shared, "anchor").groupBy("doc_id").agg(suspect.alias("stretches"))
+    suspect_texts = texts.join(suspects.hint("merge"), "doc_id")
+    passages = suspect_texts.mapInArrow(partial(_cut_passages, alphabet, length), _PASSAGES)
+
+    # The order is total, so a task that is run again forms the same shards as the output that was lost.
+    shards = passages.repartition("home", "salt").sortWithinPartitions("home", "salt", "doc_id", "start")
+    runs = shards.mapInArrow(partial(_search_shards, alphabet, length, shard_bytes, parts), _RUNS)
+    found = runs.groupBy("part").applyInArrow(lambda rows: _merge_runs(rows, length), _FOUND)
+    return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+
+
 class _RollingHash:
     """Polynomial hashes modulo 2**64 of all substrings of one length, from prefix sums."""
 
@@ -119,27 +170,26 @@ class _RollingHash:
         return hashes.view(np.int64)
 
 
-def _window_digests(base: int, min_bytes: int) -> Callable[[np.ndarray], np.ndarray]:
+def _window_digests(base: int, length: int) -> Callable[[np.ndarray], np.ndarray]:
     """Digests of all windows: polynomials in the scrambled hashes of their substrings of half the length.
 
     A polynomial in the bytes themselves would confuse a long Thue-Morse string with its complement.
     """
-    half = (min_bytes + 1) // 2
-    inner, outer = _RollingHash(base, half), _RollingHash(base, min_bytes - half + 1)
+    half = (length + 1) // 2
+    inner, outer = _RollingHash(base, half), _RollingHash(base, length - half + 1)
     return lambda symbols: outer(mix(inner(symbols)))
 
 
-def _anchor_stretches(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchor_stretches(alphabet: _Alphabet, length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each stretch of consecutive windows that have the same anchor."""
-    width = (min_bytes + 1) // 2
+    width = (length + 1) // 2
     rolling = _RollingHash(_BASES[0], width)
     for batch in batches:
         found = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            data = np.frombuffer(text.as_py(), np.uint8)
-            for origin in range(0, len(data) - min_bytes + 1, SHARD_BYTES):
-                hashes = rolling(data[origin : origin + SHARD_BYTES + min_bytes - 1])
-                starts, *others = _stretches(hashes, min_bytes - width + 1)
+        for doc_id, data in zip(batch["doc_id"].to_pylist(), alphabet.spell(batch["text"])):
+            for origin in range(0, len(data) - length + 1, SHARD_BYTES):
+                hashes = rolling(data[origin : origin + SHARD_BYTES + length - 1])
+                starts, *others = _stretches(hashes, length - width + 1)
                 found.append((np.full(len(starts), doc_id), starts + origin, *others))
         if found:
             doc_ids, starts, windows, anchors, uses = map(np.concatenate, zip(*found))
@@ -166,7 +216,7 @@ def _stretches(hashes: np.ndarray, choices: int) -> tuple[np.ndarray, ...]:
     return starts, lengths, minima[starts], np.concatenate([firsts[1:], [len(moves)]]) - firsts
 
 
-def _cut_passages(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_passages(alphabet: _Alphabet, length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join adjacent suspect stretches into passages. Long ones are cut by content, so copies are cut alike."""
     for batch in batches:
         stretches, bounds = flat_values(batch["stretches"])
@@ -179,28 +229,28 @@ def _cut_passages(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
         home = np.lexsort((anchor, np.cumsum(opens)))[first]
         without_starts = pa.StructArray.from_arrays(stretches.flatten()[1:], stretches.type.names[1:])
-        doc_ids, texts = batch["doc_id"].to_numpy()[row[first]], batch["text"].to_pylist()
-        places = zip(row[first].tolist(), start[first].tolist(), (end[last] + min_bytes - 1).tolist())
+        doc_ids, texts = batch["doc_id"].to_numpy()[row[first]], list(alphabet.spell(batch["text"]))
+        places = zip(row[first].tolist(), start[first].tolist(), (end[last] + length - 1).tolist())
         yield pa.record_batch(
             {
                 "home": anchor[home].view(np.int64),
                 "salt": mix(doc_ids + start[first]).view(np.int64) % (corpus_uses[home] // _COPIES_PER_SALT + 1),
                 "doc_id": doc_ids,
                 "start": start[first],
-                "text": pa.array((texts[number][begin:stop] for number, begin, stop in places), pa.binary()),
+                "text": pa.array((texts[number][begin:stop].tobytes() for number, begin, stop in places), pa.binary()),
                 "stretches": list_array(without_starts, edges),
             }
         )
 
 
 def _search_shards(
-    min_bytes: int, shard_bytes: int, parts: int, batches: Iterator[pa.RecordBatch]
+    alphabet: _Alphabet, length: int, shard_bytes: int, parts: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Search each shard, and give one row for each part of the merge that it has something for."""
-    digest, router = _window_digests(_BASES[0], min_bytes), _RollingHash(_BASES[1], min_bytes)
+    digest, router = _window_digests(_BASES[0], length), _RollingHash(_BASES[1], length)
     for batch in batches:
         for rows in slices(pc.binary_length(batch["text"]).to_numpy() + 1, shard_bytes):
-            shard = _Shard(batch[rows], min_bytes)
+            shard = _Shard(batch[rows], alphabet.symbol, length)
             doubtful = shard.doubtful_windows()
             positions = shard.positions[doubtful]
             digests, routes = digest(shard.symbols)[positions], mix(router(shard.symbols)[positions]) % parts
@@ -229,19 +279,21 @@ def _search_shards(
 class _Shard:
     """Some passages, with their windows numbered in order. Identical passages are sorted only once."""
 
-    def __init__(self, passages: pa.RecordBatch, min_bytes: int) -> None:
-        self._passages, self._min_bytes = passages, min_bytes
+    def __init__(self, passages: pa.RecordBatch, symbol: np.dtype, length: int) -> None:
+        self._passages, self._length = passages, length
         encoded = passages["text"].dictionary_encode()
         distinct, copy_of = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
-        origins = bounds_of([len(text) + 1 for text in distinct])
-        self.symbols = np.frombuffer(b" ".join([*distinct, b""]), np.uint8).astype(np.uint16)
+        origins = bounds_of([len(text) // symbol.itemsize + 1 for text in distinct])
+        joined = np.frombuffer(bytes(symbol.itemsize).join([*distinct, b""]), symbol)
+        self.symbols = joined.astype(np.promote_types(symbol, np.uint16))
         self.symbols[origins[1:] - 1] = _SEPARATOR
 
-        order = suffix_array(self.symbols)
+        letters = self.symbols if symbol.itemsize == 1 else np.unique(self.symbols, return_inverse=True)[1]
+        order = suffix_array(letters)
         prefix_class = np.empty(len(order), np.int32)
-        prefix_class[order] = np.cumsum(common_prefixes(self.symbols, order, min_bytes) < min_bytes)
+        prefix_class[order] = np.cumsum(common_prefixes(letters, order, length) < length)
 
-        windows = np.diff(origins)[copy_of] - min_bytes
+        windows = np.diff(origins)[copy_of] - length
         self._bounds = bounds_of(windows)
         self.positions = ranges(origins[copy_of], windows)
         self._classes = prefix_class[self.positions]
@@ -260,7 +312,7 @@ class _Shard:
         edges = np.append(np.flatnonzero(opens), len(opens))
         chosen = self.repeated[edges[:-1]]
         doc_ids, starts = self.places(edges[:-1][chosen])
-        ends = starts + np.diff(edges)[chosen].astype(np.int32) + (self._min_bytes - 1)
+        ends = starts + np.diff(edges)[chosen].astype(np.int32) + (self._length - 1)
         return pa.StructArray.from_arrays([doc_ids, starts, ends], ["doc_id", "start", "end"])
 
     def doubtful_windows(self) -> np.ndarray:
@@ -274,7 +326,7 @@ class _Shard:
         return chosen[chosen >= 0]
 
 
-def _merge_runs(rows: pa.Table, min_bytes: int) -> pa.Table:
+def _merge_runs(rows: pa.Table, length: int) -> pa.Table:
     """Merge the shards' sorted runs two at a time; a window that binary search finds in both is a repeat."""
     runs: deque[np.ndarray] = deque()
     for name in ("repeated", "single"):
@@ -289,11 +341,21 @@ def _merge_runs(rows: pa.Table, min_bytes: int) -> pa.Table:
 
     single, doc_ids, starts = (flat_values(rows[name])[0].to_numpy() for name in ("single", "doc_ids", "starts"))
     _, found = find_sorted(np.sort(np.concatenate(met)), single)
-    crossing = pa.table({"doc_id": doc_ids[found], "start": starts[found], "end": starts[found] + min_bytes})
+    crossing = pa.table({"doc_id": doc_ids[found], "start": starts[found], "end": starts[found] + length})
     settled = pa.table(flat_values(rows["settled"])[0].flatten(), names=crossing.column_names)
     return pa.concat_tables([crossing, settled])
 
 
+def _merged_spans(found: pa.Array) -> pa.Array:
+    """The maximal runs that each row's spans cover."""
+    values, bounds = flat_values(found)
+    # With its row in the upper bits, a span cannot touch those of another row.
+    rows = np.repeat(np.arange(len(found)), np.diff(bounds)) << 32
+    starts, ends = merge_spans(*(rows + column.to_numpy() for column in values.flatten()))
+    spans = pa.StructArray.from_arrays([starts & 0xFFFFFFFF, ends & 0xFFFFFFFF], ["start", "end"])
+    return list_array(spans, np.searchsorted(starts >> 32, np.arange(len(found) + 1)))
+
+
 def _cut_spans(texts: list[bytes], found: pa.Array) -> tuple[list, list]:
     """Each text's merged spans and remaining bytes. Untouched texts are not sent back."""
     values, bounds = flat_values(found)

@@ -90,3 +90,14 @@ def repeated_bytes(texts: Mapping[int, str | None], length: int = 400) -> dict[i
         spans = [match.span() for match in re.finditer(b"\1+", removed)]
         results[doc_id] = spans, bytes(byte for byte, gone in zip(data, removed) if not gone)
     return results
+
+
+def repeated_words(texts: Mapping[int, str | None], length: int = 50) -> dict[int, set[int]]:
+    """The numbers of each text's words that lie in a run of ``length`` words which occurs twice."""
+    words = {doc_id: tuple(_lowered(text).split()) for doc_id, text in texts.items()}
+    windows = {doc_id: [own[at : at + length] for at in range(len(own) - length + 1)] for doc_id, own in words.items()}
+    counts = Counter(window for own in windows.values() for window in own)
+    return {
+        doc_id: {start + step for start, window in enumerate(own) if counts[window] > 1 for step in range(length)}
+        for doc_id, own in windows.items()
+    }
