@@ -1,13 +1,15 @@
 """From landed quotes and readings, with their repeats and revisions, to one value per day.
 
-Observations are only ever shuffled by aggregates that combine on the map side. After those, the
-calendar bounds a series' rows, however often it was polled.
+Observations are shuffled by aggregates that combine on the map side, or else in even shares. After
+those, the calendar bounds a series' rows, however often it was polled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from statistics import median
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +17,22 @@ from pyspark.sql import functions as F
 from ratewright.functions.numeric import is_finite
 from ratewright.operators.timeline import Timeline
 from ratewright.schemas import PANEL_KEY
+from ratewright.session import sized_tasks
 from ratewright.sources.instruments import MARKET, RATE, Catalogue
 from ratewright.sources.landing import Feed
 
 DAILY_KEY = ("series_id", "instrument", "obs_date")
 
+# Days are counted in this many slots, so that the counts stay few however many days there are.
+_DAY_SLOTS = 1024
+
+
+class DayShares(NamedTuple):
+    """How many ``tasks`` share some observations, and which of them may belong to a day that would swamp one."""
+
+    tasks: int
+    is_crowded: Column
+
 
 def quote_observations(
     quotes: DataFrame, catalogue: Catalogue, start: date | None = None, end: date | None = None
@@ -51,15 +64,35 @@ def landed_series(quotes: DataFrame, readings: DataFrame) -> DataFrame:
     return quotes.select("series_id").union(readings.select("series_id")).distinct()
 
 
-def newest_per_day(observations: DataFrame, tasks: int | None = None) -> DataFrame:
+def day_shares(observations: DataFrame) -> DayShares | None:
+    """Count the observations to share them among tasks; None if one task could hold them all."""
+    slot = F.pmod(F.hash(*DAILY_KEY), F.lit(_DAY_SLOTS))
+    sizes = dict(observations.groupBy(slot).count().collect())
+    total = sum(sizes.values())
+    tasks = sized_tasks(observations, total)
+    if not tasks:
+        return None
+    # A task may sort its rows a second time to store them, so it gets half the usual share.
+    tasks *= 2
+    harmless = median(sizes.get(number, 0) for number in range(_DAY_SLOTS)) + total / tasks / 2
+    crowded = [number for number, size in sizes.items() if size > harmless]
+    return DayShares(tasks, slot.isin(crowded) if crowded else F.lit(False))
+
+
+def newest_per_day(observations: DataFrame, shares: DayShares | None = None) -> DataFrame:
     """Keep the observation of each instrument and day that was fetched last, then arrived last.
 
-    With ``tasks``, that many share the sorting evenly: a day is reduced in parts first, however many rows it has.
+    With ``shares``, each task sorts an even share that is a range of dates. Only crowded days are
+    reduced in parts first; the others would hardly shrink, so they are shuffled once.
     """
     revisions, last = observations.select(*DAILY_KEY, _revision().alias("newest")), F.max("newest").alias("newest")
-    if tasks:
-        parts, part_key = revisions.withColumn("_part", F.hash("newest.arrival_id") % tasks), (*DAILY_KEY, "_part")
-        revisions = parts.repartition(tasks, *part_key).groupBy(*part_key).agg(last).repartition(tasks, *DAILY_KEY)
+    if shares:
+        tasks, is_crowded = shares
+        part_key = (*DAILY_KEY, "_part")
+        parts = revisions.where(is_crowded).withColumn("_part", F.hash("newest.arrival_id") % tasks)
+        reduced = parts.repartition(tasks, *part_key).groupBy(*part_key).agg(last).drop("_part")
+        thinned = revisions.where(~is_crowded).unionByName(reduced)
+        revisions = thinned.repartitionByRange(tasks, "obs_date", "series_id", "instrument")
     newest = revisions.groupBy(*DAILY_KEY).agg(last)
     return newest.select(*DAILY_KEY, "newest.value", "newest.fetched_at", "newest.arrival_id")
 

@@ -49,6 +49,14 @@ class Years(Layout):
         return F.year(self.source)
 
 
+@dataclass(frozen=True)
+class YearsInRanges(Years):
+    """:class:`Years`, for writing rows whose tasks each hold a bounded range of dates already."""
+
+    def distribute(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        return rows
+
+
 @dataclass(frozen=True)
 class Weeks(Layout):
     """For logs, by the week of the time in ``source``. Weeks are counted from 1970."""

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, TimestampNTZType
 
 from ratewright.operators.indicators import with_indicators
-from ratewright.operators.observations import DAILY_KEY, newest_per_day, quote_observations
+from ratewright.operators.observations import DAILY_KEY, day_shares, newest_per_day, quote_observations
 from ratewright.operators.timeline import INSTRUMENT_DAYS
 from ratewright.plans.derived import refresh_groups
 from ratewright.schemas import INDICATORS, doubles, extended, struct
 from ratewright.session import gathered, sized_tasks
 from ratewright.sources.instruments import Catalogue
+from ratewright.sources.layouts import YearsInRanges
 from ratewright.sources.store import Store
 from ratewright.sources.tables import ParquetTable
 from ratewright.streaming.runner import for_each_batch, merge_newest
@@ -78,8 +81,12 @@ def track_coverage(quotes: DataFrame, catalogue: Catalogue, store: Store) -> Dat
 
 
 def _merge_closes(closes: ParquetTable, observations: DataFrame) -> None:
-    tasks = sized_tasks(observations)
-    newest = newest_per_day(observations, tasks).withColumnsRenamed({"value": "close_price", "arrival_id": "quote_id"})
+    shares = day_shares(observations)
+    newest = newest_per_day(observations, shares).withColumnsRenamed({"value": "close_price", "arrival_id": "quote_id"})
+    tasks = shares.tasks if shares else None
+    if shares and not closes.partitions():
+        # With no stored rows to meet, the tasks that chose the closes also write them.
+        closes, tasks = replace(closes, layout=YearsInRanges()), None
     merge_newest(closes, newest, ["fetched_at", "quote_id"], tasks)
 
 

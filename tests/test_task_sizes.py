@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from ratewright.model import scoring
 from ratewright.model.fitting import fit_per_series
 from ratewright.model.settings import Architecture, Schedule, Training
 from ratewright.operators.fills import interpolate
+from ratewright.operators.observations import day_shares, newest_per_day
 from ratewright.operators.samples import GLOBAL_SCALED, WINDOW_SCALED
 from ratewright.queries import (
     datasets,
@@ -24,10 +27,12 @@ from ratewright.queries import (
 )
 from ratewright.schemas import FEATURE_ROWS, FEATURES, LABEL
 from ratewright.session import TASK_VALUES_SETTING
+from ratewright.sources.landing import Landing
 from ratewright.sources.tables import ParquetTable
+from ratewright.streaming.quotes import track_indicators
 from tests.builders import STORED_AT, day, land, panel_row, table
 from tests.compare import assert_same_rows, run_sql
-from tests.odd_data import odd_tables
+from tests.odd_data import INSTRUMENTS, odd_tables
 
 TASK_VALUES = 6000
 BRIEF = Training(Architecture(3, 2, 4), Schedule(max_epochs=2))
@@ -127,6 +132,49 @@ def test_no_task_holds_a_large_share_of_the_streamed_closes(spark, odd_dir, conf
     assert_same_rows(indicators, run_sql(odd_dir, streams_sql.STREAM_LIVE_INDICATORS))
 
 
+def test_a_large_first_batch_is_shuffled_once_and_can_be_revised(spark, store, odd, tmp_path, monkeypatch, capsys):
+    code = next(each["instrument"] for each in INSTRUMENTS if each["kind"] == "market")
+    quote = {"instrument": code, "fetched_at": STORED_AT}
+    quotes = [
+        quote | {"quote_id": n, "series_id": n // 500, "obs_date": day(n % 500), "close_price": 1000.0 + n * n % 97}
+        for n in range(3000)
+    ]
+    revised = [row | {"quote_id": row["quote_id"] + 3000, "close_price": row["close_price"] + 1} for row in quotes[::2]]
+    plans, arranged = [], ParquetTable._arranged
+
+    def arrange_and_explain(table: ParquetTable, rows: DataFrame) -> DataFrame:
+        written = arranged(table, rows)
+        written.explain()
+        plans.append(capsys.readouterr().out)
+        return written
+
+    monkeypatch.setattr(ParquetTable, "_arranged", arrange_and_explain)
+    landing = Landing(spark, land(tmp_path, instruments=INSTRUMENTS, market_quotes=quotes, rate_readings=[]))
+    track_indicators(landing.stream("market_quotes"), odd.catalogue(), store)
+    assert plans[0].count("Exchange ") == 1
+    land(tmp_path, market_quotes=revised)
+    indicators = track_indicators(landing.stream("market_quotes"), odd.catalogue(), store)
+    assert_same_rows(indicators, run_sql(landing.path, streams_sql.STREAM_LIVE_INDICATORS))
+
+
+def test_only_crowded_days_are_reduced_in_parts_and_odd_rows_fare_as_without_shares(spark):
+    polled = [(1, "WON", day(0), float(n), STORED_AT, n) for n in range(1000)]
+    daily = [(n % 10, "YEN", day(n // 10), float(n), STORED_AT, n) for n in range(4000)]
+    blank = [
+        (None, "WON", day(0), 1.0, STORED_AT, 1),
+        (1, None, None, 2.0, STORED_AT, 2),
+        (1, "WON", day(0), 3.0, None, None),
+    ]
+    schema = "series_id long, instrument string, obs_date date, value double, fetched_at timestamp_ntz, arrival_id long"
+    observations = table(spark, schema, polled + daily + daily[:50] + blank * 2)
+    shares = day_shares(observations)
+    crowded = observations.where(shares.is_crowded)
+    assert crowded.where("instrument = 'WON' AND series_id = 1").count() == 1002
+    assert crowded.count() < 1050
+    assert Counter(newest_per_day(observations, shares).collect()) == Counter(newest_per_day(observations).collect())
+    assert day_shares(observations.limit(0)) is None
+
+
 @pytest.mark.parametrize(
     "query",
     [
